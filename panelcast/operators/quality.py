@@ -170,7 +170,8 @@ def check_calendar(calendar: DataFrame | None) -> DataFrame:
 
 def panel_flags(df: DataFrame) -> DataFrame:
     """Flags emitted only when true: many zeros, missing targets, uneven series per date."""
-    one = df.agg(F.avg((F.col(Y) == 0).cast("double")).alias("zs"), F.count_if(F.col(Y).isNull()).alias("ny"))
+    one = df.agg(F.avg(F.coalesce(F.col(Y) == 0, F.lit(False)).cast("double")).alias("zs"),
+                 F.count_if(F.col(Y).isNull()).alias("ny"))
     spd = series_per_date(df).agg((F.max("n_series") - F.min("n_series")).alias("spread"))
     a = rows(one, [
         F.when(F.col("zs") > 0.30, check("high_zero_share", "warn", F.col("zs"))),

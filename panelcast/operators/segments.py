@@ -150,7 +150,8 @@ def abc_xyz_matrix(scores: DataFrame) -> DataFrame:
 def class_distribution(classes: DataFrame, group_col: str = "cat_id") -> DataFrame:
     """Count and share of every demand class overall (group NULL) and per group; dominant class flagged."""
     df = classes if group_col in classes.columns else classes.withColumn(group_col, id_token(ID, 0))
-    counts = df.rollup(group_col, "demand_class").agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"))
+    counts = df.groupingSets([[group_col, "demand_class"], ["demand_class"]], group_col, "demand_class").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"))
     counts = counts.where(F.col("_gid").isin(0, 2)).select(
         F.when(F.col("_gid") == 2, F.lit(None)).otherwise(F.col(group_col)).cast("string").alias(group_col),
         "demand_class", "n")
