@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import diagnose as D
 from panelcast.operators import evaluate as E
 from panelcast.operators import intervals as V
-from panelcast.operators.clean import filter_horizons, select_point_forecasts
+from panelcast.operators import clean as CL
 from panelcast.plans import segments as S
 from panelcast.sources.tables import read_table
 
@@ -93,14 +93,14 @@ def enrich_backtest(spark: SparkSession, root: str) -> DataFrame:
     return E.enrich_backtest(backtest(spark, root))
 
 
-def select_point_forecasts_job(spark: SparkSession, root: str, models=None) -> DataFrame:
+def select_point_forecasts(spark: SparkSession, root: str, models=None) -> DataFrame:
     """Point-forecast rows only, optionally from a model list."""
-    return select_point_forecasts(backtest(spark, root), models)
+    return CL.select_point_forecasts(backtest(spark, root), models)
 
 
-def filter_horizons_job(spark: SparkSession, root: str, ranges=((1, 4),)) -> DataFrame:
+def filter_horizons(spark: SparkSession, root: str, ranges=((1, 4),)) -> DataFrame:
     """Rows whose forecast step in weeks lies in any inclusive range."""
-    return filter_horizons(backtest(spark, root), ranges)
+    return CL.filter_horizons(backtest(spark, root), ranges)
 
 
 def residual_autocorrelation(spark: SparkSession, root: str) -> DataFrame:

@@ -114,7 +114,7 @@ def strength_bands(spark: SparkSession, root: str) -> DataFrame:
                      "seasonal_strength", FT.strength_band(F.col("seasonal_strength")).alias("seasonal_band"))
 
 
-def diagnostics(spark: SparkSession, root: str) -> DataFrame:
+def diagnostics_table(spark: SparkSession, root: str) -> DataFrame:
     """Chosen features with ADI, CV^2 and hierarchy per series: the input of scoring."""
     p = _panel(spark, root)
     kern = PR.kernel_features(p, ("stl", "spectral", "mi"))

@@ -153,9 +153,9 @@ def score_checks(spark: SparkSession, root: str) -> DataFrame:
     All statistics come from one aggregation over the per-series table.
     Flag rows appear only when they hold.
     """
-    from panelcast.plans.features import diagnostics
-    from panelcast.plans.segments import scores
-    t = diagnostics(spark, root).join(scores(spark, root).select(ID, "structure_score", "chaos_score"), ID, "left")
+    from panelcast.plans.features import diagnostics_table as diagnostics
+    from panelcast.plans.segments import score_portfolio
+    t = diagnostics(spark, root).join(score_portfolio(spark, root).select(ID, "structure_score", "chaos_score"), ID, "left")
     n = F.count(F.lit(1))
     aggs = [n.alias("n")]
     for f, (lo, hi) in BANDS.items():

@@ -30,7 +30,7 @@ def class_distribution(spark: SparkSession, root: str) -> DataFrame:
     return SG.class_distribution(intermittency(spark, root).select(ID, "demand_class"), "cat_id")
 
 
-def scores(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
+def score_portfolio(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
     """Score table: structure, chaos, forecastability, volume, demand class, ABC, XYZ and archetype.
 
     Written as a stage table, since every scoring report starts from it.
@@ -39,7 +39,7 @@ def scores(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
     name = prepare._stage_name("score_portfolio", root)
     if mode == "keep" and store.exists(name):
         return store.read(name)
-    from panelcast.plans.features import diagnostics
+    from panelcast.plans.features import diagnostics_table as diagnostics
     diag = diagnostics(spark, root)
     sc = SG.structure_chaos_scores(diag.select(ID, "trend", "seasonal_strength", "x_acf1", "entropy", "adi", "lumpiness"),
                                    structure=("trend", "seasonal_strength", "x_acf1"),
@@ -58,30 +58,30 @@ def scores(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
 
 def structure_chaos_scores(spark: SparkSession, root: str) -> DataFrame:
     """Structure and chaos score per series from scaled features."""
-    return scores(spark, root).select(ID, "structure_score", "chaos_score")
+    return score_portfolio(spark, root).select(ID, "structure_score", "chaos_score")
 
 
 def forecastability(spark: SparkSession, root: str) -> DataFrame:
     """Forecastability with its short-history flag."""
-    return scores(spark, root).select(ID, "structure_score", "chaos_score", "forecastability", "series_length",
+    return score_portfolio(spark, root).select(ID, "structure_score", "chaos_score", "forecastability", "series_length",
                                       "short_history")
 
 
 def xyz_and_archetypes(spark: SparkSession, root: str) -> DataFrame:
     """XYZ class and structure-chaos archetype per series."""
-    return scores(spark, root).select(ID, "structure_score", "chaos_score", "xyz_class", "archetype")
+    return score_portfolio(spark, root).select(ID, "structure_score", "chaos_score", "xyz_class", "archetype")
 
 
 def abc_xyz_matrix(spark: SparkSession, root: str) -> DataFrame:
     """ABC x XYZ cells with margins."""
-    return SG.abc_xyz_matrix(scores(spark, root))
+    return SG.abc_xyz_matrix(score_portfolio(spark, root))
 
 
 def segment_exemplars(spark: SparkSession, root: str, k: int = 20, selection: str = "volume",
                       seed: int = 42) -> DataFrame:
     """Top k series per ABC-XYZ segment by volume, at random, or nearest the quadrant centre."""
     from pyspark.sql import Window
-    sc = scores(spark, root)
+    sc = score_portfolio(spark, root)
     if selection == "volume":
         order = [F.col("total_volume").desc(), F.col(ID)]
     elif selection == "random":
@@ -108,8 +108,8 @@ def contrasting_pair(spark: SparkSession, root: str, quadrant: str = "Erratic",
     the structure gap and both tolerances; the pair with the smallest
     |dADI| + |dCV^2| wins (ties by ids).
     """
-    from panelcast.plans.features import diagnostics
-    sc = scores(spark, root).select(ID, "structure_score", "sb_quadrant")
+    from panelcast.plans.features import diagnostics_table as diagnostics
+    sc = score_portfolio(spark, root).select(ID, "structure_score", "sb_quadrant")
     d = diagnostics(spark, root).select(ID, "adi", "cv2")
     pool = sc.join(d, ID).where((F.col("sb_quadrant") == quadrant) & F.col("structure_score").isNotNull()
                                 & F.col("adi").isNotNull() & F.col("cv2").isNotNull())
@@ -141,4 +141,4 @@ def contrasting_pair(spark: SparkSession, root: str, quadrant: str = "Erratic",
 
 
 def score_class_counts(spark: SparkSession, root: str) -> DataFrame:
-    return scores(spark, root).withColumn("cat_id", id_token(ID, 0))
+    return score_portfolio(spark, root).withColumn("cat_id", id_token(ID, 0))

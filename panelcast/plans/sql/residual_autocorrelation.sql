@@ -2,7 +2,7 @@ WITH {{rows}},
 l AS (
   SELECT unique_id, model, y_pred - y AS e,
     lag(y_pred - y, 1) OVER w AS l1, lag(y_pred - y, 2) OVER w AS l2, lag(y_pred - y, 3) OVER w AS l3
-  FROM rows_r WINDOW w AS (PARTITION BY unique_id, model ORDER BY cutoff, ds)
+  FROM rows_r WINDOW w AS (PARTITION BY unique_id, model ORDER BY cutoff, ds, y, y_pred)
 ),
 k AS (
   SELECT unique_id, model, 1 AS lag, e, l1 AS x FROM l

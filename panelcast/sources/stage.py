@@ -41,9 +41,29 @@ def stage_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/{STAGE_SUBDIR}"
 
 
+def _code_version() -> str:
+    """Hash of this package's source files, so a code change never reuses an older stage."""
+    from importlib import resources
+    h = hashlib.sha1()
+    stack = [resources.files("panelcast")]
+    while stack:
+        node = stack.pop()
+        for child in sorted(node.iterdir(), key=lambda c: c.name):
+            if child.is_dir():
+                if not child.name.startswith((".", "__pycache__")):
+                    stack.append(child)
+            elif child.name.endswith((".py", ".sql")):
+                h.update(child.name.encode())
+                h.update(child.read_bytes())
+    return h.hexdigest()[:12]
+
+
+CODE_VERSION = _code_version()
+
+
 def fingerprint(*parts) -> str:
-    """Short stable hash of input locations and parameters, for stage names."""
-    text = json.dumps([str(p) for p in parts])
+    """Short stable hash of input locations, parameters and the code version, for stage names."""
+    text = json.dumps([CODE_VERSION] + [str(p) for p in parts])
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
