@@ -30,9 +30,11 @@ def _signed_to_unsigned_order(h: Column) -> Column:
     return h.bitwiseXOR(F.lit(-(1 << 63)))
 
 
-def pick_k(df: DataFrame, k: int, seed: int, id_cols: list[str], flag: str = "_picked") -> DataFrame:
-    """Add a boolean column `flag` that is true on exactly min(k, rows) rows.
+def pick_k(df: DataFrame, k: int, seed: int, id_cols: list[str], flag: str = "_picked",
+           candidates: Column | None = None) -> DataFrame:
+    """Add a boolean column `flag` that is true on exactly min(k, candidate rows) rows.
 
+    Only rows where `candidates` holds (all rows by default) can be picked.
     `id_cols` must make rows unique (add a row id first when the table holds
     exact copies). The choice depends only on the seed and the row identity,
     never on partitioning or row order.
@@ -43,7 +45,7 @@ def pick_k(df: DataFrame, k: int, seed: int, id_cols: list[str], flag: str = "_p
         return scored.withColumn(flag, F.lit(False)).drop("_u")
     ukey = _signed_to_unsigned_order(F.col("_u"))
     remaining = int(k)
-    cond = F.lit(True)
+    cond = F.coalesce(candidates, F.lit(False)) if candidates is not None else F.lit(True)
     prefix_below = F.lit(False)
     for level in range(2):
         hist = (

@@ -29,11 +29,9 @@ def with_row_ids(df: DataFrame) -> DataFrame:
 def _pick_among(df: DataFrame, cond, frac: float | None, n: int | None, seed: int) -> DataFrame:
     """Flag exactly floor(frac x candidates) (or min(n, candidates)) candidate rows in `_picked`."""
     ids = with_row_ids(df)
-    cand = ids.where(cond)
-    total = cand.count()
+    total = ids.where(cond).count()
     k = min(int(n), total) if n is not None else int(math.floor(frac * total))
-    picked = pick_k(cand.select(RID), k, seed, [RID]).where("_picked").select(RID, "_picked")
-    return ids.join(picked, RID, "left").withColumn("_picked", F.coalesce(F.col("_picked"), F.lit(False)))
+    return pick_k(ids, k, seed, [RID], candidates=cond)
 
 
 def inject_nulls(df: DataFrame, frac: float = 0.15, seed: int = 42) -> DataFrame:

@@ -17,40 +17,81 @@ once, so every fit is reproducible.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
 # ---------------------------------------------------------------- loess / STL
 
 
-def _loess(y: np.ndarray, w: np.ndarray, span: int, xs: np.ndarray | None = None,
-           at: np.ndarray | None = None) -> np.ndarray:
-    """Local-linear loess of y (positions xs, default 0..n-1) evaluated at `at`."""
-    n = len(y)
-    x = np.arange(n, dtype=float) if xs is None else xs.astype(float)
-    at = x if at is None else at.astype(float)
+@lru_cache(maxsize=256)
+def _tricube(n: int, span: int, lo: int, hi: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tricube weights of points 0..n-1 around evaluation positions lo..hi-1 (cached per shape)."""
+    x = np.arange(n, dtype=float)
+    at = np.arange(lo, hi, dtype=float)
     q = min(span, n)
     d = np.abs(at[:, None] - x[None, :])
-    # distance to the q-th nearest point, widened when span exceeds n
     h = np.partition(d, q - 1, axis=1)[:, q - 1]
     if span > n:
         h = h + (span - n) / 2.0
     h = np.maximum(h, 1e-12)
     u = np.clip(d / h[:, None], 0.0, 1.0)
-    k = (1 - u ** 3) ** 3 * w[None, :]
-    s0 = k.sum(1)
-    s1 = (k * x).sum(1)
-    s2 = (k * x * x).sum(1)
-    t0 = (k * y).sum(1)
-    t1 = (k * x * y).sum(1)
+    k = (1 - u ** 3) ** 3
+    k.setflags(write=False)
+    return k, x, at
+
+
+def _loess(y: np.ndarray, w: np.ndarray, span: int, lo: int | None = None, hi: int | None = None) -> np.ndarray:
+    """Local-linear loess of y (at positions 0..n-1, weights w) evaluated at positions lo..hi-1."""
+    n = len(y)
+    lo = 0 if lo is None else lo
+    hi = n if hi is None else hi
+    k, x, at = _tricube(n, span, lo, hi)
+    kw = k * w[None, :]
+    s0 = kw.sum(1)
+    s1 = kw @ x
+    s2 = kw @ (x * x)
+    t0 = kw @ y
+    t1 = kw @ (x * y)
     den = s0 * s2 - s1 * s1
-    with np.errstate(invalid="ignore", divide="ignore"):
-        slope = np.where(np.abs(den) > 1e-12 * np.maximum(s0 * s2, 1e-300), (s0 * t1 - s1 * t0) / den, 0.0)
-        mean = np.where(s0 > 0, t0 / np.where(s0 > 0, s0, 1.0), 0.0)
-        xbar = np.where(s0 > 0, s1 / np.where(s0 > 0, s0, 1.0), 0.0)
+    safe0 = np.where(s0 > 0, s0, 1.0)
+    ok = np.abs(den) > 1e-12 * np.maximum(s0 * s2, 1e-300)
+    slope = np.where(ok, (s0 * t1 - s1 * t0) / np.where(ok, den, 1.0), 0.0)
+    mean = np.where(s0 > 0, t0 / safe0, 0.0)
+    xbar = np.where(s0 > 0, s1 / safe0, 0.0)
     return mean + slope * (at - xbar)
 
 
+def _cycle_subseries(detr: np.ndarray, rw: np.ndarray, period: int, span: int) -> np.ndarray:
+    """Loess of every cycle-subseries, extended one step at each end, laid out on n + 2 * period points.
+
+    Subseries of equal length share one weight matrix, so they are smoothed in a single batched step.
+    """
+    n = len(detr)
+    c = np.zeros(n + 2 * period)
+    by_len: dict[int, list[int]] = {}
+    for j in range(min(period, n)):
+        by_len.setdefault(len(range(j, n, period)), []).append(j)
+    for m, starts in by_len.items():
+        js = np.array(starts)
+        idx = js[:, None] + period * np.arange(m)[None, :]
+        y, w = detr[idx], rw[idx]
+        k, x, at = _tricube(m, span, -1, m + 1)
+        kw = k[None, :, :] * w[:, None, :]
+        s0 = kw.sum(2)
+        s1 = kw @ x
+        s2 = kw @ (x * x)
+        t0 = np.einsum("sij,sj->si", kw, y)
+        t1 = np.einsum("sij,sj->si", kw, x[None, :] * y)
+        den = s0 * s2 - s1 * s1
+        safe0 = np.where(s0 > 0, s0, 1.0)
+        ok = np.abs(den) > 1e-12 * np.maximum(s0 * s2, 1e-300)
+        slope = np.where(ok, (s0 * t1 - s1 * t0) / np.where(ok, den, 1.0), 0.0)
+        fit = np.where(s0 > 0, t0 / safe0, 0.0) + slope * (at[None, :] - np.where(s0 > 0, s1 / safe0, 0.0))
+        c[js[:, None] + period * np.arange(m + 2)[None, :]] = fit
+    return c
+
+
 def _moving_average(x: np.ndarray, k: int) -> np.ndarray:
     c = np.cumsum(np.insert(x, 0, 0.0))
     return (c[k:] - c[:-k]) / k
@@ -76,16 +117,7 @@ def stl(y: np.ndarray, period: int, seasonal_span: int = 7, robust: bool = True,
         for _ in range(inner):
             detr = y - trend
             c = np.zeros(n + 2 * period)
-            for j in range(period):
-                idx = np.arange(j, n, period)
-                if len(idx) == 0:
-                    continue
-                sub = detr[idx]
-                m = len(sub)
-                pos = np.arange(m, dtype=float)
-                at = np.arange(-1, m + 1, dtype=float)
-                fit = _loess(sub, rw[idx], ns, pos, at)
-                c[j + period * np.arange(m + 2)] = fit
+            c = _cycle_subseries(detr, rw, period, ns)
             lp = _moving_average(_moving_average(_moving_average(c, period), period), 3)
             lp = _loess(lp, np.ones(len(lp)), nl)
             season = c[period:period + n] - lp[:n]

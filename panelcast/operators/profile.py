@@ -53,8 +53,12 @@ def kernel_features(panel: DataFrame, which=("stl",), period: int = 52) -> DataF
     return panel.select(ID, DS, Y).groupBy(ID).applyInPandas(run, schema)
 
 
-def profile(panel: DataFrame, period: int = 52, include_stl: bool = True) -> DataFrame:
-    """The 17-feature profile of every series (STL optional)."""
+def profile(panel: DataFrame, period: int = 52, include_stl: bool = True, stl: DataFrame | None = None) -> DataFrame:
+    """The 17-feature profile of every series (STL optional).
+
+    `stl` may carry precomputed `unique_id, trend_strength, seasonal_strength`
+    (for example from a stage table), which skips the kernel pass.
+    """
     p = panel.select(ID, DS, Y)
     acf = FT.autocorrelation(p, lags=(1, period))
     if period != 52:
@@ -67,7 +71,8 @@ def profile(panel: DataFrame, period: int = 52, include_stl: bool = True) -> Dat
         FT.iqr_outliers(p),
     ]
     if include_stl:
-        parts.insert(0, kernel_features(p, ("stl",), period))
+        parts.insert(0, stl.select(ID, "trend_strength", "seasonal_strength") if stl is not None
+                     else kernel_features(p, ("stl",), period))
     out = parts[0]
     for t in parts[1:]:
         out = out.join(t, ID, "full")

@@ -77,19 +77,32 @@ def permutation_entropy(spark: SparkSession, root: str) -> DataFrame:
     return FT.permutation_entropy(_panel(spark, root))
 
 
+def series_kernel_features(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
+    """STL strengths, spectral entropy and lag mutual information per series, as one stage table.
+
+    One grouped pass computes all three; every job that needs one of them
+    reads the committed stage.
+    """
+    store = StageStore(spark)
+    name = prepare._stage_name("series_kernel_features", root)
+    if mode == "keep" and store.exists(name):
+        return store.read(name)
+    return store.write(PR.kernel_features(_panel(spark, root), ("stl", "spectral", "mi")), name, mode="overwrite")
+
+
 def lag_mutual_information(spark: SparkSession, root: str) -> DataFrame:
     """Sum of the five largest lagged mutual informations (lags 1 to 52)."""
-    return PR.kernel_features(_panel(spark, root), ("mi",))
+    return series_kernel_features(spark, root).select(ID, "mi_top5")
 
 
 def spectral_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Normalised spectral entropy of each centred series."""
-    return PR.kernel_features(_panel(spark, root), ("spectral",))
+    return series_kernel_features(spark, root).select(ID, "entropy")
 
 
 def stl_strength(spark: SparkSession, root: str) -> DataFrame:
     """Trend and seasonal strength from a robust STL with period 52."""
-    return PR.kernel_features(_panel(spark, root), ("stl",))
+    return series_kernel_features(spark, root).select(ID, "trend_strength", "seasonal_strength")
 
 
 def extended_features(spark: SparkSession, root: str) -> DataFrame:
@@ -99,7 +112,7 @@ def extended_features(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_series(spark: SparkSession, root: str) -> DataFrame:
     """The 17-feature profile of every weekly series."""
-    return PR.profile(_panel(spark, root), 52, include_stl=True)
+    return PR.profile(_panel(spark, root), 52, include_stl=True, stl=stl_strength(spark, root))
 
 
 def profile_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -114,10 +127,17 @@ def strength_bands(spark: SparkSession, root: str) -> DataFrame:
                      "seasonal_strength", FT.strength_band(F.col("seasonal_strength")).alias("seasonal_band"))
 
 
-def diagnostics_table(spark: SparkSession, root: str) -> DataFrame:
-    """Chosen features with ADI, CV^2 and hierarchy per series: the input of scoring."""
+def diagnostics_table(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
+    """Chosen features with ADI, CV^2 and hierarchy per series: the input of scoring.
+
+    Written as a stage table, since scores, score checks and pair searches all start from it.
+    """
+    store = StageStore(spark)
+    name = prepare._stage_name("diagnostics_table", root)
+    if mode == "keep" and store.exists(name):
+        return store.read(name)
     p = _panel(spark, root)
-    kern = PR.kernel_features(p, ("stl", "spectral", "mi"))
+    kern = series_kernel_features(spark, root)
     inter = FT.intermittency(p).select(ID, "adi", "cv2", "demand_class")
     acf = FT.autocorrelation(p, lags=(1,), min_extra=0).withColumnRenamed("acf_lag1", "x_acf1")
     pe = FT.permutation_entropy(p)
@@ -128,10 +148,11 @@ def diagnostics_table(spark: SparkSession, root: str) -> DataFrame:
         out = out.join(t, ID, "left")
     from panelcast.operators.clean import parse_hierarchy
     hier = parse_hierarchy(out.select(ID))
-    return out.join(hier, ID, "left").select(
+    table = out.join(hier, ID, "left").select(
         ID, "item_id", "dept_id", "cat_id", "store_id", "state_id", "series_length",
         F.col("trend_strength").alias("trend"), "seasonal_strength", "x_acf1", "mi_top5", "entropy",
         "permutation_entropy", "adi", "lumpiness", "cv2", "demand_class")
+    return store.write(table, name, mode="overwrite")
 
 
 def features_by_group(spark: SparkSession, root: str) -> DataFrame:
