@@ -14,8 +14,8 @@ DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
-def coerce_feed_types(feed: DataFrame) -> DataFrame:
-    """Typed date and units per record, with flags for what failed to parse."""
+def _typed_fields() -> list:
+    """Typed date and units of a feed record, with flags for what failed to parse."""
     d = F.trim(F.col("business_date"))
     ds = F.when(d.rlike(DATE_RE), F.try_to_date(d, "yyyy-MM-dd"))
     u = F.trim(F.col("units"))
@@ -23,23 +23,29 @@ def coerce_feed_types(feed: DataFrame) -> DataFrame:
     num = F.when(u.rlike(NUMBER_RE), u.try_cast("double"))
     finite = num.isNotNull() & ~F.isnan(num) & (F.abs(num) != F.lit(float("inf")))
     units = F.when(~missing & finite, num)
-    return feed.select(
-        F.col("record_id").cast("bigint").alias("record_id"), ds.alias("ds"), units.alias("units_num"),
-        ds.isNull().alias("bad_date"), (~missing & ~finite).alias("bad_units"),
-    )
+    return [ds.alias("ds"), units.alias("units_num"), ds.isNull().alias("bad_date"),
+            (~missing & ~finite).alias("bad_units")]
+
+
+def coerce_feed_types(feed: DataFrame) -> DataFrame:
+    """Typed date and units per record, with flags for what failed to parse."""
+    return feed.select(F.col("record_id").cast("bigint").alias("record_id"), *_typed_fields())
 
 
 def validate_feed(feed: DataFrame) -> DataFrame:
-    """All records with typed fields, the derived series id and a rejection reason (NULL when valid)."""
-    typed = coerce_feed_types(feed)
-    base = feed.select("record_id", "store_id", "item_id", "business_date", "units", "received_at", "batch_id")
-    j = base.join(typed, "record_id")
+    """All records with typed fields, the derived series id and a rejection reason (NULL when valid).
+
+    A pure projection, so it runs inside the scan stage on a batch table and
+    on a stream alike.
+    """
     store = F.upper(F.trim(F.col("store_id")))
+    typed = feed.select("record_id", "store_id", "item_id", "business_date", "units", "received_at", "batch_id",
+                        *_typed_fields())
     reason = (F.when(F.col("item_id").isNull(), F.lit("missing_item"))
               .when(F.col("bad_date"), F.lit("bad_date"))
               .when(F.col("bad_units"), F.lit("bad_units"))
               .when(F.col("units_num") < 0, F.lit("negative_units")))
-    return j.withColumn("store", store).withColumn(
+    return typed.withColumn("store", store).withColumn(
         "unique_id", F.concat(F.col("item_id"), F.lit("_"), store)).withColumn("reason", reason)
 
 
