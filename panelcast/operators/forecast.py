@@ -16,6 +16,7 @@ impossible fit falls back to Naive and says so in `used_fallback`.
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
 
 import numpy as np
@@ -25,9 +26,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 import panelcast
-from panelcast.operators import kernels as K
+from panelcast.operators.kernels import (croston, croston_tuned, ets_forecast, holt_winters_fit,
+                                         holt_winters_forecast, theta_forecast)
 
-# ship the package's code with the task closures, so workers need no install
+# ship the package's functions with the task closures, so workers need no install; code that runs
+# inside grouped tasks therefore refers to functions by name, never through a module object
 cloudpickle.register_pickle_by_value(sys.modules[panelcast.__name__])
 
 ID, DS, Y = "unique_id", "ds", "y"
@@ -95,9 +98,9 @@ def _kernel_forecast(model: str, y: np.ndarray, h: int, season: int):
     naive = np.full(h, y[-1] if n else np.nan)
     try:
         if model == "CrostonOptimized":
-            return np.full(h, K.croston_tuned(y)[0]), False
+            return np.full(h, croston_tuned(y)[0]), False
         if model == "CrostonClassic":
-            return np.full(h, K.croston(y)), False
+            return np.full(h, croston(y)), False
         if model == "Naive":
             return naive, False
         if model == "MA4":
@@ -108,14 +111,14 @@ def _kernel_forecast(model: str, y: np.ndarray, h: int, season: int):
             idx = n - season + (np.arange(h) % season)
             return y[idx], False
         if model == "HW52":
-            st = K.holt_winters_fit(y, season)
+            st = holt_winters_fit(y, season)
             if st is None:
                 return naive, True
-            return K.holt_winters_forecast(st, h), False
+            return holt_winters_forecast(st, h), False
         if model == "AutoTheta":
-            return K.theta_forecast(y, h, season)[0], False
+            return theta_forecast(y, h, season)[0], False
         if model == "AutoETS":
-            fc, form = K.ets_forecast(y, h, season)
+            fc, form = ets_forecast(y, h, season)
             return fc, form == "fallback"
     except (ValueError, FloatingPointError, np.linalg.LinAlgError):
         return naive, True
@@ -161,7 +164,7 @@ def kernel_backtest(panel: DataFrame, cutoffs: list, models=ALL_MODELS, h: int =
         y = pdf[Y].to_numpy(dtype=float)
         lookup = dict(zip(dates, y))
         uid = pdf[ID].iloc[0]
-        out = []
+        cols = {"cutoff": [], DS: [], "model": [], Y: [], "y_pred": [], "used_fallback": []}
         for c in cut:
             train_mask = dates <= c
             ty = y[train_mask]
@@ -169,16 +172,23 @@ def kernel_backtest(panel: DataFrame, cutoffs: list, models=ALL_MODELS, h: int =
                 ty = ty[-input_size:]
             if len(ty) == 0:
                 continue
-            tdates = [c + pd.Timedelta(days=step_days * (i + 1)) for i in range(h)]
-            tdates = [d.date() if hasattr(d, "date") else d for d in tdates]
+            tdates = [c + dt.timedelta(days=step_days * (i + 1)) for i in range(h)]
             actual = np.array([lookup.get(d, np.nan) for d in tdates], dtype=float)
             for m in models:
                 fc, fb = _kernel_forecast(m, ty, h, season)
-                out.append(pd.DataFrame({ID: uid, "cutoff": c, DS: tdates, "model": m, Y: actual,
-                                         "y_pred": np.asarray(fc, dtype=float), "used_fallback": fb}))
-        if not out:
-            return pd.DataFrame({ID: [], "cutoff": [], DS: [], "model": [], Y: [], "y_pred": [], "used_fallback": []})
-        return pd.concat(out, ignore_index=True)
+                cols["cutoff"] += [c] * h
+                cols[DS] += tdates
+                cols["model"] += [m] * h
+                cols[Y].append(actual)
+                cols["y_pred"].append(np.asarray(fc, dtype=float))
+                cols["used_fallback"] += [fb] * h
+        n = len(cols["cutoff"])
+        return pd.DataFrame({
+            ID: [uid] * n, "cutoff": cols["cutoff"], DS: cols[DS], "model": cols["model"],
+            Y: np.concatenate(cols[Y]) if n else np.array([], dtype=float),
+            "y_pred": np.concatenate(cols["y_pred"]) if n else np.array([], dtype=float),
+            "used_fallback": np.array(cols["used_fallback"], dtype=bool),
+        })
 
     schema = "unique_id string, cutoff date, ds date, model string, y double, y_pred double, used_fallback boolean"
     return panel.select(ID, DS, Y).groupBy(ID).applyInPandas(run, schema)
@@ -192,9 +202,9 @@ def kernel_state(panel: DataFrame, season: int = 52) -> DataFrame:
         y = pdf[Y].to_numpy(dtype=float)
         uid, last = pdf[ID].iloc[0], pdf[DS].iloc[-1]
         rows = []
-        f, az, ap = K.croston_tuned(y)
+        f, az, ap = croston_tuned(y)
         rows.append((uid, "CrostonOptimized", last, {"forecast": f, "alpha_size": az, "alpha_interval": ap}, None))
-        st = K.holt_winters_fit(y, season)
+        st = holt_winters_fit(y, season)
         if st is not None:
             rows.append((uid, "HW52", last, {"level": st["level"], "trend": st["trend"], "alpha": st["alpha"],
                                              "beta": st["beta"], "gamma": st["gamma"], "n": float(st["n"])},

@@ -17,16 +17,35 @@ once, so every fit is reproducible.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
 
 import numpy as np
 
 # ---------------------------------------------------------------- loess / STL
 
 
-@lru_cache(maxsize=256)
+class _TaskMemo(dict):
+    """Per-process memo of weight matrices. It pickles as empty, so a task closure that
+    refers to it never carries cached arrays to the executors."""
+
+    def __reduce__(self):
+        return (type(self), ())
+
+
+_TRICUBE_MEMO = _TaskMemo()
+
+
 def _tricube(n: int, span: int, lo: int, hi: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tricube weights of points 0..n-1 around evaluation positions lo..hi-1 (cached per shape)."""
+    """Tricube weights of points 0..n-1 around evaluation positions lo..hi-1 (memoised per shape)."""
+    key = (n, span, lo, hi)
+    hit = _TRICUBE_MEMO.get(key)
+    if hit is None:
+        if len(_TRICUBE_MEMO) >= 256:
+            _TRICUBE_MEMO.clear()
+        hit = _TRICUBE_MEMO[key] = _tricube_weights(n, span, lo, hi)
+    return hit
+
+
+def _tricube_weights(n: int, span: int, lo: int, hi: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     x = np.arange(n, dtype=float)
     at = np.arange(lo, hi, dtype=float)
     q = min(span, n)
@@ -518,19 +537,20 @@ def holt_winters_fit(y: np.ndarray, period: int):
     s0 = y[:period] - (l0 + b0 * (np.arange(period) - (period - 1) / 2))
     lv = np.full(k, l0 + b0 * (period - 1) / 2)
     tr = np.full(k, b0)
-    seas = np.tile(s0, (k, 1))
+    seas = np.tile(s0[:, None], (1, k))  # seas[j] holds season slot j for every candidate
     sse = np.zeros(k)
     for t in range(period, n):
         j = t % period
-        f = lv + tr + seas[:, j]
+        sj = seas[j]
+        f = lv + tr + sj
         e = y[t] - f
         sse += e * e
-        nl = a * (y[t] - seas[:, j]) + (1 - a) * (lv + tr)
+        nl = a * (y[t] - sj) + (1 - a) * (lv + tr)
         tr = b * (nl - lv) + (1 - b) * tr
-        seas[:, j] = g * (y[t] - nl) + (1 - g) * seas[:, j]
+        seas[j] = g * (y[t] - nl) + (1 - g) * sj
         lv = nl
     best = int(np.argmin(np.round(sse, 9)))
-    return {"level": float(lv[best]), "trend": float(tr[best]), "season": seas[best].copy(),
+    return {"level": float(lv[best]), "trend": float(tr[best]), "season": seas[:, best].copy(),
             "alpha": float(a[best]), "beta": float(b[best]), "gamma": float(g[best]),
             "n": n, "period": period, "sse": float(sse[best])}
 
@@ -595,22 +615,28 @@ def theta_forecast(y: np.ndarray, h: int, period: int = 52):
         x = y
     t = np.arange(n, dtype=float)
     b1, b0 = np.polyfit(t, x, 1)
-    best = None
     steps = np.arange(n, n + h, dtype=float)
     line = b0 + b1 * t
-    for theta in THETA_VALUES:
-        z = theta * x + (1 - theta) * line
-        _, sse = _ses_grid(z, THETA_ALPHAS)
-        alpha = THETA_ALPHAS[int(np.argmin(sse))]
-        fitted = np.empty(n)
-        level = z[0]
-        for i in range(n):
-            fitted[i] = level
-            level = level + alpha * (z[i] - level)
+    thetas = np.array(THETA_VALUES)
+    # theta lines, one row per theta; every row is smoothed with every alpha in one pass
+    z = thetas[:, None] * x[None, :] + (1 - thetas)[:, None] * line[None, :]
+    level = np.tile(z[:, :1], (1, len(THETA_ALPHAS)))
+    sse = np.zeros(level.shape)
+    history = np.empty((n,) + level.shape)
+    history[0] = level
+    for i in range(1, n):
+        e = z[:, i:i + 1] - level
+        sse += e * e
+        level = level + THETA_ALPHAS * e
+        history[i] = level
+    best = None
+    for r, theta in enumerate(THETA_VALUES):
+        c = int(np.argmin(sse[r]))
+        fitted = history[:-1, r, c]  # one-step fits for steps 1..n-1: the level before each step
         w = 1 - 1 / theta
-        comb = w * line[1:] + (1 - w) * fitted[1:]
+        comb = w * line[1:] + (1 - w) * fitted
         mse = float(np.mean((x[1:] - comb) ** 2))
-        fc = w * (b0 + b1 * steps) + (1 - w) * level
+        fc = w * (b0 + b1 * steps) + (1 - w) * level[r, c]
         if best is None or mse < best[0] - 1e-12:
             best = (mse, fc, theta)
     fc = best[1]
@@ -625,34 +651,36 @@ ETS_BETA = np.array([0.01, 0.05, 0.1, 0.2])
 ETS_GAMMA = np.array([0.01, 0.05, 0.1, 0.2])
 
 
-def _ets_run(y, m, trend, season, phi, a, b, g):
-    """Additive-error ETS over parameter vectors; returns (sse, level, trend, season matrix)."""
+def _ets_run(y, m, season, phi, a, b, g, b0):
+    """Additive-error damped-trend ETS over parameter vectors, one pass over time.
+
+    `b0` is each candidate's initial trend; a candidate with b0 = 0 and b = 0
+    is the form without trend. Returns (sse, level, trend, season matrix
+    with one row per season slot, effective length).
+    """
     n = len(y)
     k = len(a)
     if season:
         m0 = y[:m].mean()
-        b0 = (y[m:2 * m].mean() - m0) / m if trend else 0.0
-        s = np.tile(y[:m] - (m0 + b0 * (np.arange(m) - (m - 1) / 2)), (k, 1))
-        l0 = m0 + b0 * (m - 1) / 2
+        centre = np.arange(m) - (m - 1) / 2
+        s = y[:m, None] - (m0 + b0[None, :] * centre[:, None])
+        lv = m0 + b0 * (m - 1) / 2
     else:
-        l0 = y[0]
-        b0 = (y[1] - y[0]) if trend else 0.0
+        lv = np.full(k, y[0])
         s = None
-    lv = np.full(k, l0)
-    tr = np.full(k, b0)
+    tr = b0.copy()
     sse = np.zeros(k)
     start = m if season else 1
     for t in range(start, n):
         j = t % m if season else 0
-        sv = s[:, j] if season else 0.0
-        f = lv + (phi * tr if trend else 0.0) + sv
+        sv = s[j] if season else 0.0
+        f = lv + phi * tr + sv
         e = y[t] - f
         sse += e * e
-        nl = lv + (phi * tr if trend else 0.0) + a * e
-        if trend:
-            tr = phi * tr + b * e
+        nl = lv + phi * tr + a * e
+        tr = phi * tr + b * e
         if season:
-            s[:, j] = sv + g * e
+            s[j] = sv + g * e
         lv = nl
     return sse, lv, tr, s, n - start
 
@@ -664,28 +692,41 @@ def ets_forecast(y: np.ndarray, h: int, period: int = 52, phi: float = 0.98):
     n = len(y)
     if n < 4:
         return np.full(h, y[-1] if n else 0.0), "fallback"
-    best = None
-    forms = [("ANN", False, False), ("AAdN", True, False)]
+    groups = [(False, [("ANN", False), ("AAdN", True)])]
     if n >= 2 * period + 4:
-        forms += [("ANA", False, True), ("AAdA", True, True)]
-    for name, trend, season in forms:
-        grids = [ETS_ALPHA, ETS_BETA if trend else np.array([0.0]), ETS_GAMMA if season else np.array([0.0])]
-        a, b, g = (v.ravel() for v in np.meshgrid(*grids, indexing="ij"))
+        groups.append((True, [("ANA", False), ("AAdA", True)]))
+    steps = np.arange(1, h + 1)
+    best = None
+    for season, forms in groups:
         if season:
-            keep = g <= 1 - a
-            a, b, g = a[keep], b[keep], g[keep]
-        sse, lv, tr, s, neff = _ets_run(y, period, trend, season, phi, a, b, g)
-        i = int(np.argmin(np.round(sse, 9)))
-        kpar = 1 + (1 if trend else 0) + (1 if season else 0) + 1 + (1 if trend else 0) + ((period - 1) if season else 0)
-        if neff - kpar - 1 <= 0 or sse[i] <= 0:
-            aicc = -np.inf if sse[i] <= 0 else np.inf
+            trend_start = (y[period:2 * period].mean() - y[:period].mean()) / period
         else:
-            aicc = neff * math.log(sse[i] / neff) + 2 * kpar + 2 * kpar * (kpar + 1) / (neff - kpar - 1)
-        steps = np.arange(1, h + 1)
-        damp = np.cumsum(phi ** steps) if trend else np.zeros(h)
-        fc = lv[i] + damp * (tr[i] if trend else 0.0)
-        if season:
-            fc = fc + s[i][(n - 1 + steps) % period]
-        if best is None or aicc < best[0]:
-            best = (aicc, fc, name)
+            trend_start = y[1] - y[0]
+        parts = []
+        for name, trend in forms:
+            grids = [ETS_ALPHA, ETS_BETA if trend else np.array([0.0]), ETS_GAMMA if season else np.array([0.0])]
+            a, b, g = (v.ravel() for v in np.meshgrid(*grids, indexing="ij"))
+            if season:
+                keep = g <= 1 - a
+                a, b, g = a[keep], b[keep], g[keep]
+            parts.append((name, trend, a, b, g, np.full(len(a), trend_start if trend else 0.0)))
+        a, b, g, b0 = (np.concatenate([p[i] for p in parts]) for i in (2, 3, 4, 5))
+        sse_all, lv_all, tr_all, s_all, neff = _ets_run(y, period, season, phi, a, b, g, b0)
+        lo = 0
+        for name, trend, pa, _, _, _ in parts:
+            sl = slice(lo, lo + len(pa))
+            lo += len(pa)
+            sse = sse_all[sl]
+            i = int(np.argmin(np.round(sse, 9)))
+            kpar = 1 + (1 if trend else 0) + (1 if season else 0) + 1 + (1 if trend else 0) + ((period - 1) if season else 0)
+            if neff - kpar - 1 <= 0 or sse[i] <= 0:
+                aicc = -np.inf if sse[i] <= 0 else np.inf
+            else:
+                aicc = neff * math.log(sse[i] / neff) + 2 * kpar + 2 * kpar * (kpar + 1) / (neff - kpar - 1)
+            damp = np.cumsum(phi ** steps) if trend else np.zeros(h)
+            fc = lv_all[sl][i] + damp * (tr_all[sl][i] if trend else 0.0)
+            if season:
+                fc = fc + s_all[:, sl][:, i][(n - 1 + steps) % period]
+            if best is None or aicc < best[0]:
+                best = (aicc, fc, name)
     return best[1], best[2]

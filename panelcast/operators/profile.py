@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import features as FT
 from panelcast.operators import forecast as _ship  # registers by-value pickling of the package
-from panelcast.operators import kernels as K
+from panelcast.operators.kernels import (EXTENDED_FEATURES, extended_features, lag_mutual_information,
+                                         spectral_entropy, stl_strengths)
 
 ID, DS, Y = "unique_id", "ds", "y"
 
@@ -24,7 +25,7 @@ KERNEL_COLUMNS = {
     "stl": [("trend_strength", "double"), ("seasonal_strength", "double")],
     "spectral": [("entropy", "double")],
     "mi": [("mi_top5", "double")],
-    "extended": [(name, "double") for name in K.EXTENDED_FEATURES],
+    "extended": [(name, "double") for name in EXTENDED_FEATURES],
 }
 
 
@@ -40,13 +41,13 @@ def kernel_features(panel: DataFrame, which=("stl",), period: int = 52) -> DataF
         y = pdf.sort_values(DS)[Y].to_numpy(dtype=float)
         row = {ID: pdf[ID].iloc[0]}
         if "stl" in which:
-            row["trend_strength"], row["seasonal_strength"] = K.stl_strengths(y, period)
+            row["trend_strength"], row["seasonal_strength"] = stl_strengths(y, period)
         if "spectral" in which:
-            row["entropy"] = K.spectral_entropy(y)
+            row["entropy"] = spectral_entropy(y)
         if "mi" in which:
-            row["mi_top5"] = K.lag_mutual_information(y, max_lag=period)
+            row["mi_top5"] = lag_mutual_information(y, max_lag=period)
         if "extended" in which:
-            row.update(K.extended_features(y, period))
+            row.update(extended_features(y, period))
         return pd.DataFrame([[row.get(ID)] + [np.nan if row.get(c) is None else row.get(c) for c in names]],
                             columns=[ID] + names)
 
