@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import id_token
 from panelcast.operators.evaluate import evaluation_rows
+from panelcast.operators.quantiles import exact_quantiles, join_on_keys
 
 KEY = ["unique_id", "cutoff", "ds", "model"]
 
@@ -38,8 +39,8 @@ def conformal_intervals(backtest: DataFrame, level: float = 0.8, calibration: Da
     alpha = 1 - level
     rows = evaluation_rows(backtest)
     cal = evaluation_rows(calibration) if calibration is not None else rows
-    q = cal.withColumn("_res", F.col("y") - F.col("y_pred")).groupBy("model").agg(
-        F.percentile("_res", alpha / 2).alias("_qlo"), F.percentile("_res", 1 - alpha / 2).alias("_qhi"))
+    res = cal.withColumn("_res", F.col("y") - F.col("y_pred"))
+    q = exact_quantiles(res, ["model"], "_res", {"_qlo": alpha / 2, "_qhi": 1 - alpha / 2}).drop("n")
     j = rows.join(F.broadcast(q), "model", "left")
     lower = F.col("y_pred") + F.col("_qlo")
     upper = F.col("y_pred") + F.col("_qhi")
@@ -54,13 +55,15 @@ def interval_scorecard(intervals: DataFrame, segment_col: str = "cat_id") -> Dat
     if segment_col not in df.columns:
         df = df.withColumn(segment_col, id_token("unique_id", 0))
     w = F.col("upper") - F.col("lower")
-    return df.groupBy("model", segment_col).agg(
+    keys = ["model", segment_col]
+    stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.col("within").cast("double")).alias("coverage"),
         F.avg(w).alias("mean_width"),
-        F.percentile(w, 0.5).alias("median_width"),
         F.stddev_pop(w).alias("sd_width"),
     )
+    med = exact_quantiles(df.withColumn("_w", w), keys, "_w", {"median_width": 0.5}).drop("n")
+    return join_on_keys(stats, med, keys).select(*keys, "n", "coverage", "mean_width", "median_width", "sd_width")
 
 
 def stored_bounds(backtest: DataFrame, level: int = 80) -> DataFrame:
@@ -104,9 +107,12 @@ def interval_audit(pairs: DataFrame, target: float = 0.8, tolerance: float = 0.0
 def interval_sharpness(pairs: DataFrame) -> DataFrame:
     """Mean, median, min, max and population sd of interval width per model."""
     w = F.col("upper") - F.col("lower")
-    return pairs.groupBy("model").agg(
-        F.avg(w).alias("mean_width"), F.percentile(w, 0.5).alias("median_width"),
-        F.min(w).alias("min_width"), F.max(w).alias("max_width"), F.stddev_pop(w).alias("sd_width"))
+    stats = pairs.groupBy("model").agg(
+        F.avg(w).alias("mean_width"), F.min(w).alias("min_width"), F.max(w).alias("max_width"),
+        F.stddev_pop(w).alias("sd_width"))
+    med = exact_quantiles(pairs.withColumn("_w", w), ["model"], "_w", {"median_width": 0.5}).drop("n")
+    return join_on_keys(stats, med, ["model"]).select(
+        "model", "mean_width", "median_width", "min_width", "max_width", "sd_width")
 
 
 def inventory_levels(intervals: DataFrame) -> DataFrame:

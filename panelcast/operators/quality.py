@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from panelcast.operators.quantiles import exact_quantiles
 from panelcast.operators.timeline import FREQ_LABELS, infer_frequency, series_per_date
 
 ID, DS, Y = "unique_id", "ds", "y"
@@ -189,10 +190,11 @@ def check_target_prepared(df: DataFrame) -> DataFrame:
     base = check_target(df)
     per = df.groupBy(ID).agg((F.count_distinct(Y) + F.max(F.col(Y).isNull().cast("int"))).alias("_k"))
     const = rows(per.agg(F.count_if(F.col("_k") <= 1).alias("c")), [check("constant_series", "info", F.col("c"))])
-    med = df.agg(F.median(Y).alias("m")).collect()[0]["m"]
+    med = exact_quantiles(df, [], Y, {"m": 0.5}).collect()[0]["m"]
     parts = [base, const]
     if med is not None:
-        mad = df.agg(F.median(F.abs(F.col(Y) - F.lit(med))).alias("mad")).collect()[0]["mad"]
+        dev = df.select(F.abs(F.col(Y) - F.lit(med)).alias("_dev"))
+        mad = exact_quantiles(dev, [], "_dev", {"mad": 0.5}).collect()[0]["mad"]
         if mad:
             score = F.abs(F.col(Y) - F.lit(med)) / (F.lit(1.4826) * F.lit(mad))
             o = df.agg(F.count_if(score > 10).alias("o"))
