@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import id_token, id_without_last_tokens, id_last_tokens, ratio
 from panelcast.operators.clean import select_point_forecasts
+from panelcast.operators.quantiles import exact_quantiles, join_on_keys
 
 ANCHOR = "SN52"
 
@@ -206,18 +207,19 @@ def item_metrics(backtest: DataFrame) -> DataFrame:
 
 def anchor_comparison(backtest: DataFrame, anchor: str = ANCHOR, clip=(0.05, 0.95)) -> DataFrame:
     """Per model distribution of series WMAPE clipped at table-wide quantiles, against the anchor's median."""
-    s = evaluate_backtest(backtest, anchor).where(F.col("wmape").isNotNull()).select("model", "wmape")
+    # one row per (series, model): materialised once, then ranked several times
+    s = evaluate_backtest(backtest, anchor).where(F.col("wmape").isNotNull()).select("model", "wmape") \
+        .checkpoint(eager=True)
     # the two table-wide clip points are scalars: fetch them and inline as literals
-    b = s.agg(F.percentile("wmape", clip[0]).alias("lo"), F.percentile("wmape", clip[1]).alias("hi")).collect()[0]
+    b = exact_quantiles(s, [], "wmape", {"lo": clip[0], "hi": clip[1]}).collect()[0]
     lo, hi = F.lit(b["lo"]).cast("double"), F.lit(b["hi"]).cast("double")
     clipped = s.select(
         "model",
         F.when(F.col("wmape") < lo, lo).when(F.col("wmape") > hi, hi).otherwise(F.col("wmape")).alias("v"),
     )
-    per = clipped.groupBy("model").agg(
-        F.count("v").alias("n"), F.avg("v").alias("mean"), F.percentile("v", 0.25).alias("q1"),
-        F.percentile("v", 0.5).alias("median"), F.percentile("v", 0.75).alias("q3"),
-    )
+    stats = clipped.groupBy("model").agg(F.avg("v").alias("mean"))
+    qs = exact_quantiles(clipped, ["model"], "v", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    per = join_on_keys(stats, qs, ["model"]).select("model", "n", "mean", "q1", "median", "q3")
     am = F.max(F.when(F.col("model") == anchor, F.col("median"))).over(Window.partitionBy(F.lit(1)))
     return per.withColumn("delta", F.col("median") - am).withColumn(
         "delta_pct", F.lit(100.0) * F.try_divide(F.col("delta"), F.when(am != 0, am)))
@@ -227,12 +229,14 @@ def fva_distribution(backtest: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """Mean, sample sd and median of item-level FVA per model, in percent."""
     im = item_metrics(backtest)
     a = F.max(F.when(F.col("model") == anchor, F.col("wmape"))).over(Window.partitionBy("item_id"))
-    fva = im.withColumn("fva", a - F.col("wmape")).where(F.col("fva").isNotNull())
-    return fva.groupBy("model").agg(
+    fva = im.withColumn("fva", a - F.col("wmape")).where(F.col("fva").isNotNull()).select("model", "fva") \
+        .checkpoint(eager=True)
+    stats = fva.groupBy("model").agg(
         (F.avg("fva") * 100).alias("fva_mean"),
         (F.stddev_samp("fva") * 100).alias("fva_sd"),
-        (F.percentile("fva", 0.5) * 100).alias("fva_median"),
     )
+    med = exact_quantiles(fva, ["model"], "fva", {"_med": 0.5}).select("model", (F.col("_med") * 100).alias("fva_median"))
+    return join_on_keys(stats, med, ["model"]).select("model", "fva_mean", "fva_sd", "fva_median")
 
 
 def horizon_metrics(backtest: DataFrame, short=(1, 5), long=(6, 13)) -> DataFrame:
@@ -256,15 +260,14 @@ def horizon_metrics(backtest: DataFrame, short=(1, 5), long=(6, 13)) -> DataFram
 
 def tail_metrics(backtest: DataFrame) -> DataFrame:
     """Spread of item WMAPE and bias per model and category."""
-    im = item_metrics(backtest).withColumn("cat_id", id_token("item_id", 0))
-    return im.groupBy("model", "cat_id").agg(
-        F.avg("wmape").alias("wmape_mean"),
-        F.percentile("wmape", 0.1).alias("wmape_p10"),
-        F.percentile("wmape", 0.9).alias("wmape_p90"),
-        F.avg(F.abs("bias")).alias("abs_bias_mean"),
-        F.percentile("bias", 0.1).alias("bias_p10"),
-        F.percentile("bias", 0.9).alias("bias_p90"),
-    )
+    im = item_metrics(backtest).withColumn("cat_id", id_token("item_id", 0)) \
+        .select("model", "cat_id", "wmape", "bias").checkpoint(eager=True)
+    keys = ["model", "cat_id"]
+    stats = im.groupBy(*keys).agg(F.avg("wmape").alias("wmape_mean"), F.avg(F.abs("bias")).alias("abs_bias_mean"))
+    wq = exact_quantiles(im, keys, "wmape", {"wmape_p10": 0.1, "wmape_p90": 0.9}).drop("n")
+    bq = exact_quantiles(im, keys, "bias", {"bias_p10": 0.1, "bias_p90": 0.9}).drop("n")
+    out = join_on_keys(join_on_keys(stats, wq, keys), bq, keys)
+    return out.select(*keys, "wmape_mean", "wmape_p10", "wmape_p90", "abs_bias_mean", "bias_p10", "bias_p90")
 
 
 def stability_gain(backtest: DataFrame, anchor: str = ANCHOR, grain: str = "cat") -> DataFrame:
