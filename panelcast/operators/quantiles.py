@@ -109,3 +109,29 @@ def per_group_table(df: DataFrame, limit: int = BROADCAST_TARGET_ROWS) -> DataFr
     folder) and mark it for broadcast when its counted size is at most `limit` rows."""
     done = df.checkpoint(eager=True)
     return F.broadcast(done) if done.count() <= limit else done
+
+
+def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence, rank_col: str = "rank") -> DataFrame:
+    """Add `rank_col`, the 1-based position of each row inside its group of `keys` under the sort
+    order `order` (columns or column names; give a unique order for unique ranks).
+
+    Works like `row_number()` over a window partitioned by the keys, but a
+    large group is spread over many range partitions instead of one task:
+    per (partition, group) block counts give each block's first rank, and
+    that small block table is joined back, broadcast after its size check.
+    """
+    keys = list(keys)
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    ranked = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+              .withColumn("_id", F.monotonically_increasing_id()))
+    ranked = ranked.withColumn("_part", F.shiftright("_id", _POS_BITS)).withColumn(
+        "_pos", F.col("_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1))).drop("_id")
+    blocks = ranked.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
+    before = F.sum("_c").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = per_group_table(blocks.select(
+        F.col("_part").alias("_bp"), *[F.col(k).alias(f"_bk{i}") for i, k in enumerate(keys)], "_first",
+        F.coalesce(before, F.lit(0)).alias("_before")))
+    on = [ranked["_part"] == blocks["_bp"]] + [ranked[k].eqNullSafe(blocks[f"_bk{i}"]) for i, k in enumerate(keys)]
+    out = ranked.join(blocks, on).withColumn(rank_col, F.col("_before") + F.col("_pos") - F.col("_first") + 1)
+    return out.drop("_part", "_pos", "_bp", "_first", "_before", *[f"_bk{i}" for i in range(len(keys))])

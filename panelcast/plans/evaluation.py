@@ -168,6 +168,16 @@ def error_moments(spark: SparkSession, root: str) -> DataFrame:
     return D.error_moments(backtest(spark, root), S.abc_tiers(spark, root))
 
 
+def heavy_tail_items(spark: SparkSession, root: str) -> DataFrame:
+    """A-tier items with the heaviest-tailed errors (top fifth by kurtosis) per model, with department mix."""
+    return D.heavy_tail_items(backtest(spark, root), S.abc_tiers(spark, root))
+
+
+def error_by_benefit_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Error mean, sd and total absolute error per model, department and benefit-day indicator."""
+    return D.error_by_benefit_flag(backtest(spark, root), _calendar(spark, root))
+
+
 def horizon_decay(spark: SparkSession, root: str) -> DataFrame:
     """A-tier error mean, sd and kurtosis per category and step, long form."""
     return D.horizon_decay(backtest(spark, root), S.abc_tiers(spark, root))

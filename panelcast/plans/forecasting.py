@@ -73,6 +73,18 @@ def forecast_ets(spark: SparkSession, root: str) -> DataFrame:
     return _kernel(spark, root, "AutoETS")
 
 
+def forecast_models(spark: SparkSession, root: str) -> DataFrame:
+    """13-week forecasts of every baseline model for every series, with the fallback flag.
+
+    Native models are Spark expressions; fitted models run in one grouped pass
+    per series and fall back to Naive when a fit fails.
+    """
+    p = panel(spark, root)
+    native = FC.native_forecasts(p, H, models=FC.NATIVE_MODELS).withColumn("used_fallback", F.lit(False))
+    fitted = FC.kernel_forecasts(p, FC.KERNEL_MODELS, H)
+    return native.unionByName(fitted.select("unique_id", "ds", "model", "y_pred", "used_fallback"))
+
+
 def fit_predict(spark: SparkSession, root: str) -> DataFrame:
     """Fitted state per series and model, and 13 forecasts computed from that state by column expressions.
 
