@@ -228,8 +228,9 @@ def check_timeline(df: DataFrame, expected_step_days: int = 7) -> DataFrame:
         F.sum("_dup").alias("dup"), F.sum("_gaps").alias("gaps"),
         F.count_if(F.col("_mode").isNotNull() & (F.col("_mode") != expected_step_days)).alias("odd"),
         F.count_distinct("_end").alias("ends"), F.count_distinct("_start").alias("starts"),
-        F.max("_len").alias("longest"),
-        F.percentile("_len", 0.1).alias("p10"), F.percentile("_len", 0.5).alias("p50"))
+        F.max("_len").alias("longest")).withColumn("_one", F.lit(0))
+    lens = exact_quantiles(per, [], "_len", {"p10": 0.1, "p50": 0.5}).select("p10", "p50", F.lit(0).alias("_one"))
+    one = one.join(lens, "_one").drop("_one")
     return rows(one, [
         check("duplicate_keys", fail_if(F.col("dup") > 0), F.col("dup")),
         check("gaps", fail_if(F.col("gaps") > 0), F.col("gaps")),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import id_token
+from panelcast.operators.quantiles import exact_quantiles
 from panelcast.functions.selection import running_share
 
 ID = "unique_id"
@@ -43,16 +44,19 @@ def series_volume(panel: DataFrame, trailing_weeks: int | None = None) -> DataFr
 
 
 def scalar_stats(df: DataFrame, cols, cap_q: dict | None = None) -> dict:
-    """Table-wide min, max and optional percentile caps of a few columns, as driver scalars.
+    """Table-wide min, max and optional exact percentile caps of a few columns, as driver scalars.
 
-    One aggregation over the table; the result is a single row.
+    Min and max come from one aggregation; each cap is an exact quantile
+    ranked across the cluster, so no task holds a whole column.
     """
     aggs = []
     for c in cols:
         aggs += [F.min(c).alias(f"{c}__min"), F.max(c).alias(f"{c}__max")]
+    out = df.agg(*aggs).collect()[0].asDict() if aggs else {}
+    for c in cols:
         if cap_q and c in cap_q:
-            aggs.append(F.percentile(c, cap_q[c]).alias(f"{c}__cap"))
-    return df.agg(*aggs).collect()[0].asDict()
+            out[f"{c}__cap"] = exact_quantiles(df, [], c, {"cap": cap_q[c]}).collect()[0]["cap"]
+    return out
 
 
 def normalize_features(df: DataFrame, cols, capped=(), cap_quantile: float = 0.95) -> DataFrame:
