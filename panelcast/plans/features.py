@@ -15,6 +15,7 @@ from panelcast.functions.exprs import id_token
 from panelcast.operators import features as FT
 from panelcast.operators import profile as PR
 from panelcast.operators import segments as SG
+from panelcast.operators.quantiles import exact_quantiles, join_on_keys
 from panelcast.plans import prepare
 from panelcast.sources.stage import StageStore
 
@@ -162,11 +163,13 @@ def features_by_group(spark: SparkSession, root: str) -> DataFrame:
     names = ["zero_pct", "cv2", "adi", "permutation_entropy"]
     long = feats.select(id_token(ID, 0).alias("cat_id"),
                         F.stack(F.lit(len(names)), *[x for n in names for x in (F.lit(n), F.col(n).cast("double"))]
-                                ).alias("feature", "v"))
-    return long.groupBy("cat_id", "feature").agg(
+                                ).alias("feature", "v")).checkpoint(eager=True)
+    keys = ["cat_id", "feature"]
+    stats = long.groupBy(*keys).agg(
         F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("sd"),
-        F.min("v").alias("min"), F.percentile("v", 0.25).alias("q1"), F.percentile("v", 0.5).alias("median"),
-        F.percentile("v", 0.75).alias("q3"), F.max("v").alias("max"))
+        F.min("v").alias("min"), F.max("v").alias("max"))
+    qs = exact_quantiles(long, keys, "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    return join_on_keys(stats, qs, keys).select(*keys, "count", "mean", "sd", "min", "q1", "median", "q3", "max")
 
 
 def normalize_features(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.exprs import bround_to, safe_corr, sample_skew
 from panelcast.operators import quality as Q
 from panelcast.operators.timeline import date_extremes as _extremes
+from panelcast.operators.quantiles import exact_quantiles
 from panelcast.plans import prepare
 from panelcast.sources.tables import read_table
 
@@ -155,7 +156,12 @@ def score_checks(spark: SparkSession, root: str) -> DataFrame:
     """
     from panelcast.plans.features import diagnostics_table as diagnostics
     from panelcast.plans.segments import score_portfolio
-    t = diagnostics(spark, root).join(score_portfolio(spark, root).select(ID, "structure_score", "chaos_score"), ID, "left")
+    t = diagnostics(spark, root).join(score_portfolio(spark, root).select(ID, "structure_score", "chaos_score"), ID, "left") \
+        .checkpoint(eager=True)
+    # exact medians and quartiles are ranked across the cluster, then inlined as scalars
+    ranked = {}
+    for f in list(CORE) + ["structure_score", "chaos_score"]:
+        ranked[f] = exact_quantiles(t, [], f, {"med": 0.5, "q1": 0.25, "q3": 0.75}).collect()[0]
     n = F.count(F.lit(1))
     aggs = [n.alias("n")]
     for f, (lo, hi) in BANDS.items():
@@ -163,14 +169,12 @@ def score_checks(spark: SparkSession, root: str) -> DataFrame:
         aggs += [F.count(c).alias(f"{f}__nn"), F.count_if(c < lo).alias(f"{f}__lo"), F.count_if(c >= hi).alias(f"{f}__hi")]
     for f, (lo, hi) in CORE.items():
         c = F.col(f)
-        aggs += [F.median(c).alias(f"{f}__med"), F.avg(c).alias(f"{f}__mean"), F.stddev_samp(c).alias(f"{f}__sd"),
-                 F.percentile(c, 0.25).alias(f"{f}__q1"), F.percentile(c, 0.75).alias(f"{f}__q3"),
-                 F.count(c).alias(f"{f}__cnt")]
+        aggs += [F.avg(c).alias(f"{f}__mean"), F.stddev_samp(c).alias(f"{f}__sd"), F.count(c).alias(f"{f}__cnt")]
         if hi is not None:
             aggs += [F.count_if(c > hi).alias(f"{f}__above"), F.count_if(c < lo).alias(f"{f}__below")]
     for s in ("structure_score", "chaos_score"):
         c = F.col(s)
-        aggs += [F.median(c).alias(f"{s}__med"), F.avg(c).alias(f"{s}__mean"), F.stddev_samp(c).alias(f"{s}__sd"),
+        aggs += [F.avg(c).alias(f"{s}__mean"), F.stddev_samp(c).alias(f"{s}__sd"),
                  sample_skew(c).alias(f"{s}__skew"), F.count_if((c == 0) | (c == 1)).alias(f"{s}__edge")]
     aggs += [safe_corr("structure_score", "chaos_score").alias("corr")]
     for cls in ("Smooth", "Erratic", "Intermittent", "Lumpy"):
@@ -180,6 +184,9 @@ def score_checks(spark: SparkSession, root: str) -> DataFrame:
              F.count_if((F.col("trend") < 0.3) & (F.col("seasonal_strength") < 0.3)).alias("flat"),
              F.count_if(F.col("cv2") > 0.49).alias("cv2_hi"), F.count_if(F.col("seasonal_strength") < 0.3).alias("seas_lo")]
     one = t.agg(*aggs)
+    for f, r in ranked.items():
+        for stat in ("med", "q1", "q3"):
+            one = one.withColumn(f"{f}__{stat}", F.lit(r[stat]).cast("double"))
     N = F.col("n")
 
     def share(c):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import id_token
 from panelcast.operators import segments as SG
+from panelcast.operators.quantiles import exact_quantiles
 from panelcast.plans import prepare
 from panelcast.sources.stage import StageStore
 
@@ -113,8 +114,7 @@ def contrasting_pair(spark: SparkSession, root: str, quadrant: str = "Erratic",
     d = diagnostics(spark, root).select(ID, "adi", "cv2")
     pool = sc.join(d, ID).where((F.col("sb_quadrant") == quadrant) & F.col("structure_score").isNotNull()
                                 & F.col("adi").isNotNull() & F.col("cv2").isNotNull())
-    q = pool.agg(F.percentile("structure_score", 0.67).alias("hi"), F.percentile("structure_score", 0.33).alias("lo"),
-                 F.count(F.lit(1)).alias("n")).collect()[0]
+    q = exact_quantiles(pool, [], "structure_score", {"hi": 0.67, "lo": 0.33}).collect()[0]
     if q["n"] is None or q["n"] < 2:
         return spark.createDataFrame([], "high_id string, low_id string, structure_gap double, adi_diff double, cv2_diff double, score double")
     def side(cond, tag):
