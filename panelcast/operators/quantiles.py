@@ -18,8 +18,13 @@ panel) holds billions of rows. `exact_quantiles` returns the same numbers
 
 The block and target tables hold a few rows per group and partition. The
 target table is broadcast when its counted size is small, else joined by
-shuffle. Use `F.percentile` for groups that are small by construction (one
-series, one item); use this for groups that grow with the data.
+shuffle.
+
+Ranking costs a few extra passes, so groups are first counted: when the
+largest group holds at most `buffer_rows` values, one pass of
+`F.percentile` is safe and is used; beyond that the ranking path runs. Use
+`F.percentile` directly only for groups that are small by construction (one
+series, one item).
 """
 
 from __future__ import annotations
@@ -30,16 +35,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_TARGET_ROWS = 1_000_000
+BUFFER_ROWS = 2_000_000  # largest group (in values) that one task may buffer for an exact percentile
 _POS_BITS = 33  # monotonically_increasing_id puts the partition index above the low 33 bits
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float],
+                    buffer_rows: int = BUFFER_ROWS) -> DataFrame:
     """One row per group of `keys` (one row overall when `keys` is empty) with a column per
     entry of `probs` (output name -> probability in [0, 1]), plus `n`, the non-null count."""
     keys = list(keys)
     if not keys:
         # one overall group: a constant key, and a one-row frame so an empty input still gives a row
-        out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs)
+        out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, buffer_rows)
         base = df.sparkSession.range(1).select(F.lit(0).alias("_all"))
         return base.join(out, "_all", "left").select(
             F.coalesce(F.col("n"), F.lit(0)).alias("n"), *[F.col(c) for c in probs])
@@ -49,6 +56,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[
         if not 0.0 <= float(p) <= 1.0:
             raise ValueError(f"probability of {name!r} must lie in [0, 1], not {p}")
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    largest = vals.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
+    if largest <= buffer_rows:
+        return vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                       *[F.percentile("_v", float(p)).alias(name) for name, p in probs.items()])
     ranked = (vals.repartitionByRange(*keys, "_v").sortWithinPartitions(*keys, "_v")
               .withColumn("_id", F.monotonically_increasing_id()))
     ranked = ranked.select(*keys, "_v", F.shiftright("_id", _POS_BITS).alias("_part"),

@@ -36,18 +36,21 @@ def _check(got, want, keys):
             assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12, abs=1e-12), (k, name, a, b)
 
 
-def test_matches_percentile_per_group(spark):
+@pytest.mark.parametrize("buffer_rows", [0, 1000, 10**9])
+def test_matches_percentile_per_group(spark, buffer_rows):
+    # 0 and 1000 (below the hot group's size) take the ranking path; 10**9 buffers each group in one pass
     df = spark.createDataFrame(_rows(), "model string, tier string, v double").repartition(7)
-    got = exact_quantiles(df, ["model", "tier"], "v", PROBS).collect()
+    got = exact_quantiles(df, ["model", "tier"], "v", PROBS, buffer_rows).collect()
     want = df.groupBy("model", "tier").agg(
         F.count("v").alias("n"), *[F.percentile("v", p).alias(name) for name, p in PROBS.items()]
     ).where(F.col("n") > 0).collect()
     _check(got, want, ["model", "tier"])
 
 
-def test_matches_percentile_overall(spark):
+@pytest.mark.parametrize("buffer_rows", [0, 10**9])
+def test_matches_percentile_overall(spark, buffer_rows):
     df = spark.createDataFrame(_rows(), "model string, tier string, v double").repartition(5)
-    got = exact_quantiles(df, [], "v", PROBS).collect()
+    got = exact_quantiles(df, [], "v", PROBS, buffer_rows).collect()
     want = df.agg(F.count("v").alias("n"), *[F.percentile("v", p).alias(name) for name, p in PROBS.items()]).collect()
     assert len(got) == 1
     _check(got, want, [])
@@ -55,8 +58,9 @@ def test_matches_percentile_overall(spark):
 
 def test_empty_input_gives_one_null_row(spark):
     df = spark.createDataFrame([], "v double")
-    row = exact_quantiles(df, [], "v", {"med": 0.5}).collect()
-    assert len(row) == 1 and row[0]["n"] == 0 and row[0]["med"] is None
+    for buffer_rows in (0, 10**9):
+        row = exact_quantiles(df, [], "v", {"med": 0.5}, buffer_rows).collect()
+        assert len(row) == 1 and row[0]["n"] == 0 and row[0]["med"] is None
 
 
 def test_rejects_bad_probability(spark):
