@@ -190,3 +190,35 @@ def histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
         "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lo"),
         F.when(F.col("bin") == bins, F.lit(hi)).otherwise(F.lit(lo) + F.col("bin") * F.lit(width)).alias("hi"),
         F.coalesce(F.col("n_series"), F.lit(0)).cast("bigint").alias("n_series"))
+
+
+QUADRANTS = ("high trend, smooth", "high trend, intermittent", "low trend, smooth", "low trend, intermittent")
+
+
+def misleading_features(features: DataFrame, top: int = 20, trend_high: float = 0.6, adi_trusted: float = 1.1,
+                        adi_split: float = 1.32) -> DataFrame:
+    """Series whose trend strength is not to be trusted because their demand is intermittent.
+
+    Per series with both features: `score` = trend x ADI; `top_rank` is the
+    rank (1 = largest score, ties by id) among the `top` highest scores, NULL
+    below them; `trustworthy` marks trend > `trend_high` with ADI < `adi_trusted`;
+    `quadrant` splits trend at `trend_high` and ADI at `adi_split`, and
+    `quadrant_share` is that quadrant's share of all such series.
+    """
+    base = features.where(F.col("trend").isNotNull() & F.col("adi").isNotNull()).select(
+        ID, F.col("trend").cast("double").alias("trend"), F.col("adi").cast("double").alias("adi"))
+    base = base.withColumn("score", F.col("trend") * F.col("adi"))
+    # a top-k report: the ordered limit keeps k rows per task before the final merge
+    leaders = base.orderBy(F.col("score").desc(), F.col(ID)).limit(top).select(ID, "score")
+    leaders = leaders.withColumn("top_rank", F.row_number().over(Window.orderBy(F.col("score").desc(), F.col(ID))))
+    hi_trend = F.col("trend") > trend_high
+    lumpy = F.col("adi") >= adi_split
+    quadrant = (F.when(hi_trend & ~lumpy, F.lit(QUADRANTS[0])).when(hi_trend & lumpy, F.lit(QUADRANTS[1]))
+                .when(~lumpy, F.lit(QUADRANTS[2])).otherwise(F.lit(QUADRANTS[3])))
+    tagged = base.withColumn("quadrant", quadrant).withColumn(
+        "trustworthy", hi_trend & (F.col("adi") < adi_trusted))
+    # four quadrants at most, so the share table is broadcast by construction
+    shares = tagged.groupBy("quadrant").agg(F.count(F.lit(1)).alias("_k"))
+    shares = shares.select("quadrant", (F.col("_k") / F.sum("_k").over(Window.partitionBy(F.lit(1)))).alias("quadrant_share"))
+    out = tagged.join(F.broadcast(leaders.select(ID, "top_rank")), ID, "left").join(F.broadcast(shares), "quadrant")
+    return out.select(ID, "trend", "adi", "score", "top_rank", "trustworthy", "quadrant", "quadrant_share")

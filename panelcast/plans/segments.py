@@ -140,5 +140,11 @@ def contrasting_pair(spark: SparkSession, root: str, quadrant: str = "Erratic",
     return best
 
 
+def misleading_features(spark: SparkSession, root: str) -> DataFrame:
+    """Trend x ADI per series with the 20 highest flagged, the trustworthy set and trend / ADI quadrant shares."""
+    from panelcast.plans.features import diagnostics_table as diagnostics
+    return SG.misleading_features(diagnostics(spark, root).select(ID, "trend", "adi"))
+
+
 def score_class_counts(spark: SparkSession, root: str) -> DataFrame:
     return score_portfolio(spark, root).withColumn("cat_id", id_token(ID, 0))
