@@ -1,8 +1,9 @@
 """Prediction intervals: normal and conformal bounds, coverage, sharpness, Winkler score and audits.
 
 Residual = actual - forecast. Per-model spreads and quantiles are computed
-with one group-by per model (a handful of rows) and broadcast back to the
-row-level table; no window spans a whole model.
+with one group-by per model, materialised once and broadcast back to the
+row-level table after their row count is checked; no window spans a whole
+model.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import id_token
 from panelcast.operators.evaluate import evaluation_rows
-from panelcast.operators.quantiles import exact_quantiles, join_on_keys
+from panelcast.operators.quantiles import exact_quantiles, join_on_keys, per_group_table
 
 KEY = ["unique_id", "cutoff", "ds", "model"]
 
@@ -24,7 +25,7 @@ def normal_intervals(backtest: DataFrame, level: float = 0.8) -> DataFrame:
     z = NormalDist().inv_cdf((1 + level) / 2)
     rows = evaluation_rows(backtest).withColumn("_res", F.col("y") - F.col("y_pred"))
     s = rows.groupBy("model").agg(F.stddev_pop("_res").alias("_s"))
-    j = rows.join(F.broadcast(s), "model")
+    j = rows.join(per_group_table(s), "model")
     lower = F.col("y_pred") - F.lit(z) * F.col("_s")
     upper = F.col("y_pred") + F.lit(z) * F.col("_s")
     return j.select(*KEY, lower.alias("lower"), upper.alias("upper"),
@@ -41,7 +42,7 @@ def conformal_intervals(backtest: DataFrame, level: float = 0.8, calibration: Da
     cal = evaluation_rows(calibration) if calibration is not None else rows
     res = cal.withColumn("_res", F.col("y") - F.col("y_pred"))
     q = exact_quantiles(res, ["model"], "_res", {"_qlo": alpha / 2, "_qhi": 1 - alpha / 2}).drop("n")
-    j = rows.join(F.broadcast(q), "model", "left")
+    j = rows.join(per_group_table(q), "model", "left")
     lower = F.col("y_pred") + F.col("_qlo")
     upper = F.col("y_pred") + F.col("_qhi")
     return j.select(*KEY, "y", "y_pred", lower.alias("lower"), upper.alias("upper"),
