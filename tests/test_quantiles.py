@@ -67,3 +67,22 @@ def test_rejects_bad_probability(spark):
     df = spark.createDataFrame([(1.0,)], "v double")
     with pytest.raises(ValueError):
         exact_quantiles(df, [], "v", {"x": 1.5})
+
+
+def test_join_on_keys_matches_null_keys(spark):
+    from panelcast.operators.quantiles import join_on_keys
+    left = spark.createDataFrame([("a", None, 1), ("a", "x", 2), ("b", "x", 3)], "m string, t string, v int")
+    right = spark.createDataFrame([("a", None, 10.0), ("b", "x", 30.0)], "m string, t string, w double")
+    got = sorted(join_on_keys(left, right, ["m", "t"]).select("m", "t", "v", "w").collect(), key=lambda r: r.v)
+    assert [tuple(r) for r in got] == [("a", None, 1, 10.0), ("a", "x", 2, None), ("b", "x", 3, 30.0)]
+
+
+def test_per_group_table_keeps_rows(spark):
+    from panelcast.operators.quantiles import per_group_table
+    small = spark.createDataFrame([(i, float(i)) for i in range(5)], "k int, s double")
+    # under the limit the table is marked for broadcast, over it it is joined by shuffle; rows are the same
+    for limit in (10, 2):
+        t = per_group_table(small, limit)
+        assert sorted(tuple(r) for r in t.collect()) == sorted(tuple(r) for r in small.collect())
+        joined = spark.range(20).select(F.col("id").cast("int").alias("k")).join(t, "k")
+        assert sorted(r.k for r in joined.collect()) == [0, 1, 2, 3, 4]
