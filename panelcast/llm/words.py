@@ -41,15 +41,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(n: int, base: int = _BASE) -> np.ndarray:
     out = np.full(n, base, np.uint64)
-    out[0] = 1
+    out[:1] = 1
     return np.multiply.accumulate(out)
 
 
+def inverse_powers(n: int) -> np.ndarray:
+    return powers(n, pow(_BASE, -1, 1 << 64))
+
+
 _LETTER = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_UP, _DOWN = _powers(_BASE, _BLOCK + 1), _powers(_INVERSE, _BLOCK + 1)
+_UP, _DOWN = powers(_BLOCK + 1), inverse_powers(_BLOCK + 1)
 
 
 class Words:
@@ -86,7 +89,7 @@ class Words:
             a = int(self.starts[lo])
             hi = max(lo + 1, int(np.searchsorted(ends, a + _BLOCK, "right")))
             b = int(ends[hi - 1])
-            up, down = (_UP, _DOWN) if b - a <= _BLOCK else (_powers(_BASE, b - a + 1), _powers(_INVERSE, b - a + 1))
+            up, down = (_UP, _DOWN) if b - a <= _BLOCK else (powers(b - a + 1), inverse_powers(b - a + 1))
             total = np.zeros(b - a + 1, np.uint64)
             np.cumsum(_LETTER[self.data[a:b]] * up[: b - a], out=total[1:])
             s = self.starts[lo:hi] - a
