@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import tempfile
 import time
 import uuid
 
@@ -31,13 +32,23 @@ from pyspark.sql.utils import AnalysisException
 STAGE_SUBDIR = "panelcast-stages"
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder for intermediate results, from `spark.checkpoint.dir`.
+
+    Only a local session may lack the setting; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder and not context.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="panelcast-"))
+    return context.getCheckpointDir()
+
+
 def stage_root(spark: SparkSession) -> str:
-    """The shared stage folder named by the session's `spark.checkpoint.dir`."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+    """The folder of stage tables, under the session's `spark.checkpoint.dir`."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_folder(spark)
     return f"{base.rstrip('/')}/{STAGE_SUBDIR}"
 
 
