@@ -9,13 +9,15 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import add
+from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: letters, digits and everything beyond ASCII; A-Z are lower-cased after the split
+#: a letter, a digit or anything beyond ASCII
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+SYMBOLS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 
 
 class Notice(NamedTuple):
@@ -49,6 +51,12 @@ NOTICES = [
 ]
 
 
+def _split(text: Column) -> Column:
+    """The words of a text, with A-Z lower-cased; several times faster than a pattern for words."""
+    plain = F.translate(text, ascii_uppercase + SYMBOLS, ascii_lowercase + " " * len(SYMBOLS))
+    return F.array_remove(F.split(plain, " "), "")
+
+
 def _any_word(words: set[str]) -> str:
     return f"(?i)(?<!{WORD})(?:{'|'.join(sorted(words))})(?!{WORD})"
 
@@ -85,6 +93,15 @@ def _likeness(notice: Notice, words: Column, places: Column) -> Column:
     return F.coalesce(F.array_max(F.transform(places, share)), F.lit(0.0))
 
 
+def _once(rows: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """`rows` with new columns that are worked out once, however often later steps use them.
+
+    The optimiser copies an expression into each of its uses, but not across an explode.
+    """
+    packed = F.explode(F.array(F.struct(*[c.alias(n) for n, c in columns.items()])))
+    return rows.select("*", packed.alias("_made")).select(*rows.columns, "_made.*")
+
+
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """`docs` with the licence notices of each whole text.
 
@@ -97,11 +114,13 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     frequency = document_frequency(docs, text, {w for n in notices for w in n.key.split()})
     rare = {min(n.key.split(), key=lambda w: (frequency[w], w)) for n in notices}
     whole = F.coalesce(F.col(text), F.lit(""))
-    split = F.transform(F.regexp_extract_all(whole, F.lit(f"({WORD}+)"), F.lit(1)), F.lower)
     kept = docs.drop(*[c for c in ("n_words", "places", "base_labels", "labels", "score") if c != text])
-    found = kept.withColumn("n_words", F.regexp_count(whole, F.lit(f"{WORD}+")).cast("long")).withColumn("_words", F.when(whole.rlike(_any_word(rare)), split).otherwise(F.array().cast("array<string>")))
+    # only texts that hold one of the rare words are looked at word by word
+    cut = _once(kept, {"_all": _split(whole), "_some": whole.rlike(_any_word(rare))})
+    words = F.when(F.col("_some"), F.col("_all")).otherwise(F.array().cast("array<string>"))
+    found = cut.withColumn("n_words", F.size("_all").cast("long")).withColumn("_words", words).drop("_all", "_some")
     names = [f"_places{i}" for i in range(len(notices))]
-    found = found.withColumns({name: _places(n, F.col("_words"), frequency) for name, n in zip(names, notices, strict=True)})
+    found = _once(found, {name: _places(n, F.col("_words"), frequency) for name, n in zip(names, notices, strict=True)})
 
     def labels(some: list[tuple[str, Notice]]) -> Column:
         return F.array_sort(F.array_distinct(F.array_compact(F.array(*[F.when(F.size(name) > 0, n.label) for name, n in some]))))
