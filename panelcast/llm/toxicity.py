@@ -33,10 +33,11 @@ def word_rows(texts: pa.Array) -> Rows:
     return hashed_rows(len(texts), np.concatenate([row, row[long], row[long]]), np.concatenate([words.hashes(), *starts]), BITS)
 
 
-def telling(rows: Rows, positive: np.ndarray, least: float = 4.0, lift: float = 5.0) -> Rows:
+def telling(rows: Rows, positive: np.ndarray, prior: float, least: float = 4.0) -> Rows:
     """The rows with only those features that are clearly more frequent in confirmed rows.
 
-    `least` is the difference of the two shares in standard errors, `lift` their ratio. Without this choice a model
+    `least` is the difference of the two shares in standard errors. A word that only toxic texts hold
+    is 1 / prior times as frequent in confirmed texts; half of that ratio is asked for. Without this choice a model
     with far more features than confirmed texts learns those texts by heart, and harmless words of
     a long text outweigh the insults in it.
     """
@@ -45,13 +46,13 @@ def telling(rows: Rows, positive: np.ndarray, least: float = 4.0, lift: float =
     a, b = max(positive.sum(), 1), max((~positive).sum(), 1)
     share = (toxic + other) / (a + b)
     error = np.sqrt(np.maximum(share * (1 - share), 1 / (a + b)) * (1 / a + 1 / b))
-    kept = ((toxic / a - other / b >= least * error) & (toxic / a >= lift * other / b))[rows.index]
+    kept = ((toxic / a - other / b >= least * error) & (toxic / a >= 0.5 / prior * other / b))[rows.index]
     return Rows(np.append(0, np.cumsum(kept))[rows.first], rows.index[kept], rows.count[kept])
 
 
 def fit_positive_unlabelled(rows: Rows, positive: np.ndarray, prior: float, steps: int = 800, batch: int = 512, rate: float = 0.05, l1: float = 2e-5, seed: int = 0) -> np.ndarray:
     """Weights of all features, none below zero, and the bias as the last one; `positive` marks the confirmed rows."""
-    rows = telling(rows, positive)
+    rows = telling(rows, positive, prior)
     weights = np.zeros((1 << BITS) + 1)
     weights[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
