@@ -104,17 +104,18 @@ def running_share(
     df: DataFrame,
     value: str,
     tie_cols: list[str],
-    n_buckets: int = 64,
 ) -> DataFrame:
     """Add `share_before` and `share_through`: running totals of `value` in
     descending value order (ties by `tie_cols` ascending), divided by the
     grand total. Grand total 0 gives NULL shares.
 
     The rows are range partitioned on the sort key, so no single task sees the
-    whole table; only one row per bucket is combined on the small side.
+    whole table; only one row per partition is combined on the small side. The
+    partitioned rows are written once, because a second range partitioning
+    could draw other boundaries.
     """
     order = [F.col(value).desc()] + [F.col(c).asc() for c in tie_cols]
-    ranged = df.repartitionByRange(n_buckets, *order).withColumn("_bucket", F.spark_partition_id())
+    ranged = df.repartitionByRange(*order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
     sums = ranged.groupBy("_bucket").agg(F.sum(value).alias("_bsum"))
     # one row per bucket: a window without partitioning is fine at this size
     offsets = sums.select(

@@ -226,10 +226,10 @@ def anchor_comparison(backtest: DataFrame, anchor: str = ANCHOR, clip=(0.05, 0.9
 
 
 def fva_distribution(backtest: DataFrame, anchor: str = ANCHOR) -> DataFrame:
-    """Mean, sample sd and median of item-level FVA per model, in percent."""
+    """Mean, sample sd and median of item-level FVA per model, in percent; nulls where no item has one."""
     im = item_metrics(backtest)
     a = F.max(F.when(F.col("model") == anchor, F.col("wmape"))).over(Window.partitionBy("item_id"))
-    fva = im.withColumn("fva", a - F.col("wmape")).where(F.col("fva").isNotNull()).select("model", "fva") \
+    fva = im.withColumn("fva", a - F.col("wmape")).select("model", "fva") \
         .checkpoint(eager=True)
     stats = fva.groupBy("model").agg(
         (F.avg("fva") * 100).alias("fva_mean"),

@@ -312,7 +312,7 @@ def _pp(x: np.ndarray):
 EXTENDED_FEATURES = [
     "x_acf1", "x_acf10", "diff1_acf1", "diff1_acf10", "diff2_acf1", "diff2_acf10", "seas_acf1",
     "x_pacf5", "diff1x_pacf5", "diff2x_pacf5", "seas_pacf", "crossing_points", "flat_spots",
-    "hurst", "unitroot_kpss", "unitroot_pp", "arch_acf", "garch_acf", "arch_r2", "nonlinearity",
+    "hurst", "unitroot_kpss", "unitroot_pp", "arch_acf", "arch_r2", "nonlinearity",
     "alpha", "beta", "trend", "seasonal_strength", "spike", "linearity", "curvature", "peak", "trough",
     "e_acf1", "e_acf10", "entropy", "lumpiness", "stability", "max_level_shift", "max_var_shift",
     "max_kl_shift", "std1st_der", "histogram_mode", "hw_alpha", "hw_beta", "hw_gamma", "series_length",
@@ -373,7 +373,6 @@ def extended_features(y: np.ndarray, period: int = 52) -> dict:
         res = t - X @ beta
         tss = ((t - t.mean()) ** 2).sum()
         f["arch_r2"] = _nan(1 - (res * res).sum() / tss) if tss > 0 else None
-        f["garch_acf"] = f["arch_acf"]
         # nonlinearity: gain from quadratic and cubic lag terms over a linear AR(1)
         if n > 4:
             xl, xt = z[:-1], z[1:]

@@ -64,6 +64,8 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[
               .withColumn("_id", F.monotonically_increasing_id()))
     ranked = ranked.select(*keys, "_v", F.shiftright("_id", _POS_BITS).alias("_part"),
                            F.col("_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_pos"))
+    # written once: a second range partitioning could draw other boundaries
+    ranked = ranked.checkpoint()
 
     blocks = ranked.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
     by_group = Window.partitionBy(*keys)
@@ -137,6 +139,8 @@ def rank_within_groups(df: DataFrame, keys: Sequence[str], order: Sequence, rank
               .withColumn("_id", F.monotonically_increasing_id()))
     ranked = ranked.withColumn("_part", F.shiftright("_id", _POS_BITS)).withColumn(
         "_pos", F.col("_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1))).drop("_id")
+    # written once: a second range partitioning could draw other boundaries
+    ranked = ranked.checkpoint()
     blocks = ranked.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
     group = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))
     before = F.sum("_c").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))

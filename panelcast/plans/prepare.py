@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from panelcast.operators.clean import clean_daily_panel
 from panelcast.operators.joins import attach_calendar, attach_hierarchy
 from panelcast.operators.timeline import fill_gaps, impute_zero, resample_weekly, weekly_calendar
-from panelcast.sources.stage import StageStore, fingerprint
+from panelcast.sources.stage import StageStore, fingerprint, input_version
 from panelcast.sources.tables import read_table
 
 PANEL_COLS = ["unique_id", "item_id", "store_id", "ds", "y"]
 
 
 def _stage_name(name: str, root: str, *params) -> str:
-    return f"{name}-{fingerprint(root.rstrip('/'), *params)}"
+    return f"{name}-{fingerprint(root.rstrip('/'), input_version(root), *params)}"
 
 
 def cleaned_daily(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:

@@ -221,7 +221,7 @@ def score_checks(spark: SparkSession, root: str) -> DataFrame:
              F.when(sm.between(0.25, 0.45), "pass").otherwise("warn"), sm),
         _row("score_validation", "chaos_score:median", F.when(cm.between(0.35, 0.55), "pass").otherwise("warn"), cm),
         _row("score_validation", "score_correlation",
-             F.when(F.abs("corr") < 0.3, "pass").when(F.abs("corr") > 0.5, "warn").otherwise("info"), F.col("corr")),
+             F.when(F.abs("corr") < 0.3, "pass").when(F.col("corr") > 0.5, "warn").otherwise("info"), F.col("corr")),
         _row("score_validation", "structure_skew", F.when(F.col("structure_score__skew") > 0, "pass").otherwise("info"),
              F.col("structure_score__skew")),
         _row("score_validation", "edge_share",

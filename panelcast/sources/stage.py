@@ -27,6 +27,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 STAGE_SUBDIR = "panelcast-stages"
@@ -48,7 +49,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 def stage_root(spark: SparkSession) -> str:
     """The folder of stage tables, under the session's `spark.checkpoint.dir`."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_folder(spark)
+    folder = checkpoint_folder(spark)
+    base = spark.conf.get("spark.checkpoint.dir", None) or folder
     return f"{base.rstrip('/')}/{STAGE_SUBDIR}"
 
 
@@ -78,6 +80,17 @@ def fingerprint(*parts) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
+def input_version(root: str) -> str:
+    """A number that changes when a file under `root` is added, removed or rewritten.
+
+    Only the files' names, sizes and times are read.
+    """
+    files = SparkSession.active().read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    each = F.xxhash64("path", "length", "modificationTime")
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(each), F.sum(F.shiftright(each, 32))).first()
+    return ":".join(map(str, row))
+
+
 class StageStore:
     """Write and read named stage tables under one root folder."""
 

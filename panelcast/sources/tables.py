@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from panelcast.sources.stage import checkpoint_folder
+
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
@@ -17,6 +19,7 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read the Parquet table `name` under `root`, optionally projecting columns."""
+    checkpoint_folder(spark)  # operators may write intermediate results
     df = spark.read.parquet(table_path(root, name))
     return df.select(*columns) if columns else df
 

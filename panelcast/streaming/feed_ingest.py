@@ -1,23 +1,16 @@
 """Incremental ingestion of store feed deliveries.
 
-Stores deliver feed records as Parquet files dropped into a folder. The
-stream validates every record with the same column expressions as the batch
-merge, sends rejected records (with their reason) to a quarantine table and
-keeps, per (unique_id, ds), the record that wins by latest arrival, then
-larger units, then larger record id. The winner is a running `max` over a
-struct, held in Spark's state store and partitioned by key, so a key sent
-many times costs one state row and the work spreads over all executors.
-
-Output mode is "update": each micro-batch emits only the keys whose winner
-changed. `foreachBatch` writes every micro-batch to its own folder named by
-the batch id with mode "overwrite", so a batch replayed after a failure
-replaces its own output and never duplicates it. `current_feed_values`
-folds all emitted rows back to one row per key, which equals the batch
-result `latest_feed_values` over every record delivered so far.
-
-With `state_days`, state for sales days older than that many days behind
-the newest day seen is dropped (a watermark on the sales day), which bounds
-the state for an endless feed; corrections for older days are then ignored.
+Stores deliver feed records as Parquet files dropped into a folder. Each
+micro-batch validates its records with the same column expressions as the
+batch merge, writes rejected ones (with their reason) to a quarantine folder
+and, per (unique_id, ds), the record that wins by latest arrival, then larger
+units, then larger record id. No state is kept between batches, so late
+corrections count however late they are.
+
+Every micro-batch writes to its own folders named by the batch id with mode
+"overwrite", so a batch replayed after a failure replaces its own output.
+`current_feed_values` folds all batches to one row per key, which equals the
+batch result `latest_feed_values` over every record delivered so far.
 """
 
 from __future__ import annotations
@@ -41,15 +34,10 @@ def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger
     return reader.parquet(source_dir)
 
 
-def winning_values(checked: DataFrame, state_days: int | None = None) -> DataFrame:
-    """Running winner per (unique_id, ds) among valid records; works on a stream or a table."""
+def winning_values(checked: DataFrame) -> DataFrame:
+    """Winner per (unique_id, ds) among the valid records of a table."""
     valid = checked.where(F.col("reason").isNull())
-    if state_days is not None:
-        valid = valid.withColumn("_day", F.col("ds").cast("timestamp")).withWatermark("_day", f"{int(state_days)} days")
-        keys = ["unique_id", "ds", "_day"]
-    else:
-        keys = ["unique_id", "ds"]
-    best = valid.groupBy(*keys).agg(F.max(F.struct(
+    best = valid.groupBy("unique_id", "ds").agg(F.max(F.struct(
         F.col("received_at"), F.coalesce(F.col("units_num"), F.lit(float("-inf"))).alias("_u"),
         F.col("record_id"), F.col("units_num"))).alias("_b"))
     return best.select("unique_id", "ds", "_b")
@@ -61,38 +49,28 @@ def start_feed_ingest(
     output_dir: str,
     checkpoint_dir: str,
     available_now: bool = True,
-    state_days: int | None = None,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the ingest stream; returns the running query.
 
     `output_dir` receives `updates/batch=<id>/` and `quarantine/batch=<id>/`
-    folders; `checkpoint_dir` holds the stream's offsets and state and must be
+    folders; `checkpoint_dir` holds the stream's offsets and must be
     on storage every executor reaches. With `available_now` the query
     processes every file present at start and stops; otherwise it keeps
     running and picks up new deliveries.
     """
-    raw = read_feed_stream(spark, source_dir, max_files_per_trigger)
-    checked = validate_feed(raw)
     out = output_dir.rstrip("/")
 
-    rejected = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLS)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = validate_feed(batch).persist()
+        rejected = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLS)
+        rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
+        winning_values(checked).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+        checked.unpersist()
 
-    def write_quarantine(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
-
-    ckpt = checkpoint_dir.rstrip("/")
-    q1 = (rejected.writeStream.foreachBatch(write_quarantine)
-          .option("checkpointLocation", f"{ckpt}/quarantine"))
-    q2 = (winning_values(checked, state_days).writeStream.outputMode("update").foreachBatch(write_updates)
-          .option("checkpointLocation", f"{ckpt}/updates"))
-    if available_now:
-        q1, q2 = q1.trigger(availableNow=True), q2.trigger(availableNow=True)
-    q1.start().awaitTermination()
-    return q2.start()
+    stream = read_feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(write_batch)
+    stream = stream.option("checkpointLocation", checkpoint_dir.rstrip("/"))
+    return (stream.trigger(availableNow=True) if available_now else stream).start()
 
 
 def current_feed_values(spark: SparkSession, output_dir: str) -> DataFrame:
