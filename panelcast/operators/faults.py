@@ -1,29 +1,38 @@
 """Seeded fault injection on panels, for exercising data-quality gates at scale.
 
 Every step changes an exact number of rows, chosen without replacement by a
-seeded 64-bit hash (see `panelcast.functions.selection.pick_k`). Exact copies
-of a row are told apart by a row id that is attached once and made stable by
-a reliable checkpoint, so re-running a lost task never changes the choice.
+seeded 64-bit hash (see `panelcast.functions.selection.pick_k`). The hash
+covers a row's content and a number that tells exact copies apart, so the
+same seed changes the same rows however the input is split into files.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.selection import pick_k
 
 ID, DS, Y = "unique_id", "ds", "y"
 RID = "_rid"
+COPIES_AT_ONCE = 1 << 16
 
 
 def with_row_ids(df: DataFrame) -> DataFrame:
-    """Attach a unique row id and cut the lineage, so the ids survive recomputation."""
+    """Number the exact copies of each row from 0, so that content and number identify a row.
+
+    Copies are counted before the shuffle and written out again in steps of
+    `COPIES_AT_ONCE`, so a row with very many copies never fills a task's memory.
+    """
     if RID in df.columns:
         return df
-    return df.withColumn(RID, F.monotonically_increasing_id()).checkpoint(eager=True)
+    last, step = F.col("_n") - 1, F.lit(COPIES_AT_ONCE).cast("long")
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    runs = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), last, step)))
+    numbered = runs.withColumn(RID, F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + step - 1, last))))
+    return numbered.select(*df.columns, RID).checkpoint(eager=True)
 
 
 def _pick_among(df: DataFrame, cond, frac: float | None, n: int | None, seed: int) -> DataFrame:
@@ -31,7 +40,7 @@ def _pick_among(df: DataFrame, cond, frac: float | None, n: int | None, seed: in
     ids = with_row_ids(df)
     total = ids.where(cond).count()
     k = min(int(n), total) if n is not None else int(math.floor(frac * total))
-    return pick_k(ids, k, seed, [RID], candidates=cond)
+    return pick_k(ids, k, seed, ids.columns, candidates=cond)
 
 
 def inject_nulls(df: DataFrame, frac: float = 0.15, seed: int = 42) -> DataFrame:
@@ -82,12 +91,23 @@ def inject_gaps(df: DataFrame, frac: float | None = None, seed: int = 42) -> Dat
     return out.drop("_first", "_last")
 
 
+def plain_decimal(y: Column) -> Column:
+    """A double's shortest exact text without an exponent, always with a fractional digit."""
+    text = y.cast("string")
+    parts = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    sign, power = F.regexp_extract(text, parts, 1), F.regexp_extract(text, parts, 4).try_cast("int")
+    tail = F.regexp_extract(text, parts, 3)
+    digits = F.concat(F.regexp_extract(text, parts, 2), F.when(tail == "0", F.lit("")).otherwise(tail))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, F.rpad(digits, power + 1, F.lit("0")), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).when(power < 0, small).otherwise(large)
+
+
 def stringify_columns(df: DataFrame) -> DataFrame:
     """Date as YYYY-MM-DD text; target as decimal text with a fractional digit, NULL as 'nan'."""
-    y = F.col(Y)
-    whole = (y == F.floor(y)) & (F.abs(y) < F.lit(1e15))
-    text = F.when(y.isNull() | F.isnan(y), F.lit("nan")).when(
-        whole, F.concat(y.cast("bigint").cast("string"), F.lit(".0"))).otherwise(y.cast("string"))
+    y = F.col(Y).cast("double")
+    text = F.when(y.isNull() | F.isnan(y), F.lit("nan")).otherwise(plain_decimal(y))
     cols = [c for c in df.columns if c != RID]
     return df.select(*[F.date_format(F.col(DS), "yyyy-MM-dd").alias(DS) if c == DS else text.alias(Y) if c == Y
                        else F.col(c) for c in cols])

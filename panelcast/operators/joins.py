@@ -45,9 +45,13 @@ def attach_hierarchy(df: DataFrame, attrs: DataFrame, id_col: str = "unique_id",
 
 def attach_segments(df: DataFrame, attrs: DataFrame, id_col: str = "unique_id",
                     cols=("cat_id", "store_id")) -> DataFrame:
-    """Many-to-one label lookup; row count unchanged, repeated right keys fail."""
-    dim = unique_dimension(attrs.select(id_col, *cols), id_col, list(cols), "segment lookup")
-    return df.join(dim, id_col, "left")
+    """Many-to-one label lookup; row count unchanged.
+
+    Exact copies in `attrs` count once. An id with two different rows fails,
+    whichever column they differ in.
+    """
+    dim = unique_dimension(attrs, id_col, [c for c in attrs.columns if c != id_col], "segment lookup")
+    return df.join(dim.select(id_col, *cols), id_col, "left")
 
 
 def attach_calendar(panel: DataFrame, weekly_cal: DataFrame, date_col: str = "ds") -> DataFrame:

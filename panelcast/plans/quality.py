@@ -61,11 +61,11 @@ def check_structure(spark: SparkSession, root: str) -> DataFrame:
 def check_panel(spark: SparkSession, root: str) -> DataFrame:
     """Stored-order and date-coverage checks on the raw daily panel.
 
-    Stored order is the order of the Parquet files and rows, captured by a
-    row id taken straight after the scan.
+    Stored order is the order of the Parquet files by path, and of the rows
+    inside each file.
     """
-    raw = read_table(spark, root, "demand_daily", [ID, DS]).withColumn("_order", F.monotonically_increasing_id())
-    return Q.check_panel(raw, "_order", step_days=1)
+    stored = F.struct("_metadata.file_path", "_metadata.row_index").alias("_order")
+    return Q.check_panel(read_table(spark, root, "demand_daily").select(ID, DS, stored), "_order", step_days=1)
 
 
 def check_calendar(spark: SparkSession, root: str) -> DataFrame:

@@ -2,30 +2,27 @@
 
 Doubles are written with Spark's shortest round-trip representation and dates
 as ISO text, so reading back with the same schema restores every value
-exactly; an empty field reads back as NULL.
+exactly. A NULL is an empty field and an empty text is a quoted empty field;
+blanks, quotes and line breaks inside texts are kept.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+TEXT_RULES = {"header": True, "dateFormat": "yyyy-MM-dd", "escape": '"',
+              "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+#: what the reader puts in place of an empty field; files never hold it
+NULL_MARK = "\u0001null\u0001"
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    (
-        df.write.mode(mode)
-        .option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .csv(path)
-    )
+    df.write.mode(mode).options(**TEXT_RULES, nullValue="", emptyValue='""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     return (
-        spark.read.option("header", True)
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("nullValue", "")
+        spark.read.options(**TEXT_RULES, nullValue=NULL_MARK, emptyValue="", multiLine=True)
         .option("mode", "FAILFAST")
         .schema(schema)
         .csv(path)

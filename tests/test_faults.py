@@ -55,6 +55,23 @@ def test_stringify_and_chain(spark):
     assert dict(chain.dtypes)["y"] == "string" and chain.count() == 5
 
 
+def test_target_text_has_no_exponent(spark):
+    want = {12345678.5: "12345678.5", 1e20: "1" + "0" * 20 + ".0", -1.25e-5: "-0.0000125", 1e-4: "0.0001", -3.5: "-3.5", 0.0: "0.0",
+            12345678.0: "12345678.0", 1.5e7: "15000000.0"}
+    df = spark.createDataFrame([(None, y) for y in want], "ds date, y double")
+    assert [r.y for r in FA.stringify_columns(df).collect()] == list(want.values())
+
+
+def test_choice_depends_on_rows_not_on_partitions(spark, data_root):
+    df = raw(spark, data_root)
+    copies = df.limit(1).crossJoin(spark.range(70_000)).select(*df.columns)
+    df = df.unionByName(copies)
+    one, many = df.coalesce(1), df.repartition(13)
+    for fault in (FA.inject_nulls, FA.inject_duplicates, FA.drop_zero_rows, lambda d: FA.inject_gaps(d, 0.1)):
+        a, b = fault(one), fault(many)
+        assert a.exceptAll(b).count() == 0 and a.count() == b.count()
+
+
 def test_sample_series_count_and_completeness(spark, data_root):
     df = raw(spark, data_root)
     out = FA.sample_series(df, 7, 42)

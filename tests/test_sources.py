@@ -42,6 +42,13 @@ def test_csv_round_trip_is_exact(spark):
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
+def test_csv_keeps_blanks_quotes_and_line_breaks(spark):
+    texts = ["", " ", " a ", None, "two\nlines", 'say "x", then \\', '"', "null", "a,b", "\\N", "#x"]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "i int, a string, b string")
+    back = csv_round_trip(spark, df, f"{StageStore(spark).root}/test-csv-{uuid.uuid4().hex[:8]}")
+    assert sorted(back.collect(), key=lambda r: r.i) == df.collect()
+
+
 FEED_SCHEMA = "record_id bigint, store_id string, item_id string, business_date string, units string, received_at timestamp, batch_id string"
 
 
