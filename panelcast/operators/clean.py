@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,22 +43,22 @@ def make_series_id(df: DataFrame, columns: Iterable[str] = ("item_id", "store_id
     return df.withColumn(out_col, F.when(~any_null, F.concat_ws(sep, *parts)))
 
 
-def parse_hierarchy(df: DataFrame, id_col: str = "unique_id") -> DataFrame:
-    """Category, department, item, state and store from a five-token id.
-
-    Ids of another shape get NULL in all five columns. Pure projection, no join.
-    """
-    parts = F.split(F.col(id_col), "_")
-    ok = F.size(parts) == 5
+def hierarchy_columns(id_col: str = "unique_id") -> dict[str, Column]:
+    """Category, department, item, state and store of a five-token id; NULL for ids of another shape."""
+    ok = F.size(F.split(F.col(id_col), "_")) == 5
     t = [id_token(id_col, i) for i in range(5)]
-    return df.select(
-        id_col,
-        F.when(ok, t[0]).alias("cat_id"),
-        F.when(ok, F.concat_ws("_", t[0], t[1])).alias("dept_id"),
-        F.when(ok, F.concat_ws("_", t[0], t[1], t[2])).alias("item_id"),
-        F.when(ok, t[3]).alias("state_id"),
-        F.when(ok, F.concat_ws("_", t[3], t[4])).alias("store_id"),
-    )
+    return {
+        "cat_id": F.when(ok, t[0]),
+        "dept_id": F.when(ok, F.concat_ws("_", t[0], t[1])),
+        "item_id": F.when(ok, F.concat_ws("_", t[0], t[1], t[2])),
+        "state_id": F.when(ok, t[3]),
+        "store_id": F.when(ok, F.concat_ws("_", t[3], t[4])),
+    }
+
+
+def parse_hierarchy(df: DataFrame, id_col: str = "unique_id") -> DataFrame:
+    """The id with its five hierarchy columns. Pure projection, no join."""
+    return df.select(id_col, *[c.alias(name) for name, c in hierarchy_columns(id_col).items()])
 
 
 def select_point_forecasts(df: DataFrame, models: Iterable[str] | None = None,

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import id_token, id_without_last_tokens, id_last_tokens, ratio
-from panelcast.operators.clean import select_point_forecasts
+from panelcast.operators.clean import hierarchy_columns, horizon_steps, select_point_forecasts
 from panelcast.operators.quantiles import exact_quantiles, join_on_keys
 
 ANCHOR = "SN52"
@@ -174,6 +174,29 @@ def segment_scoreboard(backtest: DataFrame, grain: str = "cat") -> DataFrame:
     )
 
 
+def planning_scoreboards(backtest: DataFrame, tiers: DataFrame, weeks=(5, 13), anchor: str = ANCHOR) -> DataFrame:
+    """WMAPE, bias, jitter and FVA per department, per state and per volume tier.
+
+    Errors net inside a segment before their absolute value is taken.
+    Departments and states count only forecasts made `weeks` ahead, the range
+    that plans rest on; tiers (`unique_id, abc_class`) count all. A series
+    without a department, state or tier is left out of that level.
+    """
+    rows = evaluation_rows(backtest).join(tiers.select("unique_id", "abc_class"), "unique_id", "left")
+    places, planned = hierarchy_columns(), horizon_steps().between(float(weeks[0]), float(weeks[1]))
+    segments = {"dept": F.when(planned, places["dept_id"]), "state": F.when(planned, places["state_id"]),
+                "abc": F.col("abc_class")}
+    tags = F.array(*[F.struct(F.lit(level).alias("level"), s.alias("segment")) for level, s in segments.items()])
+    tagged = rows.select("cutoff", "model", "y", "y_pred", F.inline(tags)).where(F.col("segment").isNotNull())
+    per = fold_totals(tagged, ["level", "segment"]).groupBy("level", "segment", "model").agg(
+        ratio(F.sum("abs_error"), F.sum("sum_actual")).alias("wmape"),
+        ratio(F.sum("error"), F.sum("sum_actual")).alias("bias"),
+        _jitter_agg().alias("jitter"),
+    )
+    anchor_w = F.max(F.when(F.col("model") == anchor, F.col("wmape"))).over(Window.partitionBy("level", "segment"))
+    return per.withColumn("fva", anchor_w - F.col("wmape"))
+
+
 def segment_metrics(backtest: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """Series-level components rolled up to (category, model), no netting across series."""
     ft = fold_totals(evaluation_rows(backtest), ["unique_id"])

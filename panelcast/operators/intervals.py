@@ -8,9 +8,10 @@ model.
 
 from __future__ import annotations
 
+from functools import reduce
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import id_token
@@ -28,7 +29,7 @@ def normal_intervals(backtest: DataFrame, level: float = 0.8) -> DataFrame:
     j = rows.join(per_group_table(s), "model")
     lower = F.col("y_pred") - F.lit(z) * F.col("_s")
     upper = F.col("y_pred") + F.lit(z) * F.col("_s")
-    return j.select(*KEY, lower.alias("lower"), upper.alias("upper"),
+    return j.select(*KEY, "y", lower.alias("lower"), upper.alias("upper"),
                     ((lower <= F.col("y")) & (F.col("y") <= upper)).alias("within"))
 
 
@@ -97,26 +98,56 @@ def interval_audit(pairs: DataFrame, target: float = 0.8, tolerance: float = 0.0
         F.avg(hi - lo).alias("mean_width"),
         F.avg(winkler(y, lo, hi, 1 - target)).alias("winkler"),
     )
+    return per.withColumn("decision", deployment_decision(target, tolerance, max_width))
+
+
+def deployment_decision(target: float = 0.8, tolerance: float = 0.05, max_width: float = 50.0) -> Column:
+    """Whether intervals with columns `coverage` and `mean_width` can be used, or in which direction they miss."""
     ok = F.abs(F.col("coverage") - target) < tolerance
-    decision = (F.when(ok & (F.col("mean_width") < max_width), F.lit("deploy"))
-                .when(ok, F.lit("deploy_with_warning"))
-                .when(F.col("coverage") < target, F.lit("recalibrate_narrow"))
-                .otherwise(F.lit("recalibrate_wide")))
-    return per.withColumn("decision", decision)
+    return (F.when(ok & (F.col("mean_width") < max_width), F.lit("deploy"))
+            .when(ok, F.lit("deploy_with_warning"))
+            .when(F.col("coverage") < target, F.lit("recalibrate_narrow"))
+            .otherwise(F.lit("recalibrate_wide")))
 
 
-def interval_sharpness(pairs: DataFrame) -> DataFrame:
-    """Mean, median, min, max and population sd of interval width per model."""
-    w = F.col("upper") - F.col("lower")
-    stats = pairs.groupBy("model").agg(
-        F.avg(w).alias("mean_width"), F.min(w).alias("min_width"), F.max(w).alias("max_width"),
-        F.stddev_pop(w).alias("sd_width"))
-    med = exact_quantiles(pairs.withColumn("_w", w), ["model"], "_w", {"median_width": 0.5}).drop("n")
-    return join_on_keys(stats, med, ["model"]).select(
-        "model", "mean_width", "median_width", "min_width", "max_width", "sd_width")
-
-
-def inventory_levels(intervals: DataFrame) -> DataFrame:
-    """Order point = forecast; min and max stock = the bounds; safety stock = upper - forecast."""
-    return intervals.select(*KEY, F.col("y_pred").alias("order_point"), F.col("lower").alias("min_stock"),
-                            F.col("upper").alias("max_stock"), (F.col("upper") - F.col("y_pred")).alias("safety_stock"))
+def interval_method_report(methods: dict[str, DataFrame], target: float = 0.8, slack: float = 1e-9) -> DataFrame:
+    """Coverage, sharpness and Winkler score per model and interval method, with a deployment decision.
+
+    `methods` maps a method's name to rows of `model, y, lower, upper`. A miss
+    of at most `slack` counts as covered, so bounds that equal the actual up to
+    rounding are not penalised. Results are rounded to six decimals.
+    """
+    parts = [d.select("model", F.lit(name).alias("method"), "y", "lower", "upper") for name, d in methods.items()]
+    y, lo, hi = F.col("y"), F.col("lower"), F.col("upper")
+    covered = (lo - y <= slack) & (y - hi <= slack)
+    miss = F.when(covered, F.lit(0.0)).otherwise(F.least(F.abs(lo - y), F.abs(y - hi)))
+    # one row per interval, read by three aggregations
+    rows = reduce(DataFrame.unionByName, parts).select(
+        "model", "method", covered.cast("double").alias("covered"), (hi - lo).alias("width"),
+        (hi - lo + F.lit(2.0 / (1 - target)) * miss).alias("score")).checkpoint()
+    keys = ["model", "method"]
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("covered").alias("coverage"), F.avg("width").alias("mean_width"),
+        F.min("width").alias("min_width"), F.max("width").alias("max_width"), F.stddev_pop("width").alias("sd_width"),
+        F.avg("score").alias("winkler_mean"), F.stddev_pop("score").alias("winkler_sd"))
+    for value, name in (("width", "median_width"), ("score", "winkler_median")):
+        stats = join_on_keys(stats, exact_quantiles(rows, keys, value, {name: 0.5}).drop("n"), keys)
+    figures = ["coverage", "mean_width", "median_width", "min_width", "max_width", "sd_width",
+               "winkler_mean", "winkler_median", "winkler_sd"]
+    return stats.select(*keys, "n", *[F.round(c, 6).alias(c) for c in figures], deployment_decision(target).alias("decision"))
+
+
+def inventory_levels(forecasts: DataFrame, history: DataFrame, low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """Stock levels per series and week from a forecast and the errors the same model made before.
+
+    Order point = forecast; min and max stock add the `low` and `high`
+    percentile of the series' own residuals in `history` (`unique_id, y,
+    y_pred`); safety stock = max stock - order point. Levels are neither
+    clipped nor rounded, and are null without a forecast or without residuals.
+    """
+    residual = F.col("y") - F.col("y_pred")
+    spread = history.groupBy("unique_id").agg(F.percentile(residual, low).alias("_lo"), F.percentile(residual, high).alias("_hi"))
+    order, top = F.col("y_pred"), F.col("y_pred") + F.col("_hi")
+    return forecasts.join(spread, "unique_id", "left").select(
+        "unique_id", "ds", "model", order.alias("order_point"), (order + F.col("_lo")).alias("min_stock"),
+        top.alias("max_stock"), (top - order).alias("safety_stock"))

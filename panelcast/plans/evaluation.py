@@ -133,13 +133,13 @@ def attach_benefit_days(spark: SparkSession, root: str) -> DataFrame:
 def attach_segments(spark: SparkSession, root: str) -> DataFrame:
     """Every backtest row with category and store from series_attrs (fails on conflicting rows)."""
     from panelcast.operators.joins import attach_segments as attach
-    attrs = read_table(spark, root, "series_attrs", ["unique_id", "cat_id", "store_id"])
+    attrs = read_table(spark, root, "series_attrs")
     return attach(backtest(spark, root), attrs).select(*BT_COLS, "cat_id", "store_id")
 
 
 def normal_intervals(spark: SparkSession, root: str) -> DataFrame:
     """80% normal bounds from each model's residual spread."""
-    return V.normal_intervals(backtest(spark, root), 0.8)
+    return V.normal_intervals(backtest(spark, root), 0.8).drop("y")
 
 
 def conformal_intervals(spark: SparkSession, root: str) -> DataFrame:
@@ -158,6 +158,18 @@ def audit_interval_bounds(spark: SparkSession, root: str) -> DataFrame:
     return V.interval_audit(V.stored_bounds(backtest(spark, root), 80))
 
 
+def interval_method_report(spark: SparkSession, root: str) -> DataFrame:
+    """Normal, conformal and stored 80% intervals per model, by coverage, sharpness and Winkler score."""
+    bt = backtest(spark, root)
+    return V.interval_method_report({"normal": V.normal_intervals(bt, 0.8), "conformal": V.conformal_intervals(bt, 0.8),
+                                     "stored": V.stored_bounds(bt, 80)})
+
+
+def planning_scoreboards(spark: SparkSession, root: str) -> DataFrame:
+    """The models compared by department, by state and by volume tier."""
+    return E.planning_scoreboards(backtest(spark, root), S.abc_tiers(spark, root))
+
+
 def high_bias_mix(spark: SparkSession, root: str) -> DataFrame:
     """Category mix of the items with the largest absolute bias per model."""
     return D.high_bias_mix(backtest(spark, root))

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import backtest as BT
+from panelcast.operators import evaluate as E
 from panelcast.operators import forecast as FC
+from panelcast.operators import intervals as V
 from panelcast.plans import prepare
 from panelcast.sources.stage import StageStore
 
 H, FOLDS, STEP, INPUT_SIZE = 13, 4, 13, 156
+STOCK_MODELS = ("Naive", "MA4", "SN52")
 
 
 def panel(spark: SparkSession, root: str) -> DataFrame:
@@ -137,6 +140,18 @@ def backtest_native(spark: SparkSession, root: str, mode: str = "overwrite") ->
         .select("unique_id", "cutoff", "ds", "model", "y", "y_pred")
 
 
+def inventory_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Stock levels for every series and each of the next 13 weeks.
+
+    The model with the lowest WMAPE in the native backtest makes the forecast
+    for all series; each series' own backtest errors set its stock range.
+    """
+    bt = backtest_native(spark, root, mode="keep")
+    best = E.portfolio_metrics(bt).orderBy(F.col("wmape").asc_nulls_last(), "model").first()
+    champion = best["model"] if best else min(STOCK_MODELS)
+    return V.inventory_levels(FC.native_forecasts(panel(spark, root), H, models=(champion,)), bt.where(F.col("model") == champion))
+
+
 def backtest_baselines(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
     """All seven baselines plus Croston's classic form over four folds, one grouped pass per series."""
     cuts = BT.fold_cutoffs(last_week(spark, root), H, FOLDS, STEP)
