@@ -1,52 +1,40 @@
-"""Exact quantiles of large groups without holding a group in one task.
+"""Exact quantiles and ranks of large groups without holding a group in one task.
 
 `F.percentile` is exact but buffers every value of a group in one
 aggregation buffer, which fails when one group (a model, a tier, the whole
 panel) holds billions of rows. `exact_quantiles` returns the same numbers
 (linear interpolation between the values at ranks floor and ceil of
-(n - 1) * p, nulls ignored) by ranking instead of buffering:
-
-1. the rows are range-partitioned by (group keys, value) and sorted inside
-   each partition, so a hot group's values are spread over many partitions
-   in sorted order;
-2. each row gets its position inside its partition;
-3. per (partition, group) the row count and first position form a small
-   block table; running sums over it give each block's first rank in its
-   group;
-4. the wanted ranks are mapped to (partition, position) pairs and only those
-   rows are fetched from the ranked data.
-
-The block and target tables hold a few rows per group and partition. The
-target table is broadcast when its counted size is small, else joined by
-shuffle.
-
-Ranking costs a few extra passes, so groups are first counted: when the
-largest group holds at most `buffer_rows` values, one pass of
-`F.percentile` is safe and is used; beyond that the ranking path runs. Use
-`F.percentile` directly only for groups that are small by construction (one
-series, one item).
+(n - 1) * p, nulls ignored) from value counts:
+
+1. equal values of a group are counted, so ties collapse before any shuffle;
+2. the counted values are range-partitioned by (group keys, value), which
+   spreads a hot group over many partitions in sorted order;
+3. running sums inside each partition, plus the totals of the partitions
+   before, give the ranks that each value covers;
+4. the values at the wanted ranks are picked by a plain aggregate.
+
+Use `F.percentile` directly only for groups that are small by construction
+(one series, one item).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_TARGET_ROWS = 1_000_000
-BUFFER_ROWS = 2_000_000  # largest group (in values) that one task may buffer for an exact percentile
 _POS_BITS = 33  # monotonically_increasing_id puts the partition index above the low 33 bits
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float],
-                    buffer_rows: int = BUFFER_ROWS) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]) -> DataFrame:
     """One row per group of `keys` (one row overall when `keys` is empty) with a column per
     entry of `probs` (output name -> probability in [0, 1]), plus `n`, the non-null count."""
     keys = list(keys)
     if not keys:
         # one overall group: a constant key, and a one-row frame so an empty input still gives a row
-        out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs, buffer_rows)
+        out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value, probs)
         base = df.sparkSession.range(1).select(F.lit(0).alias("_all"))
         return base.join(out, "_all", "left").select(
             F.coalesce(F.col("n"), F.lit(0)).alias("n"), *[F.col(c) for c in probs])
@@ -56,54 +44,35 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: dict[
         if not 0.0 <= float(p) <= 1.0:
             raise ValueError(f"probability of {name!r} must lie in [0, 1], not {p}")
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    largest = vals.groupBy(*keys).count().agg(F.max("count")).collect()[0][0] or 0
-    if largest <= buffer_rows:
-        return vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                       *[F.percentile("_v", float(p)).alias(name) for name, p in probs.items()])
-    ranked = (vals.repartitionByRange(*keys, "_v").sortWithinPartitions(*keys, "_v")
-              .withColumn("_id", F.monotonically_increasing_id()))
-    ranked = ranked.select(*keys, "_v", F.shiftright("_id", _POS_BITS).alias("_part"),
-                           F.col("_id").bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_pos"))
+    counted = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
     # written once: a second range partitioning could draw other boundaries
-    ranked = ranked.checkpoint()
+    counted = counted.repartitionByRange(*keys, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
 
-    blocks = ranked.groupBy("_part", *keys).agg(F.count(F.lit(1)).alias("_c"), F.min("_pos").alias("_first"))
-    by_group = Window.partitionBy(*keys)
-    before = F.sum("_c").over(by_group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    blocks = blocks.select("_part", *keys, "_c", "_first", F.coalesce(before, F.lit(0)).alias("_before"),
-                           F.sum("_c").over(by_group).alias("_n"))
-
-    # wanted ranks per group: floor and ceil of (n - 1) * p for every probability
-    prob_rows = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p"))
-                          for name, p in probs.items()])
-    want = blocks.select("_part", *keys, "_c", "_first", "_before", "_n", F.explode(prob_rows).alias("_q"))
-    pos = (F.col("_n") - 1) * F.col("_q.p")
-    want = want.select("_part", *keys, "_c", "_first", "_before", "_n", F.col("_q.name").alias("_name"),
-                       pos.alias("_x"), F.explode(F.array_distinct(F.array(
-                           F.floor(pos).cast("long"), F.ceil(pos).cast("long")))).alias("_rank"))
-    targets = want.where((F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_c"))) \
-        .select("_part", (F.col("_first") + F.col("_rank") - F.col("_before")).alias("_pos"), *keys,
-                "_n", "_name", "_x", "_rank")
-
-    n_targets = targets.count()
-    side = F.broadcast(targets) if n_targets <= BROADCAST_TARGET_ROWS else targets
-    hits = ranked.select("_part", "_pos", "_v").join(side, ["_part", "_pos"])
-
-    lo, hi = F.floor(F.col("_x")).cast("long"), F.ceil(F.col("_x")).cast("long")
-    per = hits.groupBy(*keys, "_name").agg(
-        F.first("_n").alias("_n"), F.first("_x").alias("_x"),
-        F.max(F.when(F.col("_rank") == lo, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_rank") == hi, F.col("_v"))).alias("_hi"))
-    # the interpolation Spark's percentile uses, so results agree with it exactly
-    x = F.col("_x")
-    interp = F.when(F.floor(x) == F.ceil(x), F.col("_lo")).otherwise(
-        (F.ceil(x) - x) * F.col("_lo") + (x - F.floor(x)) * F.col("_hi"))
-    wide = per.groupBy(*keys).pivot("_name", list(probs)).agg(F.first(interp))
-    counts = blocks.groupBy(*keys).agg(F.first("_n").alias("n"))
-    # group keys may be null, so the two halves meet on a null-safe key match
-    wide = wide.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], *probs)
-    on = [counts[k].eqNullSafe(wide[f"_k{i}"]) for i, k in enumerate(keys)]
-    return counts.join(wide, on, "left").select(*[counts[k] for k in keys], "n", *probs)
+    group = Window.partitionBy(*keys)
+    before = F.sum("_c").over(group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    blocks = counted.groupBy("_part", *keys).agg(F.sum("_c").alias("_c")).select(
+        "_part", *keys, F.coalesce(before, F.lit(0)).alias("_before"), F.sum("_c").over(group).alias("_n"))
+    inside = F.sum("_c").over(Window.partitionBy("_part", *keys).orderBy("_v"))
+    ranked = join_on_keys(counted.withColumn("_inside", inside), blocks, ["_part", *keys])
+    # the value covers the ranks from _end - _c to _end - 1
+    ranked = ranked.withColumn("_end", F.col("_before") + F.col("_inside"))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_c")), F.col("_v")))
+
+    def place(n: str, p: float) -> Column:
+        return (F.col(n) - 1) * F.lit(float(p))
+
+    ends = [value_at(side(place("_n", p))).alias(f"_{tag}_{name}")
+            for name, p in probs.items() for tag, side in (("lo", F.floor), ("hi", F.ceil))]
+    per = ranked.groupBy(*keys).agg(F.max("_n").alias("n"), *ends)
+
+    def between(name: str, p: float) -> Column:
+        # the interpolation Spark's percentile uses, so results agree with it exactly
+        x, lo, hi = place("n", p), F.col(f"_lo_{name}"), F.col(f"_hi_{name}")
+        return F.when(F.floor(x) == F.ceil(x), lo).otherwise((F.ceil(x) - x) * lo + (x - F.floor(x)) * hi)
+
+    return per.select(*keys, "n", *[between(name, p).alias(name) for name, p in probs.items()])
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -25,7 +25,7 @@ def test_ranks_match_window(rows):
 
 
 def test_quantiles_match_percentile(rows):
-    got = {r.g: r.m for r in exact_quantiles(rows, ["g"], "v", {"m": 0.37}, buffer_rows=0).collect()}
+    got = {r.g: r.m for r in exact_quantiles(rows, ["g"], "v", {"m": 0.37}).collect()}
     assert got == {r.g: r.m for r in rows.groupBy("g").agg(F.percentile("v", 0.37).alias("m")).collect()}
 
 
