@@ -29,10 +29,15 @@ from panelcast.operators.quantiles import exact_quantiles, join_on_keys
 ANCHOR = "SN52"
 
 
-def evaluation_rows(backtest: DataFrame) -> DataFrame:
-    """Point-forecast rows, identical repeats once, rows without actual or forecast dropped."""
+def evaluation_rows(backtest: DataFrame, by: str | None = None) -> DataFrame:
+    """Point-forecast rows, identical repeats once, rows without actual or forecast dropped.
+
+    With `by`, rows are partitioned by that column first, so that later steps
+    grouped by it need no other shuffle. Name only columns without hot values.
+    """
     pts = select_point_forecasts(backtest).where(F.col("y").isNotNull() & F.col("y_pred").isNotNull())
-    return pts.select("unique_id", "cutoff", "ds", "model", "y", "y_pred").dropDuplicates()
+    pts = pts.select("unique_id", "cutoff", "ds", "model", "y", "y_pred")
+    return (pts.repartition(by) if by else pts).dropDuplicates()
 
 
 def grain_expr(grain: str) -> Column:
@@ -108,7 +113,7 @@ def grain_metrics(ft: DataFrame, keys: list[str], anchor: str = ANCHOR) -> DataF
 
 def evaluate_backtest(backtest: DataFrame, anchor: str = ANCHOR) -> DataFrame:
     """Per series and model over all folds: wmape, bias, jitter, beat_rate, fva."""
-    ft = fold_totals(evaluation_rows(backtest), ["unique_id"])
+    ft = fold_totals(evaluation_rows(backtest, by="unique_id"), ["unique_id"])
     m = grain_metrics(ft, ["unique_id"], anchor)
     return m.select("unique_id", "model", "wmape", "bias", "jitter", "beat_rate", "fva")
 

@@ -4,6 +4,8 @@ scores, forecastability, XYZ classes, archetypes and their cross-tabulation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -222,3 +224,47 @@ def misleading_features(features: DataFrame, top: int = 20, trend_high: float =
     shares = shares.select("quadrant", (F.col("_k") / F.sum("_k").over(Window.partitionBy(F.lit(1)))).alias("quadrant_share"))
     out = tagged.join(F.broadcast(leaders.select(ID, "top_rank")), ID, "left").join(F.broadcast(shares), "quadrant")
     return out.select(ID, "trend", "adi", "score", "top_rank", "trustworthy", "quadrant", "quadrant_share")
+
+
+def _closest_within(high: DataFrame, low: DataFrame, structure_gap: float, adi_width: float, cv2_width: float) -> DataFrame:
+    """The closest pair whose ADI and CV^2 differ by at most the given widths; no row if there is none."""
+    def side(rows: DataFrame, tag: str) -> DataFrame:
+        return rows.select(F.col(ID).alias(f"{tag}_id"), F.col("structure_score").alias(f"{tag}_s"),
+                           F.col("adi").alias(f"{tag}_adi"), F.col("cv2").alias(f"{tag}_cv2"),
+                           F.floor(F.col("adi") / adi_width).alias("_a"), F.floor(F.col("cv2") / cv2_width).alias("_c"))
+
+    # each low series also stands in the eight buckets around its own, so the join is an equi-join
+    near = F.array(*[F.struct(F.lit(i).alias("a"), F.lit(j).alias("c")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
+    spread = side(low, "low").withColumn("_d", F.explode(near)).withColumns(
+        {"_a": F.col("_a") + F.col("_d.a"), "_c": F.col("_c") + F.col("_d.c")})
+    pairs = side(high, "high").join(spread, ["_a", "_c"]).select(
+        "high_id", "low_id", (F.col("high_s") - F.col("low_s")).alias("structure_gap"),
+        F.abs(F.col("high_adi") - F.col("low_adi")).alias("adi_diff"),
+        F.abs(F.col("high_cv2") - F.col("low_cv2")).alias("cv2_diff"))
+    pairs = pairs.where((F.col("structure_gap") >= structure_gap) & (F.col("adi_diff") <= adi_width)
+                        & (F.col("cv2_diff") <= cv2_width) & (F.col("high_id") != F.col("low_id")))
+    return pairs.withColumn("score", F.col("adi_diff") + F.col("cv2_diff")).orderBy("score", "high_id", "low_id").limit(1)
+
+
+def closest_contrast(high: DataFrame, low: DataFrame, structure_gap: float = 0.25, adi_tolerance: float = 0.3,
+                     cv2_tolerance: float = 0.3) -> DataFrame:
+    """The pair of a `high` and a `low` series with the smallest |dADI| + |dCV^2| (ties by ids).
+
+    Structure scores must differ by `structure_gap` at least, ADI and CV^2 by their tolerances at
+    most. The search starts with buckets so small that a series meets few others, and doubles their
+    width until it finds a pair that no pair outside the width can beat, so the pairs looked at
+    grow with the number of series and not with its square.
+    """
+    s = F.col("structure_score")
+    top, bottom = high.agg(F.max(s)).first()[0], low.agg(F.min(s)).first()[0]
+    if top is not None and bottom is not None:
+        # series without any partner at the wanted gap
+        high, low = high.where(s >= F.lit(bottom + structure_gap - 1e-9)), low.where(s <= F.lit(top - structure_gap + 1e-9))
+    halvings = math.ceil(math.log2(max(high.count(), low.count(), 1)) / 2)
+    for k in range(halvings, 0, -1):
+        adi_width, cv2_width = adi_tolerance / 2**k, cv2_tolerance / 2**k
+        best = _closest_within(high, low, structure_gap, adi_width, cv2_width).checkpoint()
+        found = best.first()
+        if found and found["score"] <= min(adi_width, cv2_width):
+            return best
+    return _closest_within(high, low, structure_gap, adi_tolerance, cv2_tolerance)

@@ -63,9 +63,18 @@ def structure_chaos_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecastability(spark: SparkSession, root: str) -> DataFrame:
-    """Forecastability with its short-history flag."""
-    return score_portfolio(spark, root).select(ID, "structure_score", "chaos_score", "forecastability", "series_length",
-                                      "short_history")
+    """Forecastability with its short-history flag.
+
+    Structure counts how much past weeks tell about later ones (mutual information), chaos how
+    irregular the order of ups and downs is (permutation entropy); both also see non-linear patterns.
+    """
+    from panelcast.plans import features as FE
+    diag = FE.diagnostics_table(spark, root).select(ID, "trend", "seasonal_strength", "adi", "lumpiness", "series_length")
+    table = diag.join(FE.lag_mutual_information(spark, root), ID, "left").join(FE.permutation_entropy(spark, root), ID, "left")
+    scores = SG.structure_chaos_scores(table, structure=("trend", "seasonal_strength", "mi_top5"),
+                                       chaos=("permutation_entropy", "adi", "lumpiness"))
+    return SG.forecastability(scores, diag).select(ID, "structure_score", "chaos_score", "forecastability",
+                                                   "series_length", "short_history")
 
 
 def xyz_and_archetypes(spark: SparkSession, root: str) -> DataFrame:
@@ -98,46 +107,19 @@ def segment_exemplars(spark: SparkSession, root: str, k: int = 20, selection: st
     return ranked.select("abc_xyz", "rank", ID, "total_volume", "structure_score", "chaos_score", "archetype")
 
 
-def contrasting_pair(spark: SparkSession, root: str, quadrant: str = "Erratic", structure_gap: float = 0.25,
-                     adi_tolerance: float = 0.3, cv2_tolerance: float = 0.3) -> DataFrame:
+def contrasting_pair(spark: SparkSession, root: str, quadrant: str = "Erratic") -> DataFrame:
     """Two series of one demand class with similar ADI and CV^2 but very different structure.
 
-    High-structure series (>= the class's 67th percentile) are paired with
-    low-structure series (<= the 33rd) through a band join: both sides are
-    bucketed on ADI and CV^2 by the tolerances, and each high series meets
-    only the low series of its own and neighbouring buckets. Pairs must meet
-    the structure gap and both tolerances; the pair with the smallest
-    |dADI| + |dCV^2| wins (ties by ids).
+    A series of the class's upper third by structure score is paired with one of the lower third.
     """
     from panelcast.plans.features import diagnostics_table as diagnostics
     sc = score_portfolio(spark, root).select(ID, "structure_score", "sb_quadrant")
     d = diagnostics(spark, root).select(ID, "adi", "cv2")
     pool = sc.join(d, ID).where((F.col("sb_quadrant") == quadrant) & F.col("structure_score").isNotNull()
-                                & F.col("adi").isNotNull() & F.col("cv2").isNotNull())
+                                & F.col("adi").isNotNull() & F.col("cv2").isNotNull()).checkpoint()
     q = exact_quantiles(pool, [], "structure_score", {"hi": 0.67, "lo": 0.33}).collect()[0]
-    if q["n"] is None or q["n"] < 2:
-        return spark.createDataFrame([], "high_id string, low_id string, structure_gap double, adi_diff double, cv2_diff double, score double")
-    def side(cond, tag):
-        return pool.where(cond).select(
-            F.col(ID).alias(f"{tag}_id"), F.col("structure_score").alias(f"{tag}_s"),
-            F.col("adi").alias(f"{tag}_adi"), F.col("cv2").alias(f"{tag}_cv2"),
-            F.floor(F.col("adi") / adi_tolerance).cast("long").alias(f"{tag}_ba"),
-            F.floor(F.col("cv2") / cv2_tolerance).cast("long").alias(f"{tag}_bc"))
-    high = side(F.col("structure_score") >= F.lit(q["hi"]), "high")
-    low = side(F.col("structure_score") <= F.lit(q["lo"]), "low")
-    # each low series is replicated into the 3 x 3 neighbouring buckets, so the join is an equi-join
-    low_n = low.select("*", F.explode(F.array(*[F.struct(F.lit(i).alias("da"), F.lit(j).alias("dc"))
-                                                for i in (-1, 0, 1) for j in (-1, 0, 1)])).alias("_d")) \
-        .withColumn("_ka", F.col("low_ba") + F.col("_d.da")).withColumn("_kc", F.col("low_bc") + F.col("_d.dc"))
-    pairs = high.join(low_n, (F.col("high_ba") == F.col("_ka")) & (F.col("high_bc") == F.col("_kc")))
-    pairs = pairs.select(
-        "high_id", "low_id", (F.col("high_s") - F.col("low_s")).alias("structure_gap"),
-        F.abs(F.col("high_adi") - F.col("low_adi")).alias("adi_diff"),
-        F.abs(F.col("high_cv2") - F.col("low_cv2")).alias("cv2_diff"),
-    ).where((F.col("structure_gap") >= structure_gap) & (F.col("adi_diff") <= adi_tolerance)
-            & (F.col("cv2_diff") <= cv2_tolerance) & (F.col("high_id") != F.col("low_id")))
-    best = pairs.withColumn("score", F.col("adi_diff") + F.col("cv2_diff")).orderBy("score", "high_id", "low_id").limit(1)
-    return best
+    return SG.closest_contrast(pool.where(F.col("structure_score") >= F.lit(q["hi"])),
+                               pool.where(F.col("structure_score") <= F.lit(q["lo"])))
 
 
 def misleading_features(spark: SparkSession, root: str) -> DataFrame:
