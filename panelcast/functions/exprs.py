@@ -50,7 +50,9 @@ def safe_corr(x, y) -> Column:
     xs = F.when(both, xc)
     ys = F.when(both, yc)
     den = F.stddev_pop(xs) * F.stddev_pop(ys)
-    return F.when(F.count(xs) >= 2, F.try_divide(F.covar_pop(xs, ys), F.when(den > 0, den)))
+    # compared as values: the deviation of equal numbers may differ from 0 by rounding
+    vary = (F.min(xs) < F.max(xs)) & (F.min(ys) < F.max(ys))
+    return F.when(vary, F.try_divide(F.covar_pop(xs, ys), F.when(den > 0, den)))
 
 
 def sample_skew(x) -> Column:

@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.exprs import id_token
 from panelcast.operators import diagnose as D
 from panelcast.operators import evaluate as E
 from panelcast.operators import intervals as V
 from panelcast.operators import clean as CL
+from panelcast.plans import prepare
 from panelcast.plans import segments as S
 from panelcast.sources.tables import read_table
 
@@ -193,3 +195,18 @@ def error_by_benefit_flag(spark: SparkSession, root: str) -> DataFrame:
 def horizon_decay(spark: SparkSession, root: str) -> DataFrame:
     """A-tier error mean, sd and kurtosis per category and step, long form."""
     return D.horizon_decay(backtest(spark, root), S.abc_tiers(spark, root))
+
+
+def error_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """The segments (category, volume tier, demand class) behind 80% of each model's error."""
+    from panelcast.plans.features import intermittency
+    folds = fold_errors(spark, root)
+    segments = folds.select("unique_id").distinct().join(S.abc_tiers(spark, root), "unique_id", "left").join(
+        intermittency(spark, root).select("unique_id", "demand_class"), "unique_id", "left")
+    segments = segments.withColumn("cat_id", id_token("unique_id", 0))
+    return D.error_hotspots(folds, segments, ["cat_id", "abc_class", "demand_class"])
+
+
+def forecast_sniff_test(spark: SparkSession, root: str) -> DataFrame:
+    """Plausibility of every stored forecast against its series' weekly history."""
+    return D.forecast_sniff_test(backtest(spark, root), prepare.zero_filled_weekly(spark, root).select("unique_id", "ds", "y"))
