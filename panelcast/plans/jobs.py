@@ -14,7 +14,7 @@ from panelcast.sources import feed as FD
 from panelcast.sources import wide as WD
 from panelcast.sources.csv_io import csv_round_trip
 from panelcast.sources.stage import StageStore
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import read_table, scan_panel, table_path
 
 PANEL_COLS = prepare.PANEL_COLS
 
@@ -125,6 +125,13 @@ def parse_hierarchy(spark: SparkSession, root: str) -> DataFrame:
     return CL.parse_hierarchy(ids)
 
 
+def load_panel(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """A Parquet or CSV panel, typed and with the hierarchy of each series id; the daily panel if no path is given."""
+    panel = scan_panel(spark, path or table_path(root, "demand_daily"))
+    levels = CL.hierarchy_columns("unique_id")
+    return panel.select("*", *[levels[c].alias(c) for c in ("cat_id", "dept_id", "item_id", "state_id", "store_id")])
+
+
 def narrow_types(spark: SparkSession, root: str) -> DataFrame:
     """Smallest lossless type per column of the daily panel."""
     return CL.narrow_types_report(_raw(spark, root))

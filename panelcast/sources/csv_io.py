@@ -20,13 +20,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**TEXT_RULES, nullValue="", emptyValue='""').csv(path)
 
 
+def _reader(spark: SparkSession):
+    return spark.read.options(**TEXT_RULES, nullValue=NULL_MARK, emptyValue="", multiLine=True, mode="FAILFAST")
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return (
-        spark.read.options(**TEXT_RULES, nullValue=NULL_MARK, emptyValue="", multiLine=True)
-        .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path)
-    )
+    return _reader(spark).schema(schema).csv(path)
+
+
+def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    """All columns as text, named by the header line."""
+    return _reader(spark).csv(path)
 
 
 def csv_round_trip(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -3,11 +3,14 @@
 import datetime as dt
 import uuid
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from panelcast.sources import feed as FD
-from panelcast.sources.csv_io import csv_round_trip
+from panelcast.sources.csv_io import csv_round_trip, write_csv
 from panelcast.sources.stage import StageStore
+from panelcast.sources.tables import scan_panel
 
 
 def test_stage_keep_and_overwrite(spark):
@@ -94,3 +97,29 @@ def test_latest_valid_value_wins_and_merge_is_idempotent(spark):
     twice = FD.upsert_panel(once.select("unique_id", "ds", "y"), updates)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.where(F.col("source") == "feed").count() == 3
+
+
+def test_panel_loads_alike_from_parquet_and_csv(spark, tmp_path):
+    ids = ["A_1_2_CA_3", 'x "y"\nz', " a ", "A_1_2_CA_3"]
+    ys = [1.5, float("nan"), None, float("inf")]
+    rows = [(i, dt.date(2023, 1, 1) if y else None, y, 7) for i, y in zip(ids, ys)]
+    panel = spark.createDataFrame(rows, "unique_id string, ds date, y double, other int")
+    panel.write.parquet(str(tmp_path / "p"))
+    write_csv(panel, str(tmp_path / "c"))
+    want = sorted([(i, d, 1.5 if y == 1.5 else None) for i, d, y, _ in rows], key=str)
+    for folder in ("p", "c"):
+        assert sorted(map(tuple, scan_panel(spark, str(tmp_path / folder)).collect()), key=str) == want
+
+
+def test_panel_with_bad_dates_or_columns_fails(spark, tmp_path):
+    (tmp_path / "bad.csv").write_text("unique_id,ds,y\na,2023-02-30,1\n")
+    (tmp_path / "short.csv").write_text("unique_id,ds\na,2023-02-03\n")
+    (tmp_path / "text.csv").write_text("unique_id,ds,y\na,,nan\nb,2023-02-03,1e2\nc,2023-02-03,1d\n")
+    with pytest.raises(Exception, match="not a date: 2023-02-30"):
+        scan_panel(spark, str(tmp_path / "bad.csv")).collect()
+    with pytest.raises(ValueError, match="no column y"):
+        scan_panel(spark, str(tmp_path / "short.csv"))
+    with pytest.raises(AnalysisException):
+        scan_panel(spark, str(tmp_path / "absent.csv"))
+    day = dt.date(2023, 2, 3)
+    assert sorted(map(tuple, scan_panel(spark, str(tmp_path / "text.csv")).collect())) == [("a", None, None), ("b", day, 100.0), ("c", day, None)]
