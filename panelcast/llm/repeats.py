@@ -1,9 +1,9 @@
-"""Passages of several lines that repeat across documents.
+"""Passages of several lines that repeat, across documents or inside one.
 
 Texts are wrapped into short lines: a line ends where the text breaks it, and after every word that
 its hash picks, so a passage is wrapped alike wherever it stands and whatever surrounds it. Every
-three consecutive lines form a window. A window found in several documents stays in the one with
-the smallest id; in the others, the lines of such windows are merged into passages and cut out.
+three consecutive lines form a window. Each window stays where it stands first, by document id and
+line; the lines of all its later occurrences are merged into passages and cut out.
 """
 
 from __future__ import annotations
@@ -96,13 +96,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """`docs` with repeated passages cut out of `text`, and `n_removed`, the number of words that went.
 
     Repeated passages of fewer than `min_words` words stay: stock phrases and single common lines
-    are no copied passages. A passage that repeats inside one document only stays as well. Null
+    are no copied passages. Repeats inside one document are cut like those of other documents. Null
     and empty texts, and rows without an id, are left as they are. Rows that share an id count as
     one document. An input column `n_removed` is replaced.
     """
-    found = _windows(docs, doc_id, text).groupBy("window").agg(F.min("id").alias("owner"), F.max("id").alias("other"))
-    repeated = found.where("owner <> other").select("window", "owner").checkpoint()
-    later = _windows(docs, doc_id, text, _bitmap(repeated)).join(repeated, "window").where("id <> owner")
+    place = F.struct("id", "line")
+    found = _windows(docs, doc_id, text).groupBy("window").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    repeated = found.where("n > 1").select("window", "first").checkpoint()
+    later = _windows(docs, doc_id, text, _bitmap(repeated)).join(repeated, "window").where(place != F.col("first"))
     marks = later.groupBy(F.col("id").alias("_marked")).agg(F.collect_set("line").alias("_lines"))
     rows = docs.drop("n_removed")
     names = rows.columns

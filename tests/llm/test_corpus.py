@@ -172,6 +172,15 @@ def test_repeated_passages_go_and_the_rest_stays(spark):
         assert a in got[i].text and b in got[i].text and passage not in got[i].text and got[i].n_removed >= 30
 
 
+def test_repeats_inside_one_document_go(spark):
+    rng = random.Random(6)
+    passage, a, b, c = (made_up(rng, n) for n in (80, 30, 30, 30))
+    rows = [(1, f"{a}\n{passage}\n{b}\n{passage}\n{c}"), (2, made_up(rng, 90))]
+    got = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1].text.startswith(f"{a}\n{passage}\n{b}") and got[1].text.endswith(c)
+    assert got[1].text.count(passage) == 1 and got[1].n_removed >= 50 and got[2].n_removed == 0
+
+
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
 def test_models_on_held_out_rows(spark, kind):
     rng = random.Random(11)
