@@ -181,6 +181,32 @@ def test_repeats_inside_one_document_go(spark):
     assert got[1].text.count(passage) == 1 and got[1].n_removed >= 50 and got[2].n_removed == 0
 
 
+def test_repeats_are_cut_to_their_ends(spark):
+    rng = random.Random(8)
+    passages = [made_up(rng, n) for n in (24, 25, 26, 40, 51, 51, 60, 200)]
+    short_lines = "one two\nthree\n\nfour five six"
+    rows = []
+    for i in range(120):
+        parts = [rng.choice(passages) if rng.random() < 0.5 else made_up(rng, rng.randint(1, 40)) for _ in range(rng.randint(1, 6))]
+        rows.append((i, rng.choice([" ", "\n"]).join(parts) + (f"\n{short_lines}\nend{i}" if i % 5 == 0 else "")))
+    rows += [(200, "same " * 70), (201, None), (202, ""), (203, rows[3][1]), (204, "one two\nthree"), (205, "one two\nthree"), (None, rows[3][1])]
+    seen, want = set(), {}
+    for i, text in rows:
+        found, gone = list(re.finditer(r"\S+", text or "")), set()
+        tokens = [m[0] for m in found]
+        line = [text[: m.start()].count("\n") for m in found]
+        starts = [k for k in range(len(line)) if not k or line[k] != line[k - 1]] + [len(line)]
+        ranges = [(k, k + 25, tuple(tokens[k : k + 25])) for k in range(len(tokens) - 24)]
+        ranges += [(a, d, tuple(tuple(tokens[x:y]) for x, y in ((a, b), (b, c), (c, d)))) for a, b, c, d in zip(starts, starts[1:], starts[2:], starts[3:])]
+        for a, b, key in ranges if i is not None else []:
+            gone |= set(range(a, b)) if key in seen else set()
+            seen.add(key)
+        want[i] = ([t for k, t in enumerate(tokens) if k not in gone], len(gone))
+    got = {r.doc_id: r for r in repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5)).collect()}
+    assert {i: ((r.text or "").split(), r.n_removed) for i, r in got.items()} == want
+    assert all(got[i].text == text for i, text in rows if not want[i][1]) and sum(n for _, n in want.values()) > 5000
+
+
 @pytest.mark.parametrize("kind", ["toxic", "quality"])
 def test_models_on_held_out_rows(spark, kind):
     rng = random.Random(11)
