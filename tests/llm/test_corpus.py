@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from panelcast.llm import benchmarks, licences, packing, quality, repeats, sharding, similarity, tokencount, toxicity, vectors
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -143,6 +144,14 @@ def test_similar_documents(docs, texts, width, percent):
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    rng = random.Random(9)
+    rows = [(i, made_up(rng, 30)) for i in range(6)]
+    docs = spark.createDataFrame(rows + rows[:3], "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(map(tuple, got)) == rows
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(30, 16))
