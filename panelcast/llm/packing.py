@@ -107,17 +107,23 @@ def empty_bins(lengths: np.ndarray, bins: np.ndarray, capacity: int) -> np.ndarr
                 continue
             own = own[home[own] == source]
             other = np.flatnonzero(home != source)
-            pairs = [(i,) for i in own] + [(i, j) for a, i in enumerate(own[:40]) for j in own[a + 1 : 40]]
-            best = (0, None, None)
-            for group in pairs:
-                gain = size[list(group)].sum() - size[other]
-                gain[(gain <= 0) | (gain > gap[home[other]])] = 0
-                if len(gain) and gain.max() > best[0]:
-                    best = (int(gain.max()), group, other[np.argmax(gain)])
-            gain, group, back = best
+            # documents of equal length are alike, so a sequence has few lengths to try
+            sizes, counts = np.unique(size[own], return_counts=True)
+            most = size[other] + gap[home[other]]
+            gain, group, back = 0, (), None
+            for k, one in enumerate([0, *sizes.tolist()] if len(other) else [], -1):
+                # the longest second document that still fits
+                second = np.searchsorted(sizes, most - one, "right") - 1
+                if k >= 0 and counts[k] == 1:
+                    second[second == k] -= 1
+                gains = np.where(second >= 0, one + sizes[second] - size[other], 0)
+                top = int(np.argmax(gains))
+                if gains[top] > gain:
+                    pair = own[size[own] == sizes[second[top]]][:1], own[size[own] == one][-1:]
+                    gain, group, back = int(gains[top]), np.concatenate(pair), other[top]
             if gain:
                 to = home[back]
-                home[list(group)], home[back] = to, source
+                home[group], home[back] = to, source
                 fill[to] += gain
                 fill[source] -= gain
                 moved = True

@@ -152,6 +152,14 @@ def test_rows_delivered_twice_stay_once(spark):
     assert sorted(map(tuple, got)) == rows
 
 
+def test_pairs_of_short_documents_are_exchanged():
+    # only 4 and 3 together can take the place of 6
+    lengths = np.array([10] * 40 + [4, 3] + [993, 6] + [999] * 410)
+    bins = np.array([0] * 42 + [1] * 2 + list(range(2, 412)))
+    fill = np.bincount(packing.empty_bins(lengths, bins, 1000), weights=lengths)
+    assert fill[0] == 406 and fill[1] == 1000 and fill.sum() == lengths.sum()
+
+
 def test_similar_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(30, 16))
