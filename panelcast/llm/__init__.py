@@ -10,6 +10,9 @@ tokencount    token counts by byte-pair merging
 similarity    near-duplicate documents by exact Jaccard similarity
 quality       quality scores by hashed word n-grams
 repeats       passages of several lines that repeat across documents
+supervision   quality verdicts from rules that vote
+negatives     rows of another label that score just below an anchor's best ones
+audit         what filters remove in every order
 
 `jobs` holds the named jobs `(spark, root) -> DataFrame` over a folder of tables.
 """

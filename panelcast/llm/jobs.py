@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.sources.tables import read_table
 
-from . import benchmarks, licences, packing, quality, repeats, sharding, similarity, tokencount, toxicity, vectors
+from . import audit, benchmarks, licences, packing, quality, repeats, sharding, similarity, supervision, tokencount, toxicity, vectors
 
 
 def vocabulary(tokenizers: str | None = None) -> str:
@@ -67,3 +67,13 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Every document's text without passages that an earlier document holds."""
     return repeats.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are worth keeping, by the votes of rules that learn how far to trust each other."""
+    return supervision.quality_verdicts(read_table(spark, root, "documents"))
+
+
+def filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each language, in every order they could run in."""
+    return audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
