@@ -2,30 +2,54 @@
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.sources.stage import checkpoint_folder
+
 FILTER_BITS = 22
 
 
 def components(links: DataFrame) -> DataFrame:
     """`node` and `component`, the smallest node reachable over `links` (columns `a` and `b`).
 
-    Each round hands the smallest label to all neighbours and then lets every node take over the
-    label of its label, so long chains shrink by half or more. Labels are written to the session's
-    checkpoint folder after each round. Nodes without links do not appear.
+    Every round contracts the graph: each node merges into the first of its neighbours and itself by
+    a seeded random order. Chains lose about half of their nodes a round, whatever their ids, and a
+    star is done after the two rounds that share an order. The merges of all rounds are then
+    followed backwards, from the few last nodes to all. Nodes without links do not appear.
+
+    Rounds are written as Parquet to the session's checkpoint folder: unlike a checkpoint, a table
+    read back brings no constraints of earlier plans along, which would double with each join. Joins
+    are sorted, never broadcast. So the driver's memory does not depend on the number of rounds.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).where("a <> b").distinct().checkpoint()
-    labels = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select("node", F.least("node", "least").alias("component")).checkpoint()
-    while True:
-        heard = both.join(labels, both["a"] == labels["node"]).groupBy(F.col("b").alias("node")).agg(F.min("component").alias("heard"))
-        step = labels.join(heard, "node").select("node", F.least("component", "heard").alias("next"), F.col("component").alias("old")).checkpoint()
-        of_label = step.select(F.col("node").alias("next"), F.col("next").alias("component"))
-        after = step.join(of_label, "next").select("node", "component", (F.col("component") != F.col("old")).alias("moved")).checkpoint()
-        labels = after.select("node", "component")
-        if after.where("moved").isEmpty():
-            return labels
+    spark, folder = links.sparkSession, f"{checkpoint_folder(links.sparkSession)}/components-{uuid.uuid4().hex}"
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    edges = stored(links.where("a <> b").select("a", "b").distinct(), "edges-0")
+    merges: list[DataFrame] = []
+    while not edges.isEmpty():
+        seed = F.lit(len(merges) // 2)
+        first = F.least(*[F.struct(F.xxhash64(seed, c).alias("place"), F.col(c).alias("id")) for c in ("a", "b")]).alias("first")
+        seen = edges.select(F.col("a").alias("node"), first).union(edges.select("b", first))
+        merged = stored(seen.groupBy("node").agg(F.min("first").alias("first")).select("node", F.col("first.id").alias("into")), f"merges-{len(merges)}")
+        merges.append(merged)
+        for end in ("a", "b"):
+            edges = edges.join(merged.withColumnRenamed("node", end).hint("merge"), end).drop(end).withColumnRenamed("into", end)
+        edges = stored(edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), f"edges-{len(merges)}")
+    if not merges:
+        return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    last = merges.pop()
+    while merges:
+        later = last.select(F.col("node").alias("into"), F.col("into").alias("end")).hint("merge")
+        last = stored(merges.pop().join(later, "into", "left").select("node", F.coalesce("end", "into").alias("into")), f"ends-{len(merges)}")
+    least = last.groupBy("into").agg(F.min("node").alias("component"))
+    return stored(last.join(least.hint("merge"), "into").select("node", "component"), "components")
 
 
 def id_filter(rows: DataFrame, column: str) -> np.ndarray:
