@@ -19,6 +19,8 @@ small group-by joins, never with self-joins of the row-level table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -312,3 +314,19 @@ def enrich_backtest(backtest: DataFrame) -> DataFrame:
     e = F.col("y_pred") - F.col("y")
     return backtest.select("unique_id", "cutoff", "ds", "model", "y", "y_pred",
                            e.alias("error"), F.abs(e).alias("abs_error"))
+
+
+def live_accuracy(forecasts: DataFrame, actuals: DataFrame, last_week: dt.date | None, anchor: str = ANCHOR) -> DataFrame:
+    """`n_series`, `wmape`, `bias` and `fva` per model and weeks since `last_week`.
+
+    A forecast counts if its series has an actual row for its week. Errors are
+    not netted across series. `fva` is the anchor's WMAPE at that step less the
+    model's.
+    """
+    e = F.col("y_pred") - F.col("y")
+    scored = forecasts.where("y_pred is not null").join(actuals.select("unique_id", "ds", "y"), ["unique_id", "ds"])
+    steps = scored.withColumn("h", F.expr(f"datediff(ds, date'{last_week}') div 7").cast("int") if last_week else F.lit(None).cast("int"))
+    per = steps.groupBy("model", "h").agg(
+        F.count(F.lit(1)).alias("n_series"), ratio(F.sum(F.abs(e)), F.sum("y")).alias("wmape"), ratio(F.sum(e), F.sum("y")).alias("bias"))
+    of_anchor = F.max(F.when(F.col("model") == anchor, F.col("wmape"))).over(Window.partitionBy("h"))
+    return per.withColumn("fva", of_anchor - F.col("wmape"))

@@ -13,6 +13,7 @@ from panelcast.functions.exprs import id_token
 from panelcast.operators import diagnose as D
 from panelcast.operators import evaluate as E
 from panelcast.operators import intervals as V
+from panelcast.operators.drivers import error_drivers as error_drivers_of
 from panelcast.operators import clean as CL
 from panelcast.plans import prepare
 from panelcast.plans import segments as S
@@ -125,6 +126,12 @@ def large_error_attribution(spark: SparkSession, root: str) -> DataFrame:
     return D.large_error_attribution(backtest(spark, root), _calendar(spark, root))
 
 
+def error_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Errors in weeks with and without price promotions and events, per model and category."""
+    calendar = read_table(spark, root, "calendar_days", ["date", "wm_yr_wk", "event_name_1", "event_name_2"])
+    return error_drivers_of(backtest(spark, root), calendar, read_table(spark, root, "shelf_prices"))
+
+
 def attach_benefit_days(spark: SparkSession, root: str) -> DataFrame:
     """Every backtest row with its state's benefit days in the forecast week."""
     from panelcast.operators.joins import attach_benefit_days as attach

@@ -16,7 +16,9 @@ from panelcast.operators import backtest as BT
 from panelcast.operators import evaluate as E
 from panelcast.operators import forecast as FC
 from panelcast.operators import intervals as V
+from panelcast.operators.timeline import resample_weekly
 from panelcast.plans import prepare
+from panelcast.plans.jobs import unite_sales_history
 from panelcast.sources.stage import StageStore
 
 H, FOLDS, STEP, INPUT_SIZE = 13, 4, 13, 156
@@ -52,6 +54,24 @@ def forecast_croston(spark: SparkSession, root: str) -> DataFrame:
     return FC.native_forecasts(panel(spark, root), H, models=("CrostonClassic",))
 
 
+def frozen_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The forecasts of all native models at the end of the sales history, written once.
+
+    They depend on `demand_daily` alone: later deliveries and corrections of it never change them.
+    """
+    store, name = StageStore(spark), prepare._stage_name("frozen_forecasts", root)
+    if store.exists(name):
+        return store.read(name)
+    return store.write(FC.native_forecasts(panel(spark, root), H, models=FC.NATIVE_MODELS), name)
+
+
+def live_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How well the forecasts made at the end of the history meet the sales delivered since, by week."""
+    end = last_week(spark, root)
+    delivered = unite_sales_history(spark, root, mode="keep").where(F.col("ds") >= F.date_add(F.lit(end), 7))
+    return E.live_accuracy(frozen_forecasts(spark, root), resample_weekly(delivered.select("unique_id", "ds", "y")), end)
+
+
 def _kernel(spark, root, model):
     return FC.kernel_forecasts(panel(spark, root), (model,), H).select("unique_id", "ds", "model", "y_pred", "used_fallback")
 

@@ -15,8 +15,12 @@ from panelcast.sources import wide as WD
 from panelcast.sources.csv_io import csv_round_trip
 from panelcast.sources.stage import StageStore
 from panelcast.sources.tables import read_table, scan_panel, table_path
+from panelcast.streaming.feed_ingest import start_panel_ingest
 
 PANEL_COLS = prepare.PANEL_COLS
+FEED_TABLES = ("demand_daily", "pos_feed")
+WIDE_TABLES = ("daily_units_wide", "calendar_days")
+UNITED_TABLES = FEED_TABLES + WIDE_TABLES
 
 
 def _raw(spark, root):
@@ -44,8 +48,8 @@ def ingest_wide_units(spark: SparkSession, root: str) -> DataFrame:
     wide = read_table(spark, root, "daily_units_wide")
     cal = read_table(spark, root, "calendar_days", ["d", "date"])
     store = StageStore(spark)
-    store.write(WD.static_table(wide), prepare._stage_name("wide_units_static", root), mode="overwrite")
-    return store.write(WD.wide_to_long(wide, cal), prepare._stage_name("wide_units_long", root), mode="overwrite")
+    store.write(WD.static_table(wide), prepare._stage_name("wide_units_static", root, tables=WIDE_TABLES), mode="overwrite")
+    return store.write(WD.wide_to_long(wide, cal), prepare._stage_name("wide_units_long", root, tables=WIDE_TABLES), mode="overwrite")
 
 
 def coerce_feed_types(spark: SparkSession, root: str) -> DataFrame:
@@ -57,18 +61,48 @@ def merge_feed_updates(spark: SparkSession, root: str) -> DataFrame:
     """Validate the store feed, quarantine bad records and upsert the latest valid counts into the daily panel.
 
     Quarantined records (with their reason) and the merged panel are written
-    as stage tables. The merge reads the cleaned panel, never its own output,
-    so re-running with the same feed gives the same table.
+    as stage tables. Only months that the feed touches are written; the others
+    stay where the cleaned panel has them. The merge reads the cleaned panel,
+    never its own output, so re-running with the same feed gives the same table.
     """
-    store = StageStore(spark)
+    base = prepare.daily_by_month(spark, root)
+    merged = FD.merge_into_months(StageStore(spark), base, prepare._stage_name("merged_daily_panel", root, tables=FEED_TABLES), FD.winning_records(_checked_feed(spark, root)))
+    return FD.merged_panel(merged)
+
+
+def _checked_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Valid feed records; the others are written as a stage table with the reason."""
     checked = FD.validate_feed(read_table(spark, root, "pos_feed"))
-    store.write(checked.where(F.col("reason").isNotNull()).select(
-        "record_id", "store_id", "item_id", "business_date", "units", "received_at", "batch_id", "reason"),
-        prepare._stage_name("feed_quarantine", root), mode="overwrite")
-    updates = FD.latest_feed_values(checked.where(F.col("reason").isNull()))
-    daily = prepare.cleaned_daily(spark, root, mode="keep")
-    merged = FD.upsert_panel(daily, updates)
-    return store.write(merged, prepare._stage_name("merged_daily_panel", root), mode="overwrite")
+    StageStore(spark).write(checked.where("reason is not null").select(*FD.QUARANTINE_COLS), prepare._stage_name("feed_quarantine", root, tables=FEED_TABLES), mode="overwrite")
+    return checked.where("reason is null")
+
+
+def feed_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """The daily panel after every store feed delivery so far, merged one by one as a stream.
+
+    It equals `merge_feed_updates` over the same records. Another call goes on
+    with deliveries that came since; a changed sales history starts anew.
+    """
+    store, names = StageStore(spark), [prepare._stage_name(n, root) for n in ("streamed_panel", "streamed_quarantine")]
+    base = prepare.daily_by_month(spark, root)
+    # a stream reads folders or patterns, and the table may be a single file
+    start_panel_ingest(spark, f"{table_path(root, 'pos_feed')[:-1]}[t]", base, *names).awaitTermination()
+    return FD.merged_panel(store.read_parts(base if store.parts(names[0]) is None else names[0]))
+
+
+def unite_sales_history(spark: SparkSession, root: str, mode: str = "overwrite") -> DataFrame:
+    """The sales history, the wide delivery after it and the store feed as one daily panel.
+
+    Where several of them report a series' day, the feed beats the wide
+    delivery and that beats the history. Days that none reports stay absent.
+    The panel and the rejected feed records are written as stage tables.
+    """
+    store, name = StageStore(spark), prepare._stage_name("united_daily_panel", root, tables=UNITED_TABLES)
+    if mode == "keep" and store.exists(name):
+        return store.read(name)
+    wide = WD.wide_to_long(read_table(spark, root, "daily_units_wide"), read_table(spark, root, "calendar_days", ["d", "date"]))
+    feed = FD.latest_feed_values(_checked_feed(spark, root))
+    return store.write(FD.merge_by_rank({"panel": prepare.cleaned_daily(spark, root), "wide": wide, "feed": feed}), name, mode="overwrite")
 
 
 def weekly_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +187,7 @@ def csv_export(spark: SparkSession, root: str) -> DataFrame:
     bt = read_table(spark, root, "backtest_forecasts", ["unique_id", "cutoff", "ds", "model", "y", "y_pred"])
     store = StageStore(spark)
     import uuid
-    path = f"{store.root}/{prepare._stage_name('csv_export', root)}/csv-{uuid.uuid4().hex[:12]}"
+    path = f"{store.root}/{prepare._stage_name('csv_export', root, tables=('backtest_forecasts',))}/csv-{uuid.uuid4().hex[:12]}"
     return csv_round_trip(spark, bt, path)
 
 

@@ -15,14 +15,16 @@ from pyspark.sql import functions as F
 from panelcast.operators.clean import clean_daily_panel
 from panelcast.operators.joins import attach_calendar, attach_hierarchy
 from panelcast.operators.timeline import fill_gaps, impute_zero, resample_weekly, weekly_calendar
+from panelcast.sources.feed import panel_rows, with_month
 from panelcast.sources.stage import StageStore, fingerprint, input_version
-from panelcast.sources.tables import read_table
+from panelcast.sources.tables import read_table, table_path
 
 PANEL_COLS = ["unique_id", "item_id", "store_id", "ds", "y"]
 
 
-def _stage_name(name: str, root: str, *params) -> str:
-    return f"{name}-{fingerprint(root.rstrip('/'), input_version(root), *params)}"
+def _stage_name(name: str, root: str, *params, tables: tuple[str, ...] = ("demand_daily",)) -> str:
+    """A stage's name with a fingerprint of the tables it is made from; other tables may change freely."""
+    return f"{name}-{fingerprint(root.rstrip('/'), input_version([table_path(root, t) for t in tables]), *params)}"
 
 
 def cleaned_daily(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
@@ -47,6 +49,14 @@ def cleaned_daily(spark: SparkSession, root: str, mode: str = "keep") -> DataFra
     return out
 
 
+def daily_by_month(spark: SparkSession, root: str) -> str:
+    """The name of a stage that holds the cleaned daily panel in months, for updates of a few of them."""
+    store, name = StageStore(spark), _stage_name("daily_by_month", root)
+    if store.parts(name) is None:
+        store.write_parts(with_month(panel_rows(cleaned_daily(spark, root))), name, "month")
+    return name
+
+
 def weekly(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
     """Weekly panel: Sunday-to-Saturday sums per series, written as a stage table."""
     store = StageStore(spark)
@@ -70,7 +80,7 @@ def prepared(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
     and weekly calendar features are attached by week.
     """
     store = StageStore(spark)
-    name = _stage_name("prepare_weekly_panel", root)
+    name = _stage_name("prepare_weekly_panel", root, tables=("demand_daily", "series_attrs", "calendar_days"))
     if mode == "keep" and store.exists(name):
         return store.read(name)
     wk = weekly(spark, root, mode="keep")

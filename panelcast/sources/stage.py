@@ -12,6 +12,10 @@ committed stage is returned without recomputation, which lets a restarted
 pipeline skip finished stages. Nothing is ever deleted: superseded attempts
 stay on storage until an operator removes them.
 
+A stage can also be kept in parts, such as months (`write_parts`). Its commit
+names a folder for every part, so an update writes only the parts that it
+touches and goes on using the folders of all others.
+
 The root comes from the session setting `spark.checkpoint.dir` (a shared
 folder on a cluster), under the sub-folder `panelcast-stages`. Stage names
 should carry a fingerprint of their inputs and parameters (see
@@ -28,6 +32,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 STAGE_SUBDIR = "panelcast-stages"
@@ -80,12 +85,12 @@ def fingerprint(*parts) -> str:
     return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
-def input_version(root: str) -> str:
-    """A number that changes when a file under `root` is added, removed or rewritten.
+def input_version(paths: list[str]) -> str:
+    """A text that changes when a file of these tables is added, removed or rewritten.
 
     Only the files' names, sizes and times are read.
     """
-    files = SparkSession.active().read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    files = SparkSession.active().read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
     each = F.xxhash64("path", "length", "modificationTime")
     row = files.agg(F.count(F.lit(1)), F.bit_xor(each), F.sum(F.shiftright(each, 32))).first()
     return ":".join(map(str, row))
@@ -148,3 +153,40 @@ class StageStore:
         )
         marker.coalesce(1).write.mode("append").json(self._commits(name))
         return self.spark.read.parquet(target)
+
+    def _last_parts(self, name: str) -> tuple[dict[str, str], T.StructType] | None:
+        try:
+            log = self.spark.read.schema("committed_at double, parts map<string,string>, fields string").json(self._commits(name))
+            row = log.where("parts is not null").orderBy(F.desc("committed_at")).first()
+        except AnalysisException:
+            return None
+        return (row["parts"], T.StructType.fromJson(json.loads(row["fields"]))) if row else None
+
+    def parts(self, name: str) -> dict[str, str] | None:
+        """The folder of each part in the newest commit of `name`; None if there is none."""
+        found = self._last_parts(name)
+        return found[0] if found else None
+
+    def read_parts(self, name: str, only: list[str] | None = None) -> DataFrame:
+        """All rows of a stage in parts, or those of some parts; unknown parts have no rows."""
+        found = self._last_parts(name)
+        if found is None:
+            raise FileNotFoundError(f"stage {name!r} has no committed parts under {self.root}")
+        folders = [folder for part, folder in sorted(found[0].items()) if only is None or part in only]
+        return self.spark.read.schema(found[1]).parquet(*folders) if folders else self.spark.createDataFrame([], found[1])
+
+    def write_parts(self, rows: DataFrame, name: str, by: str, keep: dict[str, str] | None = None) -> DataFrame:
+        """Write `rows` as the parts named in the text column `by`, and return the whole stage.
+
+        Parts of `keep` (see `parts`) that `rows` has no row for stay as they are. The commit is one
+        record, so readers see either all new parts or none.
+        """
+        target = f"{self.root}/{name}/data-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
+        # balanced by size, so a large part is written by several tasks and a small one by one
+        rows.hint("rebalance", F.col(by)).write.partitionBy(by).parquet(target)
+        fields = T.StructType([f for f in rows.schema.fields if f.name != by])
+        new = self.spark.read.schema(T.StructType([*fields.fields, T.StructField(by, T.StringType())])).parquet(target)
+        parts = (keep or {}) | {r[0]: f"{target}/{by}={r[0]}" for r in new.select(by).distinct().collect()}
+        commit = self.spark.createDataFrame([(time.time(), parts, fields.json())], "committed_at double, parts map<string,string>, fields string")
+        commit.coalesce(1).write.mode("append").json(self._commits(name))
+        return self.read_parts(name)

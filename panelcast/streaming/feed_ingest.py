@@ -11,38 +11,33 @@ Every micro-batch writes to its own folders named by the batch id with mode
 "overwrite", so a batch replayed after a failure replaces its own output.
 `current_feed_values` folds all batches to one row per key, which equals the
 batch result `latest_feed_values` over every record delivered so far.
+
+`start_panel_ingest` goes further and keeps the daily panel itself current: each
+micro-batch rewrites the months that its records touch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.sources.feed import validate_feed
+from panelcast.sources.feed import QUARANTINE_COLS, merge_into_months, validate_feed, winning_records
+from panelcast.sources.stage import StageStore
 
 FEED_SCHEMA = ("record_id bigint, store_id string, item_id string, business_date string, units string, "
                "received_at timestamp, batch_id string")
-QUARANTINE_COLS = ["record_id", "store_id", "item_id", "business_date", "units", "received_at", "batch_id", "reason"]
 
 
-def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None, schema: str | T.StructType = FEED_SCHEMA) -> DataFrame:
     """Stream of raw feed records from Parquet files arriving in `source_dir`."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
 
 
-def winning_values(checked: DataFrame) -> DataFrame:
-    """Winner per (unique_id, ds) among the valid records of a table."""
-    valid = checked.where(F.col("reason").isNull())
-    best = valid.groupBy("unique_id", "ds").agg(F.max(F.struct(
-        F.col("received_at"), F.coalesce(F.col("units_num"), F.lit(float("-inf"))).alias("_u"),
-        F.col("record_id"), F.col("units_num"))).alias("_b"))
-    return best.select("unique_id", "ds", "_b")
-
-
 def start_feed_ingest(
     spark: SparkSession,
     source_dir: str,
@@ -65,7 +60,7 @@ def start_feed_ingest(
         checked = validate_feed(batch).persist()
         rejected = checked.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLS)
         rejected.write.mode("overwrite").parquet(f"{out}/quarantine/batch={batch_id}")
-        winning_values(checked).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
+        winning_records(checked.where("reason is null")).write.mode("overwrite").parquet(f"{out}/updates/batch={batch_id}")
         checked.unpersist()
 
     stream = read_feed_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(write_batch)
@@ -73,11 +68,44 @@ def start_feed_ingest(
     return (stream.trigger(availableNow=True) if available_now else stream).start()
 
 
+def start_panel_ingest(
+    spark: SparkSession, source_dir: str, base: str, panel: str, quarantine: str,
+    available_now: bool = True, max_files_per_trigger: int | None = None, root: str | None = None,
+) -> StreamingQuery:
+    """Merge deliveries into a daily panel as they arrive; returns the running query.
+
+    `base`, `panel` and `quarantine` name stages in parts under `root` (see
+    `StageStore`). `panel` starts as `base`, a panel in months, which is never
+    changed, and always equals one merge of all records delivered so far.
+    `quarantine` gets every rejected record once, however often it is delivered.
+    The stream's offsets lie beside the panel, so a stopped ingest goes on where
+    it ended; a micro-batch that is repeated after a failure changes nothing.
+    """
+    folder = StageStore(spark, root).root
+    schema = spark.read.parquet(source_dir).schema
+
+    def merge_delivery(batch: DataFrame, batch_id: int) -> None:
+        store, part = StageStore(batch.sparkSession, folder), f"{batch_id}"
+        checked = validate_feed(batch).persist()
+        merge_into_months(store, base if store.parts(panel) is None else panel, panel, winning_records(checked.where("reason is null")))
+        rejected = checked.where("reason is not null").select(*QUARANTINE_COLS).dropDuplicates(["record_id"])
+        known = store.parts(quarantine) or {}
+        if known:
+            earlier = store.read_parts(quarantine, [p for p in known if p != part])
+            rejected = rejected.join(earlier.select("record_id"), "record_id", "left_anti").select(*QUARANTINE_COLS)
+        store.write_parts(rejected.withColumn("delivery", F.lit(part)), quarantine, "delivery", keep=known)
+        checked.unpersist()
+
+    stream = read_feed_stream(spark, source_dir, max_files_per_trigger, schema).writeStream.foreachBatch(merge_delivery)
+    stream = stream.option("checkpointLocation", f"{folder}/{panel}/offsets")
+    return (stream.trigger(availableNow=True) if available_now else stream).start()
+
+
 def current_feed_values(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per (unique_id, ds): the winning units so far and the winning record id."""
     emitted = spark.read.parquet(f"{output_dir.rstrip('/')}/updates")
-    best = emitted.groupBy("unique_id", "ds").agg(F.max("_b").alias("_b"))
-    return best.select("unique_id", "ds", F.col("_b.units_num").alias("y"), F.col("_b.record_id").alias("record_id"))
+    best = emitted.groupBy("unique_id", "ds").agg(F.max("best").alias("best"))
+    return best.select("unique_id", "ds", F.col("best.units_num").alias("y"), F.col("best.record_id").alias("record_id"))
 
 
 def quarantined_records(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def test_running_share_matches_brute_force(spark):
     # ties and zeros included; ties are ordered by id
     data = [(f"s{i:03d}", float(v)) for i, v in enumerate([5, 5, 0, 3, 9, 0, 1, 5, 2, 9] * 7)]
     df = spark.createDataFrame(data, "unique_id string, v double")
-    got = {r.unique_id: (r.share_before, r.share_through) for r in running_share(df, "v", ["unique_id"], 6).collect()}
+    got = {r.unique_id: (r.share_before, r.share_through) for r in running_share(df, "v", ["unique_id"]).collect()}
     pdf = pd.DataFrame(data, columns=["unique_id", "v"]).sort_values(["v", "unique_id"], ascending=[False, True])
     total = pdf.v.sum()
     pdf["through"] = pdf.v.cumsum() / total
