@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.operators.arrays import croston_at_cutoffs, series_arrays
+
 ID, DS, Y = "unique_id", "ds", "y"
 
 
@@ -33,8 +35,8 @@ def backtest_folds(last: dt.date, h: int = 13, folds: int = 4, step: int = 13, i
 
 
 def native_backtest(panel: DataFrame, cutoffs: list[dt.date], h: int = 13, season: int = 52,
-                    window: int = 4, step_days: int = 7) -> DataFrame:
-    """Naive, MA4 and SN52 for every series and cutoff, paired with actuals.
+                    window: int = 4, step_days: int = 7, with_croston: bool = False) -> DataFrame:
+    """Naive, MA4 and SN52 for every series and cutoff, paired with actuals; on request CrostonClassic too.
 
     `panel` must be complete per series (one row per week). Naive is y at the
     cutoff, MA4 the mean of the `window` weeks up to the cutoff, SN52 the value
@@ -56,12 +58,16 @@ def native_backtest(panel: DataFrame, cutoffs: list[dt.date], h: int = 13, seaso
     enriched = tagged.withColumn("_naive", F.max(F.when(F.col(DS) == F.col("cutoff"), F.col(Y))).over(w)) \
         .withColumn("_ma", F.avg(F.when(is_train, F.col(Y))).over(w))
     test = enriched.where(~is_train)
+    extra = []
+    if with_croston:
+        test = test.join(croston_at_cutoffs(series_arrays(panel), cutoffs), [ID, "cutoff"])
+        extra = [F.struct(F.lit("CrostonClassic").alias("model"), F.col("croston").alias("y_pred"))]
     return test.select(
         ID, "cutoff", DS,
         F.explode(F.array(
             F.struct(F.lit("Naive").alias("model"), F.col("_naive").alias("y_pred")),
             F.struct(F.lit("MA4").alias("model"), F.col("_ma").alias("y_pred")),
-            F.struct(F.lit("SN52").alias("model"), F.col("_sn").alias("y_pred")),
+            F.struct(F.lit("SN52").alias("model"), F.col("_sn").alias("y_pred")), *extra,
         )).alias("_f"), Y,
     ).select(ID, "cutoff", DS, F.col("_f.model").alias("model"), Y, F.col("_f.y_pred").cast("double").alias("y_pred"))
 
@@ -76,7 +82,7 @@ def conformal_backtest_intervals(panel: DataFrame, cutoffs: list[dt.date], h: in
     quantile. Only data up to each outer cutoff is used.
     """
     all_cuts = sorted({c - dt.timedelta(days=step_days * step * j) for c in cutoffs for j in range(0, inner_windows + 1)})
-    bt = native_backtest(panel, all_cuts, h, step_days=step_days)
+    bt = native_backtest(panel, all_cuts, h, step_days=step_days, with_croston=True)
     bt = bt.withColumn("_h", (F.datediff(F.col(DS), F.col("cutoff")) / step_days).cast("int"))
     bt = bt.withColumn("_ae", F.abs(F.col("y_pred") - F.col(Y)))
     w = Window.partitionBy(ID, "model", "_h").orderBy("cutoff")

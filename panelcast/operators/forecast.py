@@ -202,8 +202,6 @@ def kernel_state(panel: DataFrame, season: int = 52) -> DataFrame:
         y = pdf[Y].to_numpy(dtype=float)
         uid, last = pdf[ID].iloc[0], pdf[DS].iloc[-1]
         rows = []
-        f, az, ap = croston_tuned(y)
-        rows.append((uid, "CrostonOptimized", last, {"forecast": f, "alpha_size": az, "alpha_interval": ap}, None))
         st = holt_winters_fit(y, season)
         if st is not None:
             rows.append((uid, "HW52", last, {"level": st["level"], "trend": st["trend"], "alpha": st["alpha"],

@@ -187,27 +187,6 @@ def spectral_entropy(y: np.ndarray):
     return float(-(p * np.log(p)).sum() / math.log(m)) if m > 1 else None
 
 
-def lag_mutual_information(y: np.ndarray, max_lag: int = 52, bins: int = 8, top: int = 5):
-    """Sum of the `top` largest mutual informations (nats) between y_t and y_{t-k}, k = 1..max_lag."""
-    y = np.asarray(y, dtype=float)
-    lo, hi = y.min(initial=np.inf), y.max(initial=-np.inf)
-    if len(y) == 0 or hi <= lo:
-        return None
-    b = np.minimum(np.floor((y - lo) / (hi - lo) * bins).astype(int), bins - 1)
-    mis = []
-    for k in range(1, max_lag + 1):
-        if len(y) - k < 2:
-            break
-        a, c = b[k:], b[:-k]
-        joint = np.bincount(a * bins + c, minlength=bins * bins).reshape(bins, bins) / len(a)
-        pa, pc = joint.sum(1), joint.sum(0)
-        nz = joint > 0
-        mis.append(float((joint[nz] * np.log(joint[nz] / np.outer(pa, pc)[nz])).sum()))
-    if not mis:
-        return None
-    return float(sum(sorted(mis, reverse=True)[:top]))
-
-
 # ---------------------------------------------------------------- extended features
 
 

@@ -1,30 +1,29 @@
 """Per-series kernel features and the combined series profile.
 
-Kernel features (STL strengths, spectral entropy, lag mutual information and
-the extended feature set) run in one grouped `applyInPandas` pass: each task
-receives whole series in date order. Native features come from
-`panelcast.operators.features` and are joined on the series id; all inputs
-are partitioned by the id, so the joins reuse that partitioning.
+Kernel features (STL strengths, spectral entropy and the extended feature set) run in one grouped `applyInPandas` pass: each task
+receives whole series in date order. All other features of the profile come
+from one pass over series arrays.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.exprs import ratio, safe_corr
 from panelcast.operators import features as FT
+from panelcast.operators.arrays import spread_series
 from panelcast.operators import forecast as _ship  # registers by-value pickling of the package
-from panelcast.operators.kernels import (EXTENDED_FEATURES, extended_features, lag_mutual_information,
-                                         spectral_entropy, stl_strengths)
+from panelcast.operators.kernels import (EXTENDED_FEATURES, extended_features, spectral_entropy,
+                                         stl_strengths)
 
 ID, DS, Y = "unique_id", "ds", "y"
 
 KERNEL_COLUMNS = {
     "stl": [("trend_strength", "double"), ("seasonal_strength", "double")],
     "spectral": [("entropy", "double")],
-    "mi": [("mi_top5", "double")],
     "extended": [(name, "double") for name in EXTENDED_FEATURES],
 }
 
@@ -44,8 +43,6 @@ def kernel_features(panel: DataFrame, which=("stl",), period: int = 52) -> DataF
             row["trend_strength"], row["seasonal_strength"] = stl_strengths(y, period)
         if "spectral" in which:
             row["entropy"] = spectral_entropy(y)
-        if "mi" in which:
-            row["mi_top5"] = lag_mutual_information(y, max_lag=period)
         if "extended" in which:
             row.update(extended_features(y, period))
         return pd.DataFrame([[row.get(ID)] + [np.nan if row.get(c) is None else row.get(c) for c in names]],
@@ -54,33 +51,56 @@ def kernel_features(panel: DataFrame, which=("stl",), period: int = 52) -> DataF
     return panel.select(ID, DS, Y).groupBy(ID).applyInPandas(run, schema)
 
 
-def profile(panel: DataFrame, period: int = 52, include_stl: bool = True, stl: DataFrame | None = None) -> DataFrame:
-    """The 17-feature profile of every series (STL optional).
+def _between(values: str, share: float) -> Column:
+    """The quantile of a sorted array, interpolated linearly; NULL if it is empty."""
+    place = f"(size({values}) - 1) * {share}D"
+    low, high = (f"get({values}, cast({f}({place}) as int))" for f in ("floor", "ceil"))
+    return F.expr(f"{low} + ({place} - floor({place})) * ({high} - {low})")
 
-    `stl` may carry precomputed `unique_id, trend_strength, seasonal_strength`
-    (for example from a stage table), which skips the kernel pass.
+
+def native_profile(series: DataFrame, period: int = 52, block: int = 13, few: int = 10) -> DataFrame:
+    """All features of `profile` but the strengths, from one pass over series arrays.
+
+    What a week needs of others (lags, its block, the quartiles) comes from the array itself, so the
+    weeks go into a single aggregation, for which only the arrays are shuffled.
     """
-    p = panel.select(ID, DS, Y)
-    acf = FT.autocorrelation(p, lags=(1, period))
-    if period != 52:
-        acf = acf.withColumnRenamed(f"acf_lag{period}", "acf_lag52")
-    parts = [
-        acf,
-        FT.intermittency(p),
-        FT.distribution_shape(p),
-        FT.level_volatility(p),
-        FT.iqr_outliers(p),
-    ]
-    if include_stl:
-        parts.insert(0, stl.select(ID, "trend_strength", "seasonal_strength") if stl is not None
-                     else kernel_features(p, ("stl",), period))
-    out = parts[0]
-    for t in parts[1:]:
-        out = out.join(t, ID, "full")
-    if not include_stl:
-        out = out.withColumn("trend_strength", F.lit(None).cast("double")).withColumn(
-            "seasonal_strength", F.lit(None).cast("double"))
-    return out.select(
-        ID, "trend_strength", "seasonal_strength", "acf_lag1", "acf_lag52", "zero_pct", "cv", "cv2", "adi",
-        "demand_class", "skewness", "kurtosis", "log_beneficial", "level_var_corr", "is_heteroscedastic",
-        "n_outliers", "outlier_pct", "has_outliers")
+    ys = spread_series(series).select(ID, F.transform("weeks", lambda w: w[Y]).alias("ys"))
+    known = ys.select(ID, "ys", F.array_sort(F.filter("ys", lambda y: y > 0)).alias("sorted"))
+    # a block's mean and population deviation stand at its last week
+    last = f"(i + 1) % {block} = 0"
+    part = f"slice(ys, i + 2 - {block}, {block})"
+    mean = f"aggregate({part}, 0D, (a, b) -> a + b) / {block}"
+    sd = f"sqrt(aggregate({part}, 0D, (a, b) -> a + pow(b - {mean}, 2)) / {block})"
+    week = f"struct(y, i + 1 as t, get(ys, i - 1) as back1, get(ys, i - {period}) as back2, if({last}, {mean}, null) as bm, if({last}, {sd}, null) as bs)"
+    weeks = known.select(
+        ID, F.size("ys").alias("n"), F.expr("aggregate(ys, 0D, (a, b) -> a + b) / size(ys)").alias("m"),
+        _between("sorted", 0.25).alias("q1"), _between("sorted", 0.75).alias("q3"), F.expr(f"transform(ys, (y, i) -> {week})").alias("w"),
+    ).select(ID, "n", "m", "q1", "q3", F.inline("w"))
+    y, m = F.col("y"), F.col("m")
+    pos, place, fence = F.when(y > 0, y), F.when(y > 0, F.col("t")), 1.5 * (F.col("q3") - F.col("q1"))
+    per = weeks.groupBy(ID).agg(
+        F.first("n").alias("n"), F.first("m").alias("m"), F.stddev_pop(y).alias("sd"), F.sum((y - m) * (y - m)).alias("den"),
+        F.sum((y - m) * (F.col("back1") - m)).alias("s1"), F.sum((y - m) * (F.col("back2") - m)).alias("s2"),
+        F.count_if(y == 0).alias("zeros"), F.count(pos).alias("p"), F.min(place).alias("t1"), F.max(place).alias("tp"),
+        F.var_pop(pos).alias("var"), F.skewness(pos).alias("skew"), F.kurtosis(pos).alias("kurt"),
+        (ratio(F.stddev_pop(F.log1p(pos)), F.avg(F.log1p(pos))) < ratio(F.stddev_pop(pos), F.avg(pos))).alias("log"),
+        F.count("bm").alias("k"), safe_corr("bm", "bs").alias("r"), F.stddev_pop("bm").alias("sm"), F.stddev_pop("bs").alias("ss"),
+        F.count_if((y > 0) & ((y < F.col("q1") - fence) | (y > F.col("q3") + fence))).alias("out"))
+    c = F.col
+    cv, adi = F.when(c("m") > 0, c("sd") / c("m")), F.when(c("p") >= 2, (c("tp") - c("t1")) / (c("p") - 1)).otherwise(c("n").cast("double"))
+    long, enough, moved = (c("n") >= period + few) & (c("den") > 0), c("p") >= few, (c("p") >= few) & (c("var") > 0)
+    level = F.when(c("k") >= 4, F.when((c("sm") == 0) | (c("ss") == 0), 0.0).otherwise(c("r")))
+    share = F.when(enough, c("out") / c("p")).otherwise(0.0)
+    return per.select(
+        ID, F.when(long, c("s1") / c("den")).alias("acf_lag1"), F.when(long, c("s2") / c("den")).alias("acf_lag52"),
+        (c("zeros") / c("n")).alias("zero_pct"), cv.alias("cv"), (cv * cv).alias("cv2"), adi.alias("adi"), FT.demand_class(adi, cv * cv).alias("demand_class"),
+        F.when(moved, c("skew")).alias("skewness"), F.when(moved, c("kurt")).alias("kurtosis"), F.when(enough, F.coalesce("log", F.lit(False))).alias("log_beneficial"),
+        level.alias("level_var_corr"), F.when(c("k") >= 4, F.coalesce(level > 0.5, F.lit(False))).alias("is_heteroscedastic"),
+        F.when(enough, c("out")).otherwise(0).cast("bigint").alias("n_outliers"), share.alias("outlier_pct"), (share > 0.02).alias("has_outliers"))
+
+
+def profile(series: DataFrame, strengths: DataFrame) -> DataFrame:
+    """The 17-feature profile of every series, from its array and `trend_strength` and `seasonal_strength`."""
+    features = native_profile(series)
+    return features.join(strengths.select(ID, "trend_strength", "seasonal_strength"), ID, "left").select(
+        ID, "trend_strength", "seasonal_strength", *[c for c in features.columns if c != ID])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import id_token
+from panelcast.operators import arrays as AR
 from panelcast.operators import features as FT
 from panelcast.operators import profile as PR
 from panelcast.operators import segments as SG
@@ -34,6 +35,12 @@ def filled_weekly(spark: SparkSession, root: str, mode: str = "keep") -> DataFra
     return store.write(out, name, mode="overwrite")
 
 
+def series_arrays(spark: SparkSession, root: str) -> DataFrame:
+    """The gap-filled weekly series as one row each, as a stage table."""
+    store, name = StageStore(spark), prepare._stage_name("series_arrays", root)
+    return store.read(name) if store.exists(name) else store.write(AR.series_arrays(_panel(spark, root)), name)
+
+
 def _panel(spark, root):
     return filled_weekly(spark, root).select(ID, "ds", "y")
 
@@ -79,21 +86,21 @@ def permutation_entropy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_kernel_features(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
-    """STL strengths, spectral entropy and lag mutual information per series, as one stage table.
+    """STL strengths and spectral entropy per series, as one stage table.
 
-    One grouped pass computes all three; every job that needs one of them
+    One grouped pass computes both; every job that needs one of them
     reads the committed stage.
     """
     store = StageStore(spark)
     name = prepare._stage_name("series_kernel_features", root)
     if mode == "keep" and store.exists(name):
         return store.read(name)
-    return store.write(PR.kernel_features(_panel(spark, root), ("stl", "spectral", "mi")), name, mode="overwrite")
+    return store.write(PR.kernel_features(_panel(spark, root), ("stl", "spectral")), name, mode="overwrite")
 
 
 def lag_mutual_information(spark: SparkSession, root: str) -> DataFrame:
     """Sum of the five largest lagged mutual informations (lags 1 to 52)."""
-    return series_kernel_features(spark, root).select(ID, "mi_top5")
+    return AR.lag_mutual_information(series_arrays(spark, root))
 
 
 def spectral_entropy(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +120,7 @@ def extended_features(spark: SparkSession, root: str) -> DataFrame:
 
 def profile_series(spark: SparkSession, root: str) -> DataFrame:
     """The 17-feature profile of every weekly series."""
-    return PR.profile(_panel(spark, root), 52, include_stl=True, stl=stl_strength(spark, root))
+    return PR.profile(series_arrays(spark, root), stl_strength(spark, root))
 
 
 def profile_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +152,7 @@ def diagnostics_table(spark: SparkSession, root: str, mode: str = "keep") -> Dat
     lump = FT.lumpiness(p).select(ID, "lumpiness")
     length = p.groupBy(ID).agg(F.count(F.lit(1)).alias("series_length"))
     out = length
-    for t in (kern, inter, acf, pe, lump):
+    for t in (kern, lag_mutual_information(spark, root), inter, acf, pe, lump):
         out = out.join(t, ID, "left")
     from panelcast.operators.clean import parse_hierarchy
     hier = parse_hierarchy(out.select(ID))

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.operators import arrays as AR
 from panelcast.operators import backtest as BT
 from panelcast.operators import evaluate as E
 from panelcast.operators import forecast as FC
@@ -78,7 +79,13 @@ def _kernel(spark, root, model):
 
 def forecast_croston_tuned(spark: SparkSession, root: str) -> DataFrame:
     """Croston with smoothing constants chosen by one-step squared error."""
-    return _kernel(spark, root, "CrostonOptimized")
+    return _tuned_croston(panel(spark, root))
+
+
+def _tuned_croston(p: DataFrame) -> DataFrame:
+    steps = AR.tuned_croston(AR.series_arrays(p)).select("*", F.explode(F.sequence(F.lit(1), F.lit(H))).alias("h"))
+    return steps.select("unique_id", F.date_add("last_ds", F.col("h") * 7).alias("ds"), F.lit("CrostonOptimized").alias("model"),
+                        F.col("forecast").alias("y_pred"), F.lit(False).alias("used_fallback"))
 
 
 def forecast_holt_winters(spark: SparkSession, root: str) -> DataFrame:
@@ -104,16 +111,16 @@ def forecast_models(spark: SparkSession, root: str) -> DataFrame:
     """
     p = panel(spark, root)
     native = FC.native_forecasts(p, H, models=FC.NATIVE_MODELS).withColumn("used_fallback", F.lit(False))
-    fitted = FC.kernel_forecasts(p, FC.KERNEL_MODELS, H)
-    return native.unionByName(fitted.select("unique_id", "ds", "model", "y_pred", "used_fallback"))
+    fitted = FC.kernel_forecasts(p, [m for m in FC.KERNEL_MODELS if m != "CrostonOptimized"], H)
+    return native.unionByName(_tuned_croston(p)).unionByName(fitted.select("unique_id", "ds", "model", "y_pred", "used_fallback"))
 
 
 def fit_predict(spark: SparkSession, root: str) -> DataFrame:
     """Fitted state per series and model, and 13 forecasts computed from that state by column expressions.
 
     Native states (Naive, MA4, SN52 history, Croston size and interval) come
-    from Spark aggregates; CrostonOptimized and HW52 states come from the
-    kernel pass. Forecasts never refit: they read only the state table.
+    from Spark aggregates, tuned Croston's from a grid search over each series'
+    array, and the HW52 state from the kernel pass. Forecasts never refit: they read only the state table.
     """
     p = panel(spark, root)
     nat = FC.native_state(p)
@@ -128,8 +135,13 @@ def fit_predict(spark: SparkSession, root: str) -> DataFrame:
         )).alias("_m"),
     ).select("unique_id", "last_ds", "h", F.col("_m.model").alias("model"), F.col("_m.params").alias("params"),
              F.lit(None).cast("array<double>").alias("season"))
+    season = F.transform(F.sequence(F.lit(52), F.lit(1)), lambda back: F.element_at("recent", back))
+    yearly = nat.where("n_obs >= 52").select("unique_id", F.lit("SN52").alias("model"), "last_ds", F.create_map(F.lit("n"), F.lit(0.0)).alias("params"), season.alias("season"), h)
+    tuned = AR.tuned_croston(AR.series_arrays(p))
+    params = F.create_map(*[x for c in ("forecast", "alpha_size", "alpha_interval") for x in (F.lit(c), F.col(c))])
+    tuned = tuned.select("unique_id", F.lit("CrostonOptimized").alias("model"), "last_ds", params.alias("params"), F.lit(None).cast("array<double>").alias("season"), h)
     ker = FC.kernel_state(p).select("unique_id", "model", "last_ds", "params", "season", h)
-    state = nat_rows.unionByName(ker)
+    state = nat_rows.unionByName(yearly).unionByName(tuned).unionByName(ker)
     par = F.col("params")
     n = F.element_at(par, F.lit("n"))
     m = F.size(F.col("season"))
@@ -138,6 +150,7 @@ def fit_predict(spark: SparkSession, root: str) -> DataFrame:
             .when(F.col("model") == "CrostonClassic",
                   F.coalesce(F.try_divide(F.element_at(par, F.lit("size")), F.element_at(par, F.lit("interval"))), F.lit(0.0)))
             .when(F.col("model") == "CrostonOptimized", F.element_at(par, F.lit("forecast")))
+            .when(F.col("model") == "SN52", F.element_at(F.col("season"), (F.col("h") - 1) % 52 + 1))
             .when(F.col("model") == "HW52",
                   F.element_at(par, F.lit("level")) + F.col("h") * F.element_at(par, F.lit("trend"))
                   + F.element_at(F.col("season"), (F.pmod((n - 1 + F.col("h")).cast("int"), m) + 1))))

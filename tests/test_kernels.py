@@ -53,13 +53,11 @@ def test_croston():
     assert 0.1 <= az <= 0.3 and 0.1 <= ap <= 0.3 and f > 0
 
 
-def test_spectral_entropy_and_mutual_information():
+def test_spectral_entropy():
     sine = np.sin(2 * np.pi * np.arange(104) / 13)
     noise = np.random.default_rng(0).normal(size=104)
     assert K.spectral_entropy(sine) < K.spectral_entropy(noise)
     assert K.spectral_entropy(np.ones(10)) is None
-    assert K.lag_mutual_information(np.ones(10)) is None
-    assert K.lag_mutual_information(sine) > K.lag_mutual_information(noise)
 
 
 def test_extended_features_are_finite_or_missing():
