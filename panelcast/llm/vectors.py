@@ -74,7 +74,11 @@ def links_in_list(book: Codebook, centre: int, queries: np.ndarray, members: np.
     table = np.zeros((len(queries), len(members)))
     for p in range(PIECES):
         table += squared_distances(own[:, p], book.words[p])[:, codes[p]]
-    a, b = np.nonzero(np.sqrt(table) - error[None, :] <= reach)
+    near = np.sqrt(table) - error[None, :] <= reach
+    if near.sum() * 16 > near.size:
+        # one matrix product is cheaper than so many single ones; it leaves rounding to the exact step
+        near &= queries @ members.T >= least - 1e-9
+    a, b = np.nonzero(near)
     same = np.concatenate([np.einsum("ij,ij->i", queries[a[i : i + 65536]], members[b[i : i + 65536]]) for i in range(0, len(a), 65536)] or [np.zeros(0)])
     return a[same >= least], b[same >= least]
 
@@ -90,24 +94,26 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, vec_id: str = "vec_
     """`vec_id`, `n_links`, `component_id` and `kept` for every row.
 
     Rows link when their labels are equal and not null and the cosine of their vectors is at least
-    `least`. Null, empty and zero vectors, vectors with null or non-finite numbers, and vectors
-    whose length is not the most common one link with nothing, as do rows without an id. Equal
-    vectors are compared once and counted as often as they occur.
+    `least`. Vectors link only with others of the same length. Null, empty and zero vectors and
+    those with null or non-finite numbers link with nothing, as do rows without an id. Equal vectors
+    are compared once and counted as often as they occur.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(label).alias("label"), F.col(vector).cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     usable = rows.where(F.col("id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("v", lambda x: x != 0))
-    common = usable.groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    usable = usable.where(F.size("v") == (common["n"] if common else 0))
+    # vectors of another length are compared among themselves only; zeros change no cosine
+    usable = usable.withColumn("label", F.concat_ws(":", F.size("v"), F.col("label").cast("string")))
+    width = usable.agg(F.coalesce(F.max(F.size("v")), F.lit(0))).first()[0]
+    usable = usable.withColumn("v", F.when(F.size("v") < width, F.concat("v", F.array_repeat(F.lit(0.0), width - F.size("v")))).otherwise(F.col("v")))
     digest = [F.xxhash64("label", "v").alias("digest1"), F.hash("v", "label").alias("digest2")]
     known = usable.select("id", *digest)
     classes = known.groupBy("digest1", "digest2").agg(F.min("id").alias("class"), F.count(F.lit(1)).alias("copies")).checkpoint()
     distinct = usable.join(classes.select(F.col("class").alias("id"), "copies"), "id").select("id", "label", "copies", "v").checkpoint()
-    total = distinct.count()
+    largest = distinct.groupBy("label").count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
     sample = distinct.select("v").orderBy(F.xxhash64("id")).limit(SAMPLE_VECTORS).toArrow().column("v").to_pylist()
     points = _unit(pa.array([np.asarray(v).tobytes() for v in sample], pa.binary())) if sample else np.ones((1, 1))
-    book = spark.sparkContext.broadcast(fit_codebook(points, min(len(points), MOST_LISTS, max(1, int(total**0.5)))))
+    book = spark.sparkContext.broadcast(fit_codebook(points, min(len(points), MOST_LISTS, max(1, int(largest**0.5)))))
     reach = float(np.sqrt(2 - 2 * least)) + 1e-6
     id_type, label_type = distinct.schema["id"].dataType, distinct.schema["label"].dataType
 

@@ -164,13 +164,15 @@ def test_similar_vectors(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(30, 16))
     rows = [(i, [*map(float, centres[i % 30] + rng.normal(size=16) * 0.12)], i % 2) for i in range(400)]
-    odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, rows[0][1], None), (904, rows[0][1], 0), (905, [1.0], 0)]
+    # a second width, whose vectors are also beginnings of longer ones
+    rows += [(500 + i, rows[i][1][:9], i % 2) for i in range(100)] + [(700 + i, [*rows[i][1][:9], *[0.0] * 7], i % 2) for i in range(50)]
+    odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, rows[0][1], None), (904, rows[0][1], 0), (905, [1.0], 0), (906, [], 0)]
     got = {r[0]: tuple(r[1:]) for r in vectors.similar_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()}
     usable = [*rows, odd[4]]
-    ids, label = np.array([r[0] for r in usable]), np.array([r[2] for r in usable])
-    unit = np.array([r[1] for r in usable])
+    ids, label, width = (np.array([f(r) for r in usable]) for f in (lambda r: r[0], lambda r: r[2], lambda r: len(r[1])))
+    unit = np.array([[*r[1], *[0.0] * (16 - len(r[1]))] for r in usable])
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    near = (unit @ unit.T >= 0.98) & (label[:, None] == label)
+    near = (unit @ unit.T >= 0.98) & (label[:, None] == label) & (width[:, None] == width)
     root = ids.copy()
     for _ in range(len(ids)):
         root = np.where(near, root[None, :], 10**6).min(axis=1)
