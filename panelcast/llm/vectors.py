@@ -25,7 +25,7 @@ from .components import components
 #: vectors that centroids and codebooks are fitted on at most
 SAMPLE_VECTORS = 16_000
 MOST_LISTS = 4_096
-BLOCK_VECTORS = 1_000
+BLOCK_VECTORS, BLOCK_VISITS = 1_000, 4_000
 PIECES, CODES = 8, 64
 
 
@@ -137,12 +137,14 @@ def similar_vectors(vectors: DataFrame, least: float = 0.98, vec_id: str = "vec_
 
     schema = T.StructType([T.StructField("id", id_type), T.StructField("label", label_type), T.StructField("copies", T.LongType()), T.StructField("v", T.BinaryType()), T.StructField("list", T.IntegerType()), T.StructField("home", T.BooleanType())])
     visits = distinct.repartition(F.col("id")).mapInArrow(visit, schema)
-    # members of a long list are dealt into blocks, and so are its visitors; each pair of blocks is one task
-    sizes = visits.groupBy("label", "list").agg(F.count(F.lit(1)).alias("n")).select("label", "list", F.ceil(F.col("n") / BLOCK_VECTORS).cast("int").alias("blocks")).checkpoint()
-    dealt = visits.join(sizes, ["label", "list"]).withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    as_query = dealt.select("id", "label", "copies", "v", "list", F.lit(False).alias("member"), F.col("own").alias("q"), every.alias("m"))
-    as_member = dealt.where("home").select("id", "label", "copies", "v", "list", F.lit(True).alias("member"), every.alias("q"), F.col("own").alias("m"))
+    # a long list's members are dealt into blocks, and so are its visitors; each pair of blocks is one
+    # task. Few lists have more than one block of members, so hardly a visitor is copied
+    sizes = visits.groupBy("label", "list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_VISITS).cast("int").alias("qs"), F.ceil(F.count_if("home") / BLOCK_VECTORS).cast("int").alias("ms")).where("ms > 0").checkpoint()
+    dealt = visits.join(sizes, ["label", "list"])
+    own = {n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int") for n in ("qs", "ms")}
+    every = {n: F.explode(F.sequence(F.lit(0), F.col(n) - 1)) for n in ("qs", "ms")}
+    as_query = dealt.select("id", "label", "copies", "v", "list", F.lit(False).alias("member"), own["qs"].alias("q"), every["ms"].alias("m"))
+    as_member = dealt.where("home").select("id", "label", "copies", "v", "list", F.lit(True).alias("member"), every["qs"].alias("q"), own["ms"].alias("m"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
