@@ -316,6 +316,16 @@ def enrich_backtest(backtest: DataFrame) -> DataFrame:
                            e.alias("error"), F.abs(e).alias("abs_error"))
 
 
+def best_model_per_class(backtest: DataFrame, classes: DataFrame) -> DataFrame:
+    """`demand_class`, `model` and `wmape` of the model with the lowest WMAPE on the series of each class.
+
+    Errors net within a series and fold. A class without sales in the backtest has no best model.
+    """
+    folds = fold_totals(evaluation_rows(backtest), ["unique_id"]).join(classes.where("demand_class is not null"), "unique_id")
+    per = folds.groupBy("demand_class", "model").agg(ratio(F.sum("abs_error"), F.sum("sum_actual")).alias("wmape")).where("wmape is not null")
+    return per.groupBy("demand_class").agg(F.min(F.struct("wmape", "model")).alias("_best")).select("demand_class", "_best.model", "_best.wmape")
+
+
 def live_accuracy(forecasts: DataFrame, actuals: DataFrame, last_week: dt.date | None, anchor: str = ANCHOR) -> DataFrame:
     """`n_series`, `wmape`, `bias` and `fva` per model and weeks since `last_week`.
 

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import bround_to, safe_corr, sample_skew
 from panelcast.operators import quality as Q
+from panelcast.operators.evaluate import best_model_per_class
 from panelcast.operators.timeline import date_extremes as _extremes
 from panelcast.operators.quantiles import exact_quantiles
 from panelcast.plans import prepare
+from panelcast.plans.forecasting import backtest_native
 from panelcast.sources.tables import read_table
 
 ID, DS, Y = "unique_id", "ds", "y"
@@ -64,8 +66,12 @@ def check_panel(spark: SparkSession, root: str) -> DataFrame:
     Stored order is the order of the Parquet files by path, and of the rows
     inside each file.
     """
+    return _stored_order(read_table(spark, root, "demand_daily"), step_days=1)
+
+
+def _stored_order(table: DataFrame, step_days: int) -> DataFrame:
     stored = F.struct("_metadata.file_path", "_metadata.row_index").alias("_order")
-    return Q.check_panel(read_table(spark, root, "demand_daily").select(ID, DS, stored), "_order", step_days=1)
+    return Q.check_panel(table.select(ID, DS, stored), "_order", step_days)
 
 
 def check_calendar(spark: SparkSession, root: str) -> DataFrame:
@@ -126,6 +132,7 @@ def prepared_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return Q.report({
         "target": Q.check_target_prepared(core),
         "timeline": Q.check_timeline(core, 7),
+        "panel": _stored_order(p, step_days=7),
         "calendar_join": Q.check_calendar_join(p, indicators=("snap_CA",)),
         "readiness": Q.check_readiness(core, 7),
         "flags": Q.panel_flags(core),
@@ -151,7 +158,8 @@ def _row(section, key, status, value, detail=None):
 def score_checks(spark: SparkSession, root: str) -> DataFrame:
     """Feature bands, feature flags, core summaries, score validation, portfolio character and score flags.
 
-    All statistics come from one aggregation over the per-series table.
+    All statistics come from one aggregation over the per-series table. Each demand
+    class also gets the model that did best on its series in the native backtest.
     Flag rows appear only when they hold.
     """
     from panelcast.plans.features import diagnostics_table as diagnostics
@@ -233,11 +241,9 @@ def score_checks(spark: SparkSession, root: str) -> DataFrame:
     character = (F.when((sm < 0.35) & (cm > 0.40), F.lit("chaos-dominant"))
                  .when((sm > 0.45) & (cm < 0.35), F.lit("structure-dominant")).otherwise(F.lit("mixed")))
     rows.append(_row("portfolio_character", "character", "info", None, character))
-    families = {"Smooth": "exponential smoothing and ARIMA", "Erratic": "robust smoothing with wide intervals",
-                "Intermittent": "Croston-type methods", "Lumpy": "Croston-type methods or aggregation"}
-    for cls, fam in families.items():
-        rows.append(F.when(share(f"cls_{cls}") > 0.05, _row("portfolio_character", f"method:{cls}", "info",
-                                                           share(f"cls_{cls}"), fam)))
+    # at most one row per demand class
+    for best in best_model_per_class(backtest_native(spark, root, mode="keep"), t.select(ID, "demand_class")).collect():
+        rows.append(_row("portfolio_character", f"best_model:{best['demand_class']}", "info", best["wmape"], best["model"]))
     flags = [
         ("high_entropy", share("ent_hi") > 0.5, "warn", share("ent_hi")),
         ("intermittent", share("adi_hi") > 0.3, "warn", share("adi_hi")),
