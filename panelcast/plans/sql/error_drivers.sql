@@ -1,8 +1,5 @@
 WITH {{rows}},
-price AS (SELECT store_id, item_id, wm_yr_wk, max(sell_price) AS p FROM shelf_prices WHERE sell_price IS NOT NULL GROUP BY ALL),
-usual AS (
-  SELECT *, median(p) OVER (PARTITION BY store_id, item_id ORDER BY wm_yr_wk ROWS BETWEEN 13 PRECEDING AND 1 PRECEDING) AS m FROM price
-),
+{{price}},
 r AS (
   SELECT *, y_pred - y AS e, string_split(unique_id, '_') AS t,
     quantile_cont(abs(y_pred - y), 0.9) OVER (PARTITION BY unique_id, model) AS q

@@ -1,13 +1,5 @@
-WITH {{clean}}, {{weekly}}, {{zero_filled}}, {{horizon}},
-p AS (SELECT unique_id, ds, y, row_number() OVER (PARTITION BY unique_id ORDER BY ds) AS pos FROM zf),
-d AS (SELECT unique_id, pos, y, pos - coalesce(lag(pos) OVER (PARTITION BY unique_id ORDER BY pos), 0) AS q FROM p WHERE y > 0),
-s AS (
-  SELECT unique_id,
-    list_reduce(list({'z': y, 'p': CAST(q AS DOUBLE)} ORDER BY pos),
-                lambda acc, x: {'z': acc.z + 0.1 * (x.z - acc.z), 'p': acc.p + 0.1 * (x.p - acc.p)}) AS st
-  FROM d GROUP BY 1
-),
+WITH {{clean}}, {{weekly}}, {{zero_filled}}, {{horizon}}, {{croston}},
 a AS (SELECT unique_id, max(ds) AS t FROM zf GROUP BY 1)
 SELECT a.unique_id, CAST(a.t + 7 * hz.h AS DATE) AS ds, 'CrostonClassic' AS model,
   coalesce(s.st.z / s.st.p, 0.0) AS y_pred
-FROM a CROSS JOIN hz LEFT JOIN s USING (unique_id)
+FROM a CROSS JOIN hz LEFT JOIN croston s USING (unique_id)
