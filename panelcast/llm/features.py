@@ -40,5 +40,12 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def sample(rows: DataFrame, doc_id: str, most: int) -> DataFrame:
-    """At most `most` rows, chosen by a hash of the id, so the choice does not depend on partitions."""
-    return rows.orderBy(F.xxhash64(F.lit("sample"), doc_id), doc_id).limit(most)
+    """At most `most` rows, chosen by a hash of the id, so the choice does not depend on partitions.
+
+    Only hashes below a limit are sorted. It lets about twice as many rows pass as are wanted, whatever
+    the size of the table, so no task receives a share of every other one.
+    """
+    order, share = F.xxhash64(F.lit("sample"), doc_id), 2 * most / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(order < int(share * 2**64) - 2**63)
+    return rows.orderBy(order, doc_id).limit(most)

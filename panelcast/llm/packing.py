@@ -4,7 +4,8 @@ Documents longer than a sequence are cut into full sequences, with a shorter fir
 short pieces are dealt at random into blocks, and each block is packed on its own: best fit first,
 then a local search that moves documents from the emptiest sequence into gaps of fuller ones, or
 exchanges one or two of its documents for a smaller one there. Every step raises the sum of squared
-fills, until sequences run empty and no step is left.
+fills, until sequences run empty and no step is left. The underfull sequences of all blocks are then
+packed again together, in ever fewer blocks, so that few are left in all and not a few per block.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ from pyspark.sql import types as T
 from .tokencount import PIECES, byte_characters, read_vocabulary
 from .words import with_text_columns
 
-#: short pieces per block; a block leaves about one sequence partly filled
+#: short pieces per block
 BLOCK_PIECES = 5_000
+#: more rounds than any corpus needs; keeps their sequence ids apart
+ROUNDS = 64
 
 PIECE_TYPE = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("length", T.LongType()), T.StructField("ids_crc32", T.LongType())]))
 
@@ -144,18 +147,35 @@ def pack(docs: DataFrame, vocabulary_path: str, capacity: int = 2048, doc_id: st
     blocks = max(1, round(pieces.where(F.col("length") < capacity).count() / BLOCK_PIECES))
     wide = "doc_id " + pieces.schema["doc_id"].dataType.simpleString() + ", piece int, start long, length long, ids_crc32 long"
 
-    def pack_block(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["length", "ids_crc32", "doc_id", "piece"], kind="stable", ignore_index=True)
-        lengths = rows["length"].to_numpy()
-        bins = empty_bins(lengths, best_fit(lengths, capacity), capacity)
-        order = np.argsort(bins, kind="stable")
-        rows, bins, lengths = rows.iloc[order], bins[order], lengths[order]
-        new = np.append(True, bins[1:] != bins[:-1])
-        before = np.cumsum(lengths) - lengths
-        local = np.cumsum(new) - 1
-        return rows.assign(sequence_id=local * blocks + rows["block"].to_numpy(), offset=before - before[new][local]).drop(columns="block")
-
-    block = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)).cast("long").alias("block")
-    short = pieces.where(F.col("length") < capacity).select("*", block).groupBy("block").applyInPandas(pack_block, wide + ", sequence_id long, offset long")
-    full = pieces.where(F.col("length") == capacity).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    return short.unionByName(full)
+    def pack_blocks(rows: DataFrame, blocks: int, round_: int) -> DataFrame:
+        def pack_block(rows: pd.DataFrame) -> pd.DataFrame:
+            rows = rows.sort_values(["length", "ids_crc32", "doc_id", "piece"], kind="stable", ignore_index=True)
+            lengths = rows["length"].to_numpy()
+            bins = empty_bins(lengths, best_fit(lengths, capacity), capacity)
+            order = np.argsort(bins, kind="stable")
+            rows, bins, lengths = rows.iloc[order], bins[order], lengths[order]
+            new = np.append(True, bins[1:] != bins[:-1])
+            before = np.cumsum(lengths) - lengths
+            local = np.cumsum(new) - 1
+            fill, count = np.bincount(local, weights=lengths), np.bincount(local)
+            emptiest = np.argsort(fill, kind="stable")
+            # at most half of the pieces, so that every round has less to pack
+            again = np.zeros(len(fill), bool)
+            again[emptiest] = (fill[emptiest] < capacity) & (np.cumsum(count[emptiest]) <= len(rows) / 2)
+            ids = (local * blocks + rows["block"].to_numpy()) * ROUNDS + round_
+            return rows.assign(sequence_id=ids, offset=before - before[new][local], again=again[local]).drop(columns="block")
+
+        block = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(blocks)).cast("long").alias("block")
+        return rows.select("*", block).groupBy("block").applyInPandas(pack_block, wide + ", sequence_id long, offset long, again boolean")
+
+    out = pieces.where(F.col("length") == capacity).select("*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    short = pieces.where(F.col("length") < capacity)
+    for round_ in range(ROUNDS):
+        packed = pack_blocks(short, blocks, round_)
+        if blocks == 1 or round_ == ROUNDS - 1:
+            break
+        packed = packed.checkpoint()
+        out = out.unionByName(packed.where("not again").drop("again"))
+        short = packed.where("again").select(*pieces.columns)
+        blocks = max(1, round(short.count() / BLOCK_PIECES))
+    return out.unionByName(packed.drop("again"))

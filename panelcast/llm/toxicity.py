@@ -133,7 +133,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     texts = docs.select("doc_id", "text").where(fold("doc_id", 4) != 2)
     toxic = sample(usable.where("toxic = 1").select("doc_id"), "doc_id", SAMPLE_TOXIC).withColumn("confirmed", F.lit(True))
     other = sample(texts.select("doc_id"), "doc_id", SAMPLE_UNLABELLED).withColumn("confirmed", F.lit(False))
-    rows = texts.join(F.broadcast(toxic.union(other)), "doc_id")
+    # an id that was delivered many times still gives one row
+    rows = texts.join(F.broadcast(toxic.union(other)), "doc_id").dropDuplicates(["doc_id", "confirmed"])
     return fit_toxicity(rows, "text", "confirmed", "doc_id", float(np.clip(prior, 0.001, 0.9)))
 
 
