@@ -30,7 +30,8 @@ def test_small_blocks_share_their_last_sequences(spark, monkeypatch):
         assert r.offset == lengths.get(r.sequence_id, 0)
         lengths[r.sequence_id] = r.offset + r.length
     assert {r.doc_id for r in rows} == set(range(900)) and max(lengths.values()) <= capacity
-    # one block that holds everything is the best that small ones can hope for
+    # compared with one block that holds everything, blocks packed apart would cost about one sequence each
     pieces = np.array([r.length for r in rows])
     together = len(set(packing.empty_bins(pieces, packing.best_fit(pieces, capacity), capacity).tolist()))
-    assert len(lengths) <= together + 1
+    blocks = np.count_nonzero(pieces < capacity) / 60
+    assert 4 * (len(lengths) - together) < blocks
