@@ -1,14 +1,28 @@
 """Operators on whole series held as arrays: one row per series, so no later step shuffles weeks again.
 
-A series is bounded by its number of weeks. All computations are Spark expressions.
+A series is bounded by its number of weeks. What a formula allows is a Spark expression; work on every
+pair of weeks or constants runs as NumPy kernels on many series at once (`map_series`).
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import sys
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+import panelcast
+from panelcast.operators.kernels import croston_fits, lag_information
+
+# ship the package's functions with the task closures, so workers need no install; code that runs
+# inside tasks therefore refers to functions by name, never through a module object
+cloudpickle.register_pickle_by_value(sys.modules[panelcast.__name__])
 
 ID, DS, Y = "unique_id", "ds", "y"
 #: smoothing constants that tuned Croston tries for demand sizes and for intervals
@@ -27,65 +41,78 @@ def spread_series(series: DataFrame) -> DataFrame:
     return series.repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col(ID))
 
 
+def panel_arrays(panel: DataFrame) -> DataFrame:
+    """Series arrays of a panel for `map_series`: its rows are dealt by series once, and arrays never move."""
+    return series_arrays(spread_series(panel.select(ID, DS, Y)))
+
+
+def _column(values: np.ndarray | list, depth: int) -> pa.Array:
+    """One value per row; NaN is NULL. A further axis than `depth` makes lists."""
+    if isinstance(values, list):
+        return pa.array(values)
+    flat = pa.array(values.ravel(), from_pandas=True)
+    if values.ndim <= depth:
+        return flat
+    return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, values.shape[-1], dtype=np.int32), flat)
+
+
+def map_series(series: DataFrame, run: Callable[[np.ndarray, np.ndarray], dict | None], schema: str, at_once: int = 64) -> DataFrame:
+    """The id and last date of every series with what `run` finds for it.
+
+    `run(days, ys)` gets up to `at_once` series of equal length as the rows of two arrays, their dates as
+    days since 1970 and their values, and returns the columns of `schema`. Each has one entry per series or,
+    with a second axis, the same number of rows for every series; a third axis makes lists. A result of
+    None leaves these series out.
+    """
+    table = series.select(ID, "last_ds", F.transform("weeks", lambda w: F.unix_date(w[DS])).alias("days"), F.transform("weeks", lambda w: w[Y]).alias("ys"))
+    fields = T.StructType(table.schema.fields[:2] + T.StructType.fromDDL(schema).fields)
+
+    def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            lists = part.column("ys")
+            starts, sizes = np.asarray(lists.offsets)[:-1], np.asarray(lists.value_lengths())
+            first = np.asarray(part.column("days").offsets)[:-1]
+            ys = lists.values.to_numpy(zero_copy_only=False).astype(float)
+            days = part.column("days").values.to_numpy(zero_copy_only=False)
+            for n in np.unique(sizes):
+                equal = np.flatnonzero(sizes == n)
+                for lo in range(0, len(equal), at_once):
+                    rows = equal[lo:lo + at_once]
+                    found = run(days[first[rows, None] + np.arange(n)], ys[starts[rows, None] + np.arange(n)])
+                    if found is None:
+                        continue
+                    shapes = [v.shape for v in found.values() if isinstance(v, np.ndarray)]
+                    each = shapes[0][1] if len(shapes[0]) > 1 else 1
+                    at = pa.array(np.repeat(rows, each))
+                    columns = [part.column(c).take(at) for c in (ID, "last_ds")] + [_column(v, len(shapes[0])) for v in found.values()]
+                    yield pa.RecordBatch.from_arrays(columns, names=fields.names)
+
+    return table.mapInArrow(batches, fields)
+
+
 def lag_mutual_information(series: DataFrame, lags: int = 52, bins: int = 8, top: int = 5) -> DataFrame:
     """`mi_top5`: the sum of the `top` largest mutual informations (nats) between a series and its lags.
 
     Values are put in `bins` equal steps between the series' least and largest, and pairs of steps are
-    counted per lag. NULL for constant series and those too short for two pairs. All groups contain
-    the series id, so the rows of `series` are shuffled at most once.
+    counted per lag. NULL for constant series and those too short for two pairs.
     """
-    series = spread_series(series)
-    step = F.transform("weeks", lambda w: F.least(F.floor((w[Y] - F.col("least")) / (F.col("most") - F.col("least")) * bins), F.lit(bins - 1)).cast("int"))
-    steps = series.where("most > least").select(ID, step.alias("b")).withColumn("lag", F.explode(F.sequence(F.lit(1), F.lit(lags))))
-    n = F.size("b") - F.col("lag")
-    pairs = F.zip_with(F.slice("b", F.col("lag") + 1, n), F.slice("b", F.lit(1), n), lambda now, then: now * bins + then)
-    counts = steps.where(n >= 2).select(ID, "lag", F.explode(pairs).alias("pair")).groupBy(ID, "lag", "pair").agg(F.count(F.lit(1)).alias("n"))
-
-    def spread(count):
-        return F.coalesce(F.when(count > 0, count * F.log(count)), F.lit(0.0))
+    def run(_, ys):
+        return {"mi_top5": lag_information(ys, lags, bins, top)}
 
-    # over counts c of pairs, with row sums r and column sums s: sum(p ln(p / (p_r p_s))) =
-    # (sum(c ln c) - sum(r ln r) - sum(s ln s)) / n + ln n
-    margins = sum((spread(F.sum(F.when(side == k, F.col("n")))) for side in (F.expr(f"pair div {bins}"), F.col("pair") % bins) for k in range(bins)), F.lit(0.0))
-    total = F.sum("n")
-    per_lag = counts.groupBy(ID, "lag").agg(((F.sum(spread(F.col("n"))) - margins) / total + F.log(total)).alias("mi"))
-    best = F.slice(F.sort_array(F.collect_list("mi"), asc=False), 1, top)
-    return series.select(ID).join(per_lag.groupBy(ID).agg(F.aggregate(best, F.lit(0.0), lambda a, b: a + b).alias("mi_top5")), ID, "left")
+    return map_series(spread_series(series), run, "mi_top5 double").drop("last_ds")
 
 
 def tuned_croston(series: DataFrame, grid: list[float] = CROSTON_GRID) -> DataFrame:
     """Croston's forecast with the two constants of `grid` that fit a series best.
 
-    The smoothed size depends on one constant and the smoothed interval on the other, so one fold over
-    the demands per constant gives both after every demand. Each pair of constants is then judged by
-    the squared errors of its one-step forecasts from the first demand on, added up in one aggregation.
-    Weeks up to the next demand all have the same forecast, so they count at once. Of equal pairs the
-    smallest constants win. A series without demand has the forecast 0.
+    Each pair of constants is judged by the squared errors of its one-step forecasts from the first demand
+    on. Of equal pairs the smallest constants win. Weeks with more returns than sales count as weeks
+    without demand. A series without demand has the forecast 0.
     """
-    at = F.transform("weeks", lambda w, i: F.struct((i + 1).cast("double").alias("t"), w[Y].alias(Y)))
-    found = spread_series(series).select(ID, "last_ds", F.size("weeks").alias("n"), F.filter(at, lambda w: w[Y] > 0).alias("d"))
-    gaps = F.expr("transform(d, (x, i) -> struct(x.y as y, x.t - if(i = 0, 0D, d[i - 1].t) as q))")
-    demands = found.select(ID, "last_ds", gaps.alias("d"), F.expr("n - try_element_at(d, -1).t").alias("rest"))
-    some = demands.where(F.size("d") > 0)
-    constants = F.array(*map(F.lit, grid))
-    fold = """transform(constants, g -> aggregate(slice(d, 2, size(d)), struct(array(d[0].y) as zs, array(d[0].q) as ps),
-        (s, x) -> struct(concat(s.zs, array(s.zs[size(s.zs) - 1] + g * (x.y - s.zs[size(s.zs) - 1]))) as zs,
-                         concat(s.ps, array(s.ps[size(s.ps) - 1] + g * (x.q - s.ps[size(s.ps) - 1]))) as ps)))"""
-    smoothed = some.withColumn("constants", constants).select(ID, "d", "rest", F.expr(fold).alias("paths"))
-    # after each demand: the weeks to the next one and its size; after the last one the weeks that are left
-    steps = smoothed.select(ID, F.expr("""inline(transform(d, (x, i) -> struct(
-        transform(paths, c -> c.zs[i]) as zs, transform(paths, c -> c.ps[i]) as ps,
-        coalesce(get(d, i + 1).q, rest) as q, coalesce(get(d, i + 1).y, 0D) as y)))"""))
-    rows = steps.select(ID, "q", "y", *[F.col("ps")[k].alias(f"p{k}") for k in range(len(grid))], F.posexplode("zs").alias("a", "z"))
-    f = [F.col("z") / F.col(f"p{k}") for k in range(len(grid))]
-    errors = rows.groupBy(ID, "a").agg(F.sum(F.col("y") * F.col("y")).alias("yy"), *[F.sum(x * (F.col("q") * x - 2 * F.col("y"))).alias(f"e{k}") for k, x in enumerate(f)])
-    tried = F.array(*[F.struct(F.round(F.col(f"e{k}") + F.col("yy"), 9).alias("sse"), F.col("a"), F.lit(k).alias("b")) for k in range(len(grid))])
-    best = errors.groupBy(ID).agg(F.min(F.array_min(tried)).alias("best")).withColumn("constants", constants)
-    chosen = demands.join(best.select(ID, F.expr("constants[best.a]").alias("a"), F.expr("constants[best.b]").alias("b")), ID, "left")
-    last = """aggregate(slice(d, 2, size(d)), struct(d[0].y as z, d[0].q as p),
-        (s, x) -> struct(s.z + a * (x.y - s.z) as z, s.p + b * (x.q - s.p) as p), s -> s.z / s.p)"""
-    return chosen.select(ID, "last_ds", F.when(F.size("d") > 0, F.expr(last)).otherwise(0.0).alias("forecast"),
-                         F.coalesce("a", F.lit(grid[0])).alias("alpha_size"), F.coalesce("b", F.lit(grid[0])).alias("alpha_interval"))
+    def run(_, ys):
+        return dict(zip(("forecast", "alpha_size", "alpha_interval"), croston_fits(np.maximum(ys, 0), grid)))
+
+    return map_series(spread_series(series), run, "forecast double, alpha_size double, alpha_interval double")
 
 
 def croston_at_cutoffs(series: DataFrame, cutoffs: list[dt.date], alpha: float = 0.1) -> DataFrame:

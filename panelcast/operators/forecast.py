@@ -10,28 +10,20 @@ Native models are Spark expressions over each series' latest rows:
   recursion: z = (1 - a)^(m-1) d_1 + sum_{i>=2} a (1 - a)^(m-i) d_i.
 
 Fitted models (CrostonOptimized, HW52, AutoTheta, AutoETS) run as NumPy
-kernels inside one grouped `applyInPandas` pass per series; a failed or
+kernels on many series at once, in one pass over series arrays; a failed or
 impossible fit falls back to Naive and says so in `used_fallback`.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import sys
-
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-import panelcast
-from panelcast.operators.kernels import (croston, croston_tuned, ets_forecast, holt_winters_fit,
-                                         holt_winters_forecast, theta_forecast)
-
-# ship the package's functions with the task closures, so workers need no install; code that runs
-# inside grouped tasks therefore refers to functions by name, never through a module object
-cloudpickle.register_pickle_by_value(sys.modules[panelcast.__name__])
+from panelcast.operators.arrays import map_series, panel_arrays
+from panelcast.operators.kernels import (croston, croston_fits, ets_forecasts, holt_winters_fits,
+                                         holt_winters_forecast, theta_forecasts)
 
 ID, DS, Y = "unique_id", "ds", "y"
 NATIVE_MODELS = ("Naive", "MA4", "SN52", "CrostonClassic")
@@ -92,122 +84,93 @@ def native_forecasts(panel: DataFrame, h: int = 13, season: int = 52, models=NAT
 # ---------------------------------------------------------------- kernel models
 
 
-def _kernel_forecast(model: str, y: np.ndarray, h: int, season: int):
-    """(forecast array, used_fallback) for one fitted model."""
-    n = len(y)
-    naive = np.full(h, y[-1] if n else np.nan)
-    try:
-        if model == "CrostonOptimized":
-            return np.full(h, croston_tuned(y)[0]), False
-        if model == "CrostonClassic":
-            return np.full(h, croston(y)), False
-        if model == "Naive":
-            return naive, False
-        if model == "MA4":
-            return np.full(h, y[-4:].mean() if n else np.nan), False
-        if model == "SN52":
-            if n < season:
-                return np.full(h, np.nan), False
-            idx = n - season + (np.arange(h) % season)
-            return y[idx], False
-        if model == "HW52":
-            st = holt_winters_fit(y, season)
-            if st is None:
-                return naive, True
-            return holt_winters_forecast(st, h), False
-        if model == "AutoTheta":
-            return theta_forecast(y, h, season)[0], False
-        if model == "AutoETS":
-            fc, form = ets_forecast(y, h, season)
-            return fc, form == "fallback"
-    except (ValueError, FloatingPointError, np.linalg.LinAlgError):
-        return naive, True
+def _kernel_forecast(model: str, ys: np.ndarray, h: int, season: int) -> tuple[np.ndarray, np.ndarray]:
+    """Forecasts of one fitted model for each row of `ys`, and which rows fell back to Naive."""
+    count, n = ys.shape
+    naive = np.repeat(ys[:, -1:], h, axis=1)
+    fallback = np.zeros(count, dtype=bool)
+    if model == "Naive":
+        return naive, fallback
+    if model == "MA4":
+        return np.repeat(ys[:, -4:].mean(axis=1, keepdims=True), h, axis=1), fallback
+    if model == "SN52":
+        return (ys[:, n - season + np.arange(h) % season] if n >= season else np.full((count, h), np.nan)), fallback
+    if model == "CrostonClassic":
+        return np.repeat([[croston(y)] for y in ys], h, axis=1), fallback
+    if model == "CrostonOptimized":
+        return np.repeat(croston_fits(ys)[0][:, None], h, axis=1), fallback
+    if model == "HW52":
+        fits = holt_winters_fits(ys, season)
+        return (naive, ~fallback) if fits is None else (holt_winters_forecast(fits, h), fallback)
+    if model == "AutoTheta":
+        known = np.isfinite(ys).all(axis=1)
+        return np.where(known[:, None], theta_forecasts(np.where(known[:, None], ys, 0.0), h, season)[0], naive), ~known
+    if model == "AutoETS":
+        fc, form = ets_forecasts(ys, h, season)
+        return fc, form == "fallback"
     raise ValueError(f"unknown model {model!r}")
 
 
 def kernel_forecasts(panel: DataFrame, models=KERNEL_MODELS, h: int = 13, season: int = 52,
                      step_days: int = 7) -> DataFrame:
-    """Fit each model on each whole series and forecast h steps (one grouped pass per series)."""
+    """Fit each model on each whole series and forecast h steps (one pass over series arrays)."""
     models = list(models)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(DS)
-        y = pdf[Y].to_numpy(dtype=float)
-        last = pdf[DS].iloc[-1]
-        dates = [last + pd.Timedelta(days=step_days * (i + 1)) for i in range(h)]
-        out = []
-        for m in models:
-            fc, fb = _kernel_forecast(m, y, h, season)
-            out.append(pd.DataFrame({ID: pdf[ID].iloc[0], DS: dates, "model": m,
-                                     "y_pred": np.asarray(fc, dtype=float), "used_fallback": fb}))
-        return pd.concat(out, ignore_index=True)
+    def run(days: np.ndarray, ys: np.ndarray) -> dict:
+        found = [_kernel_forecast(m, ys, h, season) for m in models]
+        dates = np.tile(days[:, -1:] + step_days * np.arange(1, h + 1), len(models))
+        return {DS: dates.astype("datetime64[D]"), "model": np.repeat(models, h).tolist() * len(ys),
+                "y_pred": np.hstack([fc for fc, _ in found]).astype(float), "used_fallback": np.repeat(np.stack([fb for _, fb in found], axis=1), h, axis=1)}
 
-    return panel.select(ID, DS, Y).groupBy(ID).applyInPandas(
-        run, FORECAST_SCHEMA + ", used_fallback boolean")
+    return map_series(panel_arrays(panel), run, "ds date, model string, y_pred double, used_fallback boolean").drop("last_ds")
 
 
 def kernel_backtest(panel: DataFrame, cutoffs: list, models=ALL_MODELS, h: int = 13, season: int = 52,
                     input_size: int | None = 156, step_days: int = 7) -> DataFrame:
-    """Rolling-origin backtest of every model on every series, one grouped pass per series.
+    """Rolling-origin backtest of every model on every series, one pass over series arrays.
 
-    Each task receives one whole series and refits every model at every
-    cutoff on at most `input_size` periods ending at the cutoff, so the panel
-    is shuffled once rather than once per fold. Output pairs each forecast with
+    Every model is refitted at every cutoff on at most `input_size` periods
+    ending at the cutoff, for many series at once, so the panel is shuffled
+    once rather than once per fold. Output pairs each forecast with
     the actual: `unique_id, cutoff, ds, model, y, y_pred, used_fallback`.
     """
     models = list(models)
-    cut = [pd.Timestamp(c).date() for c in cutoffs]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(DS)
-        dates = pdf[DS].to_numpy()
-        y = pdf[Y].to_numpy(dtype=float)
-        lookup = dict(zip(dates, y))
-        uid = pdf[ID].iloc[0]
-        cols = {"cutoff": [], DS: [], "model": [], Y: [], "y_pred": [], "used_fallback": []}
-        for c in cut:
-            train_mask = dates <= c
-            ty = y[train_mask]
-            if input_size is not None:
-                ty = ty[-input_size:]
-            if len(ty) == 0:
-                continue
-            tdates = [c + dt.timedelta(days=step_days * (i + 1)) for i in range(h)]
-            actual = np.array([lookup.get(d, np.nan) for d in tdates], dtype=float)
-            for m in models:
-                fc, fb = _kernel_forecast(m, ty, h, season)
-                cols["cutoff"] += [c] * h
-                cols[DS] += tdates
-                cols["model"] += [m] * h
-                cols[Y].append(actual)
-                cols["y_pred"].append(np.asarray(fc, dtype=float))
-                cols["used_fallback"] += [fb] * h
-        n = len(cols["cutoff"])
-        return pd.DataFrame({
-            ID: [uid] * n, "cutoff": cols["cutoff"], DS: cols[DS], "model": cols["model"],
-            Y: np.concatenate(cols[Y]) if n else np.array([], dtype=float),
-            "y_pred": np.concatenate(cols["y_pred"]) if n else np.array([], dtype=float),
-            "used_fallback": np.array(cols["used_fallback"], dtype=bool),
-        })
-
-    schema = "unique_id string, cutoff date, ds date, model string, y double, y_pred double, used_fallback boolean"
-    return panel.select(ID, DS, Y).groupBy(ID).applyInPandas(run, schema)
+    cut = [(pd.Timestamp(c) - pd.Timestamp(0)).days for c in cutoffs]
+
+    def run(days: np.ndarray, ys: np.ndarray) -> dict | None:
+        count, n = ys.shape
+        shape = (count, len(cut), len(models), h)
+        actual, y_pred, fallback = np.full(shape, np.nan), np.full(shape, np.nan), np.zeros(shape, dtype=bool)
+        targets = np.array(cut)[:, None] + step_days * np.arange(1, h + 1)
+        sizes = np.stack([(days <= c).sum(axis=1) for c in cut], axis=1)
+        for k, at in enumerate(targets):
+            same = days[:, None, :] == at[:, None]
+            last = n - 1 - np.argmax(same[:, :, ::-1], axis=2)
+            actual[:, k] = np.where(same.any(axis=2), np.take_along_axis(ys, last, axis=1), np.nan)[:, None]
+            for size in np.unique(sizes[:, k][sizes[:, k] > 0]):
+                rows = np.flatnonzero(sizes[:, k] == size)
+                train = ys[rows, max(size - input_size, 0) if input_size is not None else 0:size]
+                for m, model in enumerate(models):
+                    y_pred[rows, k, m], fell = _kernel_forecast(model, train, h, season)
+                    fallback[rows, k, m] = fell[:, None]
+        every = (count, -1)
+        trained = np.repeat(sizes > 0, len(models) * h, axis=1)
+        dates = [np.broadcast_to(d.astype("datetime64[D]"), shape).reshape(every) for d in (np.array(cut)[:, None, None], targets[:, None])]
+        return {"cutoff": dates[0], DS: dates[1], "model": np.repeat(models, h).tolist() * (count * len(cut)), Y: actual.reshape(every),
+                "y_pred": y_pred.reshape(every), "used_fallback": fallback.reshape(every), "trained": trained}
+
+    schema = "cutoff date, ds date, model string, y double, y_pred double, used_fallback boolean, trained boolean"
+    return map_series(panel_arrays(panel), run, schema).where("trained").drop("last_ds", "trained")
 
 
 def kernel_state(panel: DataFrame, season: int = 52) -> DataFrame:
     """Fitted state per series and fitted model: parameters as a map and the seasonal profile."""
+    names = ("level", "trend", "alpha", "beta", "gamma")
+
+    def run(_, ys: np.ndarray) -> dict | None:
+        fits = holt_winters_fits(ys, season)
+        return fits and {c: fits[c][:, None] for c in names} | {"n": np.full((len(ys), 1), float(fits["n"])), "season": fits["season"][:, None]}
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(DS)
-        y = pdf[Y].to_numpy(dtype=float)
-        uid, last = pdf[ID].iloc[0], pdf[DS].iloc[-1]
-        rows = []
-        st = holt_winters_fit(y, season)
-        if st is not None:
-            rows.append((uid, "HW52", last, {"level": st["level"], "trend": st["trend"], "alpha": st["alpha"],
-                                             "beta": st["beta"], "gamma": st["gamma"], "n": float(st["n"])},
-                         [float(v) for v in st["season"]]))
-        return pd.DataFrame(rows, columns=[ID, "model", "last_ds", "params", "season"])
-
-    schema = "unique_id string, model string, last_ds date, params map<string,double>, season array<double>"
-    return panel.select(ID, DS, Y).groupBy(ID).applyInPandas(run, schema)
+    fitted = map_series(panel_arrays(panel), run, ", ".join(f"{c} double" for c in (*names, "n")) + ", season array<double>")
+    params = F.create_map(*[x for c in (*names, "n") for x in (F.lit(c), F.col(c))])
+    return fitted.select(ID, F.lit("HW52").alias("model"), "last_ds", params.alias("params"), "season")

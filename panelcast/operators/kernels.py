@@ -1,8 +1,9 @@
 """NumPy kernels for per-series numerical work.
 
-These run inside Spark tasks (grouped `applyInPandas`), one series (or one
-series and fold) at a time; Spark partitions and shuffles the work. Each
-kernel takes a 1-D float array in date order and returns plain numbers.
+These run inside Spark tasks (see `arrays.map_series`); Spark partitions and
+shuffles the work. Kernels that walk along a series take many series of equal
+length at once, as the rows of a 2-D float array in date order, so that one
+step serves all of them. Each has a short form for a single 1-D series.
 
 Definitions follow the published methods:
   STL: Cleveland, Cleveland, McRae and Terpenning (1990), with local-linear
@@ -61,17 +62,14 @@ def _tricube_weights(n: int, span: int, lo: int, hi: int) -> tuple[np.ndarray, n
 
 
 def _loess(y: np.ndarray, w: np.ndarray, span: int, lo: int | None = None, hi: int | None = None) -> np.ndarray:
-    """Local-linear loess of y (at positions 0..n-1, weights w) evaluated at positions lo..hi-1."""
-    n = len(y)
+    """Local-linear loess along the last axis of y (at positions 0..n-1, weights w), evaluated at positions lo..hi-1."""
+    n = y.shape[-1]
     lo = 0 if lo is None else lo
     hi = n if hi is None else hi
     k, x, at = _tricube(n, span, lo, hi)
-    kw = k * w[None, :]
-    s0 = kw.sum(1)
-    s1 = kw @ x
-    s2 = kw @ (x * x)
-    t0 = kw @ y
-    t1 = kw @ (x * y)
+    k, wx, wy = k.T, w * x, w * y
+    s0, s1, s2 = w @ k, wx @ k, (wx * x) @ k
+    t0, t1 = wy @ k, (wy * x) @ k
     den = s0 * s2 - s1 * s1
     safe0 = np.where(s0 > 0, s0, 1.0)
     ok = np.abs(den) > 1e-12 * np.maximum(s0 * s2, 1e-300)
@@ -86,34 +84,21 @@ def _cycle_subseries(detr: np.ndarray, rw: np.ndarray, period: int, span: int) -
 
     Subseries of equal length share one weight matrix, so they are smoothed in a single batched step.
     """
-    n = len(detr)
-    c = np.zeros(n + 2 * period)
+    n = detr.shape[-1]
+    c = np.zeros((len(detr), n + 2 * period))
     by_len: dict[int, list[int]] = {}
     for j in range(min(period, n)):
         by_len.setdefault(len(range(j, n, period)), []).append(j)
     for m, starts in by_len.items():
-        js = np.array(starts)
-        idx = js[:, None] + period * np.arange(m)[None, :]
-        y, w = detr[idx], rw[idx]
-        k, x, at = _tricube(m, span, -1, m + 1)
-        kw = k[None, :, :] * w[:, None, :]
-        s0 = kw.sum(2)
-        s1 = kw @ x
-        s2 = kw @ (x * x)
-        t0 = np.einsum("sij,sj->si", kw, y)
-        t1 = np.einsum("sij,sj->si", kw, x[None, :] * y)
-        den = s0 * s2 - s1 * s1
-        safe0 = np.where(s0 > 0, s0, 1.0)
-        ok = np.abs(den) > 1e-12 * np.maximum(s0 * s2, 1e-300)
-        slope = np.where(ok, (s0 * t1 - s1 * t0) / np.where(ok, den, 1.0), 0.0)
-        fit = np.where(s0 > 0, t0 / safe0, 0.0) + slope * (at[None, :] - np.where(s0 > 0, s1 / safe0, 0.0))
-        c[js[:, None] + period * np.arange(m + 2)[None, :]] = fit
+        js = np.array(starts)[:, None]
+        idx = js + period * np.arange(m)
+        c[:, js + period * np.arange(m + 2)] = _loess(detr[:, idx], rw[:, idx], span, -1, m + 1)
     return c
 
 
 def _moving_average(x: np.ndarray, k: int) -> np.ndarray:
-    c = np.cumsum(np.insert(x, 0, 0.0))
-    return (c[k:] - c[:-k]) / k
+    c = np.cumsum(np.insert(x, 0, 0.0, axis=-1), axis=-1)
+    return (c[..., k:] - c[..., :-k]) / k
 
 
 def _odd(v: float) -> int:
@@ -123,68 +108,102 @@ def _odd(v: float) -> int:
 
 def stl(y: np.ndarray, period: int, seasonal_span: int = 7, robust: bool = True,
         inner: int = 2, outer: int = 5):
-    """Seasonal-trend decomposition by loess. Returns (trend, seasonal, remainder)."""
+    """Seasonal-trend decomposition by loess of one series, or of each row. Returns (trend, seasonal, remainder)."""
     y = np.asarray(y, dtype=float)
-    n = len(y)
+    if y.ndim == 1:
+        return tuple(part[0] for part in stl(y[None], period, seasonal_span, robust, inner, outer))
+    n = y.shape[1]
     ns = _odd(max(seasonal_span, 7))
     nl = _odd(period)
     nt = _odd(1.5 * period / (1 - 1.5 / ns))
-    trend = np.zeros(n)
-    season = np.zeros(n)
-    rw = np.ones(n)
-    for it in range(outer if robust else 1):
+    trend, season = np.zeros(y.shape), np.zeros(y.shape)
+    rows, rw = np.arange(len(y)), np.ones(y.shape)  # series still being fitted, and the weights of their values
+    for _ in range(outer if robust else 1):
+        some, tr = y[rows], trend[rows]
         for _ in range(inner):
-            detr = y - trend
-            c = np.zeros(n + 2 * period)
-            c = _cycle_subseries(detr, rw, period, ns)
+            c = _cycle_subseries(some - tr, rw, period, ns)
             lp = _moving_average(_moving_average(_moving_average(c, period), period), 3)
-            lp = _loess(lp, np.ones(len(lp)), nl)
-            season = c[period:period + n] - lp[:n]
-            trend = _loess(y - season, rw, nt)
+            lp = _loess(lp, np.ones((1, lp.shape[1])), nl)
+            se = c[:, period:period + n] - lp[:, :n]
+            tr = _loess(some - se, rw, nt)
+        trend[rows], season[rows] = tr, se
         if robust:
-            r = np.abs(y - trend - season)
-            h = 6 * np.median(r)
-            if h <= 0:
+            r = np.abs(some - tr - se)
+            h = 6 * np.median(r, axis=1)
+            # a remainder of rounding errors alone says nothing about outliers
+            left = h > 1e-12 * np.abs(some).max(axis=1)
+            if not left.any():
                 break
-            u = np.clip(r / h, 0, 1)
-            rw = (1 - u ** 2) ** 2
+            rows = rows[left]
+            rw = (1 - np.clip(r[left] / h[left, None], 0, 1) ** 2) ** 2
     return trend, season, y - trend - season
 
 
+def _strength(rest: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """1 - var(rest) / var(part + rest) of each row, at least 0."""
+    both = np.var(part + rest, axis=1)
+    return np.where(both > 0, np.maximum(0.0, 1 - np.var(rest, axis=1) / np.where(both > 0, both, 1.0)), 0.0)
+
+
+def stl_strengths_of(ys: np.ndarray, period: int = 52) -> tuple[np.ndarray, np.ndarray]:
+    """Trend and seasonal strength of each row; NaN when n < 2 periods, constant, or not finite."""
+    out = np.full((2, len(ys)), np.nan)
+    fit = np.flatnonzero(np.isfinite(ys).all(axis=1) & (ys != ys[:, :1]).any(axis=1)) if ys.shape[1] >= 2 * period else []
+    if len(fit):
+        t, s, r = stl(ys[fit], period)
+        out[:, fit] = _strength(r, t), _strength(r, s)
+    return out[0], out[1]
+
+
 def stl_strengths(y: np.ndarray, period: int = 52):
-    """(trend strength, seasonal strength); None when n < 2 periods, constant, or the fit fails."""
-    y = np.asarray(y, dtype=float)
-    if len(y) < 2 * period or np.all(y == y[0]) or not np.all(np.isfinite(y)):
-        return None, None
-    try:
-        t, s, r = stl(y, period)
-    except (ValueError, FloatingPointError, np.linalg.LinAlgError):
-        return None, None
-    vr = np.var(r)
-    vtr, vsr = np.var(t + r), np.var(s + r)
-    ts = max(0.0, 1 - vr / vtr) if vtr > 0 else 0.0
-    ss = max(0.0, 1 - vr / vsr) if vsr > 0 else 0.0
-    return float(ts), float(ss)
+    """(trend strength, seasonal strength) of one series; None where `stl_strengths_of` has NaN."""
+    return tuple(_nan(v[0]) for v in stl_strengths_of(np.asarray(y, dtype=float)[None], period))
 
 
 # ---------------------------------------------------------------- entropy / information
 
 
-def spectral_entropy(y: np.ndarray):
-    """Normalised Shannon entropy of the periodogram of the centred series."""
-    y = np.asarray(y, dtype=float)
-    n = len(y)
-    if n < 4 or np.all(y == y[0]):
-        return None
-    x = y - y.mean()
+def spectral_entropies(ys: np.ndarray) -> np.ndarray:
+    """Normalised Shannon entropy of the periodogram of each centred row; NaN if constant or under 4 values."""
+    count, n = ys.shape
     m = n // 2
-    p = np.abs(np.fft.fft(x)[1:m + 1]) ** 2
-    tot = p.sum()
-    if tot <= 0:
-        return None
-    p = p / tot
-    p = p[p > 0]
-    return float(-(p * np.log(p)).sum() / math.log(m)) if m > 1 else None
+    if n < 4:
+        return np.full(count, np.nan)
+    p = np.abs(np.fft.fft(ys - ys.mean(axis=1, keepdims=True), axis=1)[:, 1:m + 1]) ** 2
+    total = p.sum(axis=1)
+    known = (ys != ys[:, :1]).any(axis=1) & (total > 0)
+    p = p / np.where(known, total, 1.0)[:, None]
+    return np.where(known, -(p * np.log(np.where(p > 0, p, 1.0))).sum(axis=1) / math.log(m), np.nan)
+
+
+def spectral_entropy(y: np.ndarray):
+    """`spectral_entropies` of one series; None where it has NaN."""
+    return _nan(spectral_entropies(np.asarray(y, dtype=float)[None])[0])
+
+
+def lag_information(ys: np.ndarray, lags: int = 52, bins: int = 8, top: int = 5) -> np.ndarray:
+    """The sum of the `top` largest mutual informations (nats) between each row and its lags.
+
+    Values are put in `bins` equal steps between the row's least and largest, and pairs of steps are
+    counted per lag. NaN for constant rows and those too short for two pairs.
+    """
+    count, n = ys.shape
+    least, most = ys.min(axis=1, keepdims=True), ys.max(axis=1, keepdims=True)
+    varied = most > least
+    b = np.minimum(np.floor((ys - least) / np.where(varied, most - least, 1.0) * bins), bins - 1)
+    b = np.where(np.isfinite(b), b, 0).astype(np.int64)
+    rows = np.arange(count)[:, None] * bins * bins
+    spread = np.arange(n + 1) * np.log(np.maximum(np.arange(n + 1), 1))  # c ln c of every possible count
+    each = []
+    for lag in range(1, min(lags, n - 2) + 1):
+        pairs = np.bincount((rows + b[:, lag:] * bins + b[:, :-lag]).ravel(), minlength=count * bins * bins).reshape(count, bins, bins)
+        # over counts c of pairs, with row sums r and column sums s: sum(p ln(p / (p_r p_s))) =
+        # (sum(c ln c) - sum(r ln r) - sum(s ln s)) / n + ln n
+        margins = spread[pairs.sum(axis=2)].sum(axis=1) + spread[pairs.sum(axis=1)].sum(axis=1)
+        each.append((spread[pairs].sum(axis=(1, 2)) - margins) / (n - lag) + math.log(n - lag))
+    if not each:
+        return np.full(count, np.nan)
+    return np.where(varied[:, 0], np.sort(np.array(each), axis=0)[-top:].sum(axis=0), np.nan)
 
 
 # ---------------------------------------------------------------- extended features
@@ -200,8 +219,8 @@ def _acf(x: np.ndarray, nlags: int) -> np.ndarray:
     den = (d * d).sum()
     if den <= 0:
         return out
-    for k in range(0, min(nlags, n - 1) + 1):
-        out[k] = (d[k:] * d[:n - k]).sum() / den
+    known = min(nlags, n - 1) + 1
+    out[:known] = np.correlate(d, d, "full")[n - 1:n - 1 + known] / den
     return out
 
 
@@ -211,18 +230,15 @@ def _pacf(x: np.ndarray, nlags: int) -> np.ndarray:
     out = np.full(nlags + 1, np.nan)
     if np.isnan(r[1:]).any():
         return out
-    phi = np.zeros((nlags + 1, nlags + 1))
     out[0] = 1.0
-    phi[1, 1] = r[1]
     out[1] = r[1]
+    phi = r[1:2]
     for k in range(2, nlags + 1):
-        num = r[k] - (phi[k - 1, 1:k] * r[1:k][::-1]).sum()
-        den = 1 - (phi[k - 1, 1:k] * r[1:k]).sum()
+        den = 1 - phi @ r[1:k]
         if abs(den) < 1e-12:
             break
-        phi[k, k] = num / den
-        phi[k, 1:k] = phi[k - 1, 1:k] - phi[k, k] * phi[k - 1, 1:k][::-1]
-        out[k] = phi[k, k]
+        out[k] = (r[k] - phi @ r[k - 1:0:-1]) / den
+        phi = np.append(phi - out[k] * phi[::-1], out[k])
     return out
 
 
@@ -298,9 +314,22 @@ EXTENDED_FEATURES = [
 ]
 
 
+def extended_features_of(ys: np.ndarray, period: int = 52) -> list[dict]:
+    """`extended_features` of each row; the smoothing fits and decompositions run for all rows at once."""
+    holt = _holt_params(ys)
+    hw = holt_winters_fits(ys, period)
+    parts = [None] * len(ys)
+    if ys.shape[1] >= 2 * period:
+        parts = list(zip(*stl(ys, period)))
+    return [_extended(y, period, holt[i], parts[i], hw and [float(hw[c][i]) for c in ("alpha", "beta", "gamma")]) for i, y in enumerate(ys)]
+
+
 def extended_features(y: np.ndarray, period: int = 52) -> dict:
     """About 43 features in the spirit of the FFORMA feature set; NULL where undefined."""
-    y = np.asarray(y, dtype=float)
+    return extended_features_of(np.asarray(y, dtype=float)[None], period)[0]
+
+
+def _extended(y: np.ndarray, period: int, holt: tuple, decomposed: tuple | None, hw: list | None) -> dict:
     n = len(y)
     f = dict.fromkeys(EXTENDED_FEATURES)
     f["series_length"] = float(n)
@@ -331,11 +360,8 @@ def extended_features(y: np.ndarray, period: int = 52) -> dict:
     lo, hi = y.min(), y.max()
     if hi > lo:
         cut = np.minimum(np.floor((y - lo) / (hi - lo) * 10).astype(int), 9)
-        runs, best = 1, 1
-        for i in range(1, n):
-            runs = runs + 1 if cut[i] == cut[i - 1] else 1
-            best = max(best, runs)
-        f["flat_spots"] = float(best)
+        edges = np.flatnonzero(np.diff(cut, prepend=-1, append=-1))
+        f["flat_spots"] = float(np.diff(edges).max())
     else:
         f["flat_spots"] = float(n)
     f["hurst"] = _hurst(y)
@@ -361,21 +387,21 @@ def extended_features(y: np.ndarray, period: int = 52) -> dict:
             r2 = xt - X2 @ np.linalg.lstsq(X2, xt, rcond=None)[0]
             s1, s2 = (r1 * r1).sum(), (r2 * r2).sum()
             f["nonlinearity"] = _nan(10 * (s1 - s2) / s1) if s1 > 0 else None
-    alpha, beta = _holt_params(y)
-    f["alpha"], f["beta"] = alpha, beta
+    f["alpha"], f["beta"] = holt
     if n >= 2 * period and sd > 0:
         try:
-            tr, se, re = stl(y, period)
+            tr, se, re = decomposed
             vr = np.var(re)
             f["trend"] = _nan(max(0.0, 1 - vr / np.var(tr + re))) if np.var(tr + re) > 0 else 0.0
             f["seasonal_strength"] = _nan(max(0.0, 1 - vr / np.var(se + re))) if np.var(se + re) > 0 else 0.0
-            loo = np.array([np.var(np.delete(re, i)) for i in range(n)])
+            dev = re - re.mean()  # variances without one value each, from the sums of all
+            loo = ((dev * dev).sum() - dev * dev) / (n - 1) - ((dev.sum() - dev) / (n - 1)) ** 2
             f["spike"] = _nan(np.var(loo))
             tt = np.arange(n, dtype=float)
             c = np.polyfit((tt - tt.mean()) / max(tt.std(), 1e-12), tr, 2)
             f["linearity"], f["curvature"] = _nan(c[1]), _nan(c[0])
             season_idx = np.arange(n) % period
-            prof = np.array([se[season_idx == j].mean() for j in range(period)])
+            prof = np.bincount(season_idx, se) / np.bincount(season_idx)
             f["peak"], f["trough"] = float(np.argmax(prof) + 1), float(np.argmin(prof) + 1)
             ae = _acf(re, 10)
             f["e_acf1"], f["e_acf10"] = _nan(ae[1]), _nan(np.nansum(ae[1:11] ** 2))
@@ -404,10 +430,8 @@ def extended_features(y: np.ndarray, period: int = 52) -> dict:
         f["std1st_der"] = _nan(np.std(np.diff(zs), ddof=1))
         vals, counts = np.unique(np.round(y, 6), return_counts=True)
         f["histogram_mode"] = float(vals[np.argmax(counts)])
-    if n >= 2 * period:
-        hw = holt_winters_fit(y, period)
-        if hw is not None:
-            f["hw_alpha"], f["hw_beta"], f["hw_gamma"] = hw["alpha"], hw["beta"], hw["gamma"]
+    if hw:
+        f["hw_alpha"], f["hw_beta"], f["hw_gamma"] = hw
     return f
 
 
@@ -432,64 +456,66 @@ def croston(y: np.ndarray, alpha_z: float = 0.1, alpha_p: float = 0.1) -> float:
 CROSTON_GRID = np.round(np.arange(0.10, 0.3001, 0.01), 2)
 
 
-def croston_tuned(y: np.ndarray, grid: np.ndarray = CROSTON_GRID):
-    """Croston with the size and interval constants chosen by in-sample one-step squared error.
+def croston_fits(ys: np.ndarray, grid: np.ndarray = CROSTON_GRID) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Croston of each row with the size and interval constants of `grid` that have the least one-step squared error.
 
-    All grid pairs are evaluated together; the smallest constants win ties.
-    Returns (forecast, alpha_z, alpha_p).
+    The smoothed size z depends on one constant and the smoothed interval p on the other. All weeks up to
+    the next demand share the forecast z / p, so the errors of every pair of constants are sums over the
+    demands, (q z^2) / p^2 - 2 (y z) / p with q weeks to the next demand and y their total, taken as two
+    matrix products; the squares of all weeks are added. The smallest constants win ties. Returns (forecast, size constant, interval constant).
     """
-    y = np.asarray(y, dtype=float)
-    idx = np.flatnonzero(y > 0)
-    if len(idx) == 0:
-        return 0.0, float(grid[0]), float(grid[0])
-    az, ap = np.meshgrid(grid, grid, indexing="ij")
-    az, ap = az.ravel(), ap.ravel()
-    z = np.full(az.shape, y[idx[0]])
-    p = np.full(az.shape, float(idx[0] + 1))
-    sse = np.zeros(az.shape)
-    last = idx[0]
-    for t in range(idx[0] + 1, len(y)):
-        f = z / p
-        sse += (y[t] - f) ** 2
-        if y[t] > 0:
-            q = t - last
-            z = z + az * (y[t] - z)
-            p = p + ap * (q - p)
-            last = t
-    best = int(np.argmin(np.round(sse, 9)))
-    return float(z[best] / p[best]), float(az[best]), float(ap[best])
-
-
-def _ses_grid(y: np.ndarray, alphas: np.ndarray):
-    """Simple exponential smoothing for every alpha at once: (final level, one-step SSE)."""
-    level = np.full(alphas.shape, y[0])
-    sse = np.zeros(alphas.shape)
-    for t in range(1, len(y)):
-        e = y[t] - level
-        sse += e * e
-        level = level + alphas * e
-    return level, sse
+    (count, n), grid = ys.shape, np.asarray(grid, dtype=float)
+    demand = ys > 0
+    found, most = demand.sum(axis=1), int(demand.sum(axis=1).max(initial=0))
+    if not most:
+        return np.zeros(count), np.full(count, grid[0]), np.full(count, grid[0])
+    row, at = np.nonzero(demand)
+    nth = np.arange(len(row)) - np.repeat(np.cumsum(found) - found, found)
+    place = np.full((count, most + 1), n - 1)  # after the last demand, the last week
+    place[row, nth] = at
+    size = np.zeros((count, most + 1))
+    size[row, nth] = ys[row, at]
+    gap = np.diff(place, axis=1, prepend=-1).astype(float)
+    z, p = np.empty((most, count, len(grid))), np.empty((most, count, len(grid)))
+    z[0], p[0] = size[:, :1], gap[:, :1]
+    for i in range(1, most):
+        more = (i < found)[:, None]
+        z[i] = np.where(more, z[i - 1] + grid * (size[:, i:i + 1] - z[i - 1]), z[i - 1])
+        p[i] = np.where(more, p[i - 1] + grid * (gap[:, i:i + 1] - p[i - 1]), p[i - 1])
+    p[:, found == 0] = 1.0
+    size_path, inverse = z.transpose(1, 2, 0), 1 / p.transpose(1, 0, 2)
+    q, y = gap[:, None, 1:], np.diff(np.take_along_axis(np.cumsum(ys, axis=1), place, axis=1))[:, None]
+    squares = np.where(np.arange(n) > place[:, :1], ys * ys, 0.0).sum(axis=1)[:, None, None]
+    sse = (q * size_path ** 2) @ inverse ** 2 - 2 * (y * size_path) @ inverse + squares
+    a, b = np.divmod(np.argmin(np.round(sse.reshape(count, -1), 9), axis=1), len(grid))
+    rows, some = np.arange(count), found > 0
+    a, b = np.where(some, a, 0), np.where(some, b, 0)
+    return np.where(some, z[-1][rows, a] / p[-1][rows, b], 0.0), grid[a], grid[b]
 
 
-def _holt_params(y: np.ndarray):
-    """Smoothing constants of Holt's linear method fitted on a grid."""
-    n = len(y)
-    if n < 4 or np.std(y) == 0:
-        return None, None
+def croston_tuned(y: np.ndarray, grid: np.ndarray = CROSTON_GRID):
+    """`croston_fits` of one series: (forecast, size constant, interval constant)."""
+    return tuple(float(v[0]) for v in croston_fits(np.asarray(y, dtype=float)[None], grid))
+
+
+def _holt_params(ys: np.ndarray) -> list[tuple]:
+    """Smoothing constants of Holt's linear method for each row, fitted on a grid; None for constant rows."""
+    n = ys.shape[1]
+    if n < 4:
+        return [(None, None)] * len(ys)
     al, be = np.meshgrid(np.linspace(0.05, 0.95, 19), np.array([0.01, 0.05, 0.1, 0.2, 0.3]), indexing="ij")
     al, be = al.ravel(), be.ravel()
-    lv = np.full(al.shape, y[0])
-    tr = np.full(al.shape, y[1] - y[0])
-    sse = np.zeros(al.shape)
+    lv = np.repeat(ys[:, :1], len(al), axis=1)
+    tr = np.repeat(ys[:, 1:2] - ys[:, :1], len(al), axis=1)
+    sse = np.zeros(lv.shape)
     for t in range(1, n):
         f = lv + tr
-        e = y[t] - f
+        e = ys[:, t:t + 1] - f
         sse += e * e
         nl = f + al * e
         tr = tr + be * (nl - lv - tr)
         lv = nl
-    b = int(np.argmin(sse))
-    return float(al[b]), float(be[b])
+    return [(float(al[b]), float(be[b])) if sd > 0 else (None, None) for b, sd in zip(np.argmin(sse, axis=1), np.std(ys, axis=1))]
 
 
 HW_ALPHA = np.array([0.02, 0.05, 0.1, 0.2, 0.3, 0.5, 0.7])
@@ -497,131 +523,127 @@ HW_BETA = np.array([0.0, 0.01, 0.05, 0.1])
 HW_GAMMA = np.array([0.0, 0.05, 0.1, 0.2, 0.4])
 
 
-def holt_winters_fit(y: np.ndarray, period: int):
-    """Additive Holt-Winters fitted by one-step squared error over a parameter grid.
+def holt_winters_fits(ys: np.ndarray, period: int) -> dict | None:
+    """Additive Holt-Winters of each row, fitted by one-step squared error over a parameter grid.
 
-    Needs two full seasons. Returns the final state and parameters, or None.
+    Needs two full seasons, else None. Returns the final states and parameters, one row per series.
     """
-    y = np.asarray(y, dtype=float)
-    n = len(y)
+    count, n = ys.shape
     if n < 2 * period:
         return None
-    a, b, g = np.meshgrid(HW_ALPHA, HW_BETA, HW_GAMMA, indexing="ij")
-    a, b, g = a.ravel(), b.ravel(), g.ravel()
-    k = len(a)
-    l0 = y[:period].mean()
-    b0 = (y[period:2 * period].mean() - l0) / period
+    a, b, g = (v.ravel() for v in np.meshgrid(HW_ALPHA, HW_BETA, HW_GAMMA, indexing="ij"))
+    l0 = ys[:, :period].mean(axis=1, keepdims=True)
+    b0 = (ys[:, period:2 * period].mean(axis=1, keepdims=True) - l0) / period
     # detrended first season; the level starts at the end of that season
-    s0 = y[:period] - (l0 + b0 * (np.arange(period) - (period - 1) / 2))
-    lv = np.full(k, l0 + b0 * (period - 1) / 2)
-    tr = np.full(k, b0)
-    seas = np.tile(s0[:, None], (1, k))  # seas[j] holds season slot j for every candidate
-    sse = np.zeros(k)
+    s0 = ys[:, :period] - (l0 + b0 * (np.arange(period) - (period - 1) / 2))
+    lv = np.repeat(l0 + b0 * (period - 1) / 2, len(a), axis=1)
+    tr = np.repeat(b0, len(a), axis=1)
+    seas = np.repeat(s0.T[:, :, None], len(a), axis=2)  # seas[j] holds season slot j for every series and candidate
+    sse = np.zeros(lv.shape)
     for t in range(period, n):
-        j = t % period
-        sj = seas[j]
-        f = lv + tr + sj
-        e = y[t] - f
+        y, sj = ys[:, t:t + 1], seas[t % period]
+        ahead = lv + tr
+        e = y - (ahead + sj)
         sse += e * e
-        nl = a * (y[t] - sj) + (1 - a) * (lv + tr)
+        nl = a * (y - sj) + (1 - a) * ahead
         tr = b * (nl - lv) + (1 - b) * tr
-        seas[j] = g * (y[t] - nl) + (1 - g) * sj
+        seas[t % period] = g * (y - nl) + (1 - g) * sj
         lv = nl
-    best = int(np.argmin(np.round(sse, 9)))
-    return {"level": float(lv[best]), "trend": float(tr[best]), "season": seas[:, best].copy(),
-            "alpha": float(a[best]), "beta": float(b[best]), "gamma": float(g[best]),
-            "n": n, "period": period, "sse": float(sse[best])}
+    rows, best = np.arange(count), np.argmin(np.round(sse, 9), axis=1)
+    return {"level": lv[rows, best], "trend": tr[rows, best], "season": seas[:, rows, best].T,
+            "alpha": a[best], "beta": b[best], "gamma": g[best], "n": n, "period": period, "sse": sse[rows, best]}
+
+
+def holt_winters_fit(y: np.ndarray, period: int):
+    """`holt_winters_fits` of one series: its final state and parameters, or None."""
+    fits = holt_winters_fits(np.asarray(y, dtype=float)[None], period)
+    return fits and {k: v if k in ("n", "period") else v[0] if k == "season" else float(v[0]) for k, v in fits.items()}
 
 
 def holt_winters_forecast(state: dict, h: int) -> np.ndarray:
-    n, m = state["n"], state["period"]
+    """The next h values of one state, or of each row of `holt_winters_fits`."""
     steps = np.arange(1, h + 1)
-    return state["level"] + steps * state["trend"] + state["season"][(n - 1 + steps) % m]
+    return np.asarray(state["level"])[..., None] + steps * np.asarray(state["trend"])[..., None] + state["season"][..., (state["n"] - 1 + steps) % state["period"]]
 
 
-def _seasonal_test(y: np.ndarray, m: int) -> bool:
-    """Seasonality test at lag m: |r_m| above 1.645 standard errors (Bartlett)."""
-    n = len(y)
+def _seasonal_test(ys: np.ndarray, m: int) -> np.ndarray:
+    """Seasonality test of each row at lag m: |r_m| above 1.645 standard errors (Bartlett)."""
+    n = ys.shape[1]
     if n < 2 * m:
-        return False
-    r = _acf(y, m)
-    if np.isnan(r[m]):
-        return False
-    se = math.sqrt((1 + 2 * np.nansum(r[1:m] ** 2)) / n)
-    return abs(r[m]) > 1.645 * se
+        return np.zeros(len(ys), dtype=bool)
+    d = ys - ys.mean(axis=1, keepdims=True)
+    den = (d * d).sum(axis=1)
+    r = np.array([(d[:, k:] * d[:, :n - k]).sum(axis=1) for k in range(1, m + 1)]) / np.where(den > 0, den, 1.0)
+    return (den > 0) & (np.abs(r[-1]) > 1.645 * np.sqrt((1 + 2 * (r[:-1] ** 2).sum(axis=0)) / n))
 
 
-def _classical_indices(y: np.ndarray, m: int, multiplicative: bool) -> np.ndarray:
-    """Seasonal indices from a centred 2 x m moving average."""
-    n = len(y)
+def _classical_indices(ys: np.ndarray, m: int, multiplicative: bool) -> np.ndarray:
+    """Seasonal indices of each row from a centred 2 x m moving average."""
+    ma = _moving_average(ys, m)
     if m % 2 == 0:
-        ma = _moving_average(_moving_average(y, m), 2)
-        off = m // 2
-    else:
-        ma = _moving_average(y, m)
-        off = m // 2
-    trend = np.full(n, np.nan)
-    trend[off:off + len(ma)] = ma
-    ratio = y / trend if multiplicative else y - trend
-    idx = np.array([np.nanmean(ratio[j::m]) for j in range(m)])
-    if multiplicative:
-        idx = idx / idx.mean()
-    else:
-        idx = idx - idx.mean()
-    return idx
+        ma = _moving_average(ma, 2)
+    off = m // 2
+    trend = np.full(ys.shape, np.nan)
+    trend[:, off:off + ma.shape[1]] = ma
+    ratio = ys / trend if multiplicative else ys - trend
+    idx = np.stack([np.nanmean(ratio[:, j::m], axis=1) for j in range(m)], axis=1)
+    mean = idx.mean(axis=1, keepdims=True)
+    return idx / mean if multiplicative else idx - mean
 
 
 THETA_ALPHAS = np.linspace(0.05, 0.95, 19)
 THETA_VALUES = (1.0, 1.5, 2.0, 2.5, 3.0)
 
 
-def theta_forecast(y: np.ndarray, h: int, period: int = 52):
-    """Automatic Theta: seasonal adjustment (multiplicative when all values are positive) when the
+def theta_forecasts(ys: np.ndarray, h: int, period: int = 52) -> tuple[np.ndarray, np.ndarray]:
+    """Automatic Theta of each row: seasonal adjustment (multiplicative when all values are positive) when the
     seasonality test passes, then the best theta line combination by in-sample one-step MSE.
-    Returns (forecast array, chosen theta)."""
-    y = np.asarray(y, dtype=float)
-    n = len(y)
+    Returns (forecasts, chosen thetas); a theta is NaN for fewer than 3 values."""
+    count, n = ys.shape
     if n < 3:
-        return np.full(h, y[-1] if n else 0.0), None
-    seasonal = _seasonal_test(y, period)
-    mult = seasonal and np.all(y > 0)
-    idx = _classical_indices(y, period, mult) if seasonal else None
-    if seasonal:
-        pos = np.arange(n) % period
-        x = y / idx[pos] if mult else y - idx[pos]
-    else:
-        x = y
+        return np.repeat(ys[:, -1:] if n else np.zeros((count, 1)), h, axis=1), np.full(count, np.nan)
+    seasonal = _seasonal_test(ys, period)
+    mult = seasonal & (ys > 0).all(axis=1)
+    factor, shift = np.ones((count, period)), np.zeros((count, period))
+    if mult.any():
+        factor[mult] = _classical_indices(ys[mult], period, True)
+    if (seasonal & ~mult).any():
+        shift[seasonal & ~mult] = _classical_indices(ys[seasonal & ~mult], period, False)
+    slots = np.arange(n) % period
+    x = ys / factor[:, slots] - shift[:, slots]
     t = np.arange(n, dtype=float)
-    b1, b0 = np.polyfit(t, x, 1)
-    steps = np.arange(n, n + h, dtype=float)
+    centred = t - t.mean()
+    b1 = ((x - x.mean(axis=1, keepdims=True)) @ centred / (centred @ centred))[:, None]
+    b0 = x.mean(axis=1, keepdims=True) - b1 * t.mean()
     line = b0 + b1 * t
-    thetas = np.array(THETA_VALUES)
+    thetas = np.array(THETA_VALUES)[:, None]
     # theta lines, one row per theta; every row is smoothed with every alpha in one pass
-    z = thetas[:, None] * x[None, :] + (1 - thetas)[:, None] * line[None, :]
-    level = np.tile(z[:, :1], (1, len(THETA_ALPHAS)))
+    z = thetas * x[:, None, :] + (1 - thetas) * line[:, None, :]
+    level = np.repeat(z[:, :, :1], len(THETA_ALPHAS), axis=2)
     sse = np.zeros(level.shape)
-    history = np.empty((n,) + level.shape)
-    history[0] = level
     for i in range(1, n):
-        e = z[:, i:i + 1] - level
+        e = z[:, :, i:i + 1] - level
         sse += e * e
         level = level + THETA_ALPHAS * e
-        history[i] = level
-    best = None
-    for r, theta in enumerate(THETA_VALUES):
-        c = int(np.argmin(sse[r]))
-        fitted = history[:-1, r, c]  # one-step fits for steps 1..n-1: the level before each step
-        w = 1 - 1 / theta
-        comb = w * line[1:] + (1 - w) * fitted
-        mse = float(np.mean((x[1:] - comb) ** 2))
-        fc = w * (b0 + b1 * steps) + (1 - w) * level[r, c]
-        if best is None or mse < best[0] - 1e-12:
-            best = (mse, fc, theta)
-    fc = best[1]
-    if seasonal:
-        fpos = np.arange(n, n + h) % period
-        fc = fc * idx[fpos] if mult else fc + idx[fpos]
-    return fc, best[2]
+    # the one-step fits again for the best alpha of each line, combined with the trend line
+    alpha, w = THETA_ALPHAS[np.argmin(sse, axis=2)], 1 - 1 / thetas[:, 0]
+    level, sse = z[:, :, 0], np.zeros(alpha.shape)
+    for i in range(1, n):
+        sse += (x[:, i:i + 1] - (w * line[:, i:i + 1] + (1 - w) * level)) ** 2
+        level = level + alpha * (z[:, :, i] - level)
+    mse, best, rows = sse / (n - 1), np.zeros(count, dtype=int), np.arange(count)
+    for r in range(1, len(THETA_VALUES)):
+        best = np.where(mse[:, r] < mse[rows, best] - 1e-12, r, best)
+    w = w[best][:, None]
+    fc = w * (b0 + b1 * np.arange(n, n + h)) + (1 - w) * level[rows, best][:, None]
+    slots = np.arange(n, n + h) % period
+    return (fc + shift[:, slots]) * factor[:, slots], np.array(THETA_VALUES)[best]
+
+
+def theta_forecast(y: np.ndarray, h: int, period: int = 52):
+    """`theta_forecasts` of one series: (forecast array, chosen theta or None)."""
+    fc, theta = theta_forecasts(np.asarray(y, dtype=float)[None], h, period)
+    return fc[0], _nan(theta[0])
 
 
 ETS_ALPHA = np.array([0.05, 0.1, 0.2, 0.3, 0.5, 0.7, 0.9])
@@ -629,57 +651,52 @@ ETS_BETA = np.array([0.01, 0.05, 0.1, 0.2])
 ETS_GAMMA = np.array([0.01, 0.05, 0.1, 0.2])
 
 
-def _ets_run(y, m, season, phi, a, b, g, b0):
-    """Additive-error damped-trend ETS over parameter vectors, one pass over time.
+def _ets_run(ys, m, season, phi, a, b, g, b0):
+    """Additive-error damped-trend ETS of each row over parameter vectors, one pass over time.
 
-    `b0` is each candidate's initial trend; a candidate with b0 = 0 and b = 0
-    is the form without trend. Returns (sse, level, trend, season matrix
-    with one row per season slot, effective length).
+    `b0` is the initial trend per series and candidate; a candidate with b0 = 0 and b = 0
+    is the form without trend. Returns (sse, level, trend, season states
+    with one layer per season slot, effective length).
     """
-    n = len(y)
-    k = len(a)
+    n = ys.shape[1]
     if season:
-        m0 = y[:m].mean()
+        m0 = ys[:, :m].mean(axis=1, keepdims=True)
         centre = np.arange(m) - (m - 1) / 2
-        s = y[:m, None] - (m0 + b0[None, :] * centre[:, None])
+        s = ys[:, :m].T[:, :, None] - (m0 + b0 * centre[:, None, None])
         lv = m0 + b0 * (m - 1) / 2
     else:
-        lv = np.full(k, y[0])
+        lv = np.repeat(ys[:, :1], len(a), axis=1)
         s = None
     tr = b0.copy()
-    sse = np.zeros(k)
+    sse = np.zeros(b0.shape)
     start = m if season else 1
     for t in range(start, n):
-        j = t % m if season else 0
-        sv = s[j] if season else 0.0
-        f = lv + phi * tr + sv
-        e = y[t] - f
+        ahead = lv + phi * tr
+        e = ys[:, t:t + 1] - (ahead + s[t % m] if season else ahead)
         sse += e * e
-        nl = lv + phi * tr + a * e
+        lv = ahead + a * e
         tr = phi * tr + b * e
         if season:
-            s[j] = sv + g * e
-        lv = nl
+            s[t % m] += g * e
     return sse, lv, tr, s, n - start
 
 
-def ets_forecast(y: np.ndarray, h: int, period: int = 52, phi: float = 0.98):
-    """Automatic damped ETS with additive errors: picks none/damped trend and none/additive season by AICc.
-    Returns (forecast array, chosen form)."""
-    y = np.asarray(y, dtype=float)
-    n = len(y)
+def ets_forecasts(ys: np.ndarray, h: int, period: int = 52, phi: float = 0.98) -> tuple[np.ndarray, np.ndarray]:
+    """Automatic damped ETS with additive errors of each row: picks none/damped trend and none/additive season by AICc.
+    Returns (forecasts, chosen forms)."""
+    count, n = ys.shape
     if n < 4:
-        return np.full(h, y[-1] if n else 0.0), "fallback"
+        return np.repeat(ys[:, -1:] if n else np.zeros((count, 1)), h, axis=1), np.full(count, "fallback", dtype=object)
     groups = [(False, [("ANN", False), ("AAdN", True)])]
     if n >= 2 * period + 4:
         groups.append((True, [("ANA", False), ("AAdA", True)]))
-    steps = np.arange(1, h + 1)
-    best = None
+    steps, rows = np.arange(1, h + 1), np.arange(count)
+    least = None
     for season, forms in groups:
         if season:
-            trend_start = (y[period:2 * period].mean() - y[:period].mean()) / period
+            trend_start = (ys[:, period:2 * period].mean(axis=1) - ys[:, :period].mean(axis=1)) / period
         else:
-            trend_start = y[1] - y[0]
+            trend_start = ys[:, 1] - ys[:, 0]
         parts = []
         for name, trend in forms:
             grids = [ETS_ALPHA, ETS_BETA if trend else np.array([0.0]), ETS_GAMMA if season else np.array([0.0])]
@@ -687,24 +704,32 @@ def ets_forecast(y: np.ndarray, h: int, period: int = 52, phi: float = 0.98):
             if season:
                 keep = g <= 1 - a
                 a, b, g = a[keep], b[keep], g[keep]
-            parts.append((name, trend, a, b, g, np.full(len(a), trend_start if trend else 0.0)))
-        a, b, g, b0 = (np.concatenate([p[i] for p in parts]) for i in (2, 3, 4, 5))
-        sse_all, lv_all, tr_all, s_all, neff = _ets_run(y, period, season, phi, a, b, g, b0)
+            parts.append((name, trend, a, b, g, np.full(len(a), float(trend))))
+        a, b, g, trended = (np.concatenate([p[i] for p in parts]) for i in (2, 3, 4, 5))
+        sse_all, lv_all, tr_all, s_all, neff = _ets_run(ys, period, season, phi, a, b, g, trend_start[:, None] * trended)
         lo = 0
         for name, trend, pa, _, _, _ in parts:
-            sl = slice(lo, lo + len(pa))
+            i = lo + np.argmin(np.round(sse_all[:, lo:lo + len(pa)], 9), axis=1)
             lo += len(pa)
-            sse = sse_all[sl]
-            i = int(np.argmin(np.round(sse, 9)))
+            sse = sse_all[rows, i]
             kpar = 1 + (1 if trend else 0) + (1 if season else 0) + 1 + (1 if trend else 0) + ((period - 1) if season else 0)
-            if neff - kpar - 1 <= 0 or sse[i] <= 0:
-                aicc = -np.inf if sse[i] <= 0 else np.inf
-            else:
-                aicc = neff * math.log(sse[i] / neff) + 2 * kpar + 2 * kpar * (kpar + 1) / (neff - kpar - 1)
+            aicc = np.full(count, np.inf)
+            if neff - kpar - 1 > 0:
+                aicc = neff * np.log(np.where(sse > 0, sse, 1.0) / neff) + 2 * kpar + 2 * kpar * (kpar + 1) / (neff - kpar - 1)
+            aicc = np.where(sse > 0, aicc, -np.inf)
             damp = np.cumsum(phi ** steps) if trend else np.zeros(h)
-            fc = lv_all[sl][i] + damp * (tr_all[sl][i] if trend else 0.0)
+            fc = lv_all[rows, i][:, None] + damp * tr_all[rows, i][:, None]
             if season:
-                fc = fc + s_all[:, sl][:, i][(n - 1 + steps) % period]
-            if best is None or aicc < best[0]:
-                best = (aicc, fc, name)
-    return best[1], best[2]
+                fc = fc + s_all[:, rows, i].T[:, (n - 1 + steps) % period]
+            if least is None:
+                least, best, form = aicc, fc, np.full(count, name, dtype=object)
+            else:
+                better = aicc < least
+                least, best, form = np.where(better, aicc, least), np.where(better[:, None], fc, best), np.where(better, name, form)
+    return best, form
+
+
+def ets_forecast(y: np.ndarray, h: int, period: int = 52, phi: float = 0.98):
+    """`ets_forecasts` of one series: (forecast array, chosen form)."""
+    fc, form = ets_forecasts(np.asarray(y, dtype=float)[None], h, period, phi)
+    return fc[0], form[0]

@@ -1,23 +1,21 @@
 """Per-series kernel features and the combined series profile.
 
-Kernel features (STL strengths, spectral entropy and the extended feature set) run in one grouped `applyInPandas` pass: each task
-receives whole series in date order. All other features of the profile come
-from one pass over series arrays.
+Kernel features (STL strengths, spectral entropy and the extended feature set) run on many series
+of equal length at once. All other features of the profile are expressions. Both take one pass
+over series arrays.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import ratio, safe_corr
 from panelcast.operators import features as FT
-from panelcast.operators.arrays import spread_series
-from panelcast.operators import forecast as _ship  # registers by-value pickling of the package
-from panelcast.operators.kernels import (EXTENDED_FEATURES, extended_features, spectral_entropy,
-                                         stl_strengths)
+from panelcast.operators.arrays import map_series, panel_arrays, spread_series
+from panelcast.operators.kernels import (EXTENDED_FEATURES, extended_features_of, spectral_entropies,
+                                         stl_strengths_of)
 
 ID, DS, Y = "unique_id", "ds", "y"
 
@@ -32,23 +30,19 @@ def kernel_features(panel: DataFrame, which=("stl",), period: int = 52) -> DataF
     """One row per series with the requested kernel feature groups."""
     which = list(which)
     cols = [c for w in which for c in KERNEL_COLUMNS[w]]
-    names = [c for c, _ in cols]
-    schema = ", ".join([f"{ID} string"] + [f"{c} {t}" for c, t in cols])
-    assert _ship is not None
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = pdf.sort_values(DS)[Y].to_numpy(dtype=float)
-        row = {ID: pdf[ID].iloc[0]}
+    def run(_, ys: np.ndarray) -> dict:
+        found = {}
         if "stl" in which:
-            row["trend_strength"], row["seasonal_strength"] = stl_strengths(y, period)
+            found["trend_strength"], found["seasonal_strength"] = stl_strengths_of(ys, period)
         if "spectral" in which:
-            row["entropy"] = spectral_entropy(y)
+            found["entropy"] = spectral_entropies(ys)
         if "extended" in which:
-            row.update(extended_features(y, period))
-        return pd.DataFrame([[row.get(ID)] + [np.nan if row.get(c) is None else row.get(c) for c in names]],
-                            columns=[ID] + names)
+            rows = extended_features_of(ys, period)
+            found |= {c: np.array([r[c] for r in rows], dtype=float) for c in EXTENDED_FEATURES}
+        return {c: found[c] for c, _ in cols}
 
-    return panel.select(ID, DS, Y).groupBy(ID).applyInPandas(run, schema)
+    return map_series(panel_arrays(panel), run, ", ".join(f"{c} {t}" for c, t in cols)).drop("last_ds")
 
 
 def _between(values: str, share: float) -> Column:

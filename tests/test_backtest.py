@@ -77,3 +77,17 @@ def test_native_jobs_stay_in_the_jvm(spark, data_root):
                FC.native_forecasts(p, 13)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan and "InPandas" not in plan
+
+
+def test_backtest_fits_many_series_in_one_step(spark):
+    """Series of three lengths, fitted together, get the forecasts of their own weeks."""
+    p = weekly(spark).unionByName(weekly(spark, 130, ("long", "longer"))).unionByName(weekly(spark, 100, ("short",)))
+    cuts = BT.fold_cutoffs(START + dt.timedelta(days=7 * 119))[2:]
+    together = FC.kernel_backtest(p, cuts, ("AutoETS", "AutoTheta", "CrostonOptimized"))
+    assert "FlatMapGroupsInPandas" not in _plan(together)
+    got = {(r.unique_id, r.cutoff, r.ds, r.model): (r.y, r.y_pred) for r in together.collect()}
+    assert len(got) == 5 * 2 * 3 * 13
+    for name in ("short", "longer"):
+        for r in FC.kernel_backtest(p.where(F.col("unique_id") == name), cuts, ("AutoETS", "AutoTheta", "CrostonOptimized")).collect():
+            y, y_pred = got[r.unique_id, r.cutoff, r.ds, r.model]
+            assert y == r.y and y_pred == pytest.approx(r.y_pred)
