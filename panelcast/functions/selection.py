@@ -1,11 +1,14 @@
 """Exact, reproducible random selection of k rows, and global running totals.
 
-Both avoid funnelling the table through one task:
+All avoid funnelling the table through one task:
 
 * `pick_k` gives every row a 64-bit seeded hash and finds the k-th smallest
   one with two histogram passes over the hash bits. Only histograms of at
   most 65,536 buckets reach the driver; the final boundary bucket holds
   about rows / 2^32 entries.
+* `pick_rows` does the same for rows without an id, which may have exact
+  copies. Copies have the same hash, so they need no numbers but where the
+  limit falls among them.
 * `running_share` ranks rows by a sort key through range partitioning:
   each range bucket is totalled, bucket offsets are computed on the small
   bucket table, and the running total is finished inside each bucket.
@@ -13,10 +16,13 @@ Both avoid funnelling the table through one task:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _BITS = 16
+COPIES_AT_ONCE = 1 << 16
 
 
 def _bucket(u: Column, level: int) -> Column:
@@ -84,6 +90,50 @@ def pick_k(df: DataFrame, k: int, seed: int, id_cols: list[str], flag: str = "_p
     return scored.withColumn(flag, prefix_below | (cond & le)).drop("_u")
 
 
+def pick_rows(df: DataFrame, how_many: Callable[[int], int], seed: int, candidates: Column | None = None,
+              flag: str = "_picked") -> DataFrame:
+    """Add a boolean column `flag` that is true on exactly `how_many(candidate rows)` rows.
+
+    Rows may have exact copies, which count one by one. The choice depends only on the seed and the
+    rows' content, so `df` must give the same rows each time it is read.
+    """
+    cols = df.columns
+    scored = df.withColumn("_u", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols], F.lit(0).cast("long")))
+    key = _signed_to_unsigned_order(F.col("_u"))
+    some = F.coalesce(candidates, F.lit(False)) if candidates is not None else F.lit(True)
+    near, left = some, None
+    for level in range(2):
+        # the bucket of hashes in which the last picked row lies
+        sizes = sorted(scored.where(near).groupBy(_bucket(F.col("_u"), level).alias("b")).count().collect())
+        if left is None:
+            total = sum(size for _, size in sizes)
+            left = how_many(total)
+            if left <= 0 or left >= total:
+                return scored.withColumn(flag, some if left > 0 else F.lit(False)).drop("_u")
+        for bucket, size in sizes:
+            if size >= left:
+                break
+            left -= size
+        near = near & (_bucket(F.col("_u"), level) == bucket)
+        if size <= COPIES_AT_ONCE:
+            break
+    for limit, size in sorted(map(tuple, scored.where(near).groupBy(key.alias("k")).count().collect())):
+        if size >= left:
+            break
+        left -= size
+    if size == left:
+        return scored.withColumn(flag, some & (key <= F.lit(limit))).drop("_u")
+    # the limit falls among rows with one hash: number these, written out again in steps
+    tied = some & (key == F.lit(limit))
+    rest = scored.where(~tied).withColumn(flag, some & (key < F.lit(limit))).drop("_u")
+    counted = scored.where(tied).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    end = F.sum("_n").over(Window.orderBy(*cols))  # different rows with one 64-bit hash are hardly ever more than one
+    step = F.lit(COPIES_AT_ONCE).cast("long")
+    runs = counted.withColumn("_end", end).withColumn("_from", F.explode(F.sequence(F.col("_end") - F.col("_n"), F.col("_end") - 1, step)))
+    numbered = runs.withColumn("_at", F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + step, F.col("_end")) - 1)))
+    return rest.unionByName(numbered.select(*cols, (F.col("_at") < left).alias(flag)))
+
+
 def _tuple_le(cols: list[Column], values: list) -> Column:
     """Lexicographic (cols) <= (values) with NULLs ordered first."""
     def lt(c, v):

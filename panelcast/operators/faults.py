@@ -1,73 +1,52 @@
 """Seeded fault injection on panels, for exercising data-quality gates at scale.
 
 Every step changes an exact number of rows, chosen without replacement by a
-seeded 64-bit hash (see `panelcast.functions.selection.pick_k`). The hash
-covers a row's content and a number that tells exact copies apart, so the
-same seed changes the same rows however the input is split into files.
+seeded 64-bit hash of a row's content (see `panelcast.functions.selection.pick_rows`),
+so the same seed changes the same rows however the input is split into files.
+Rows are never shuffled for it: a step reads the panel to find the limit of the
+hashes and then marks the rows in passing.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.selection import pick_k
+from panelcast.functions.selection import pick_k, pick_rows
+from panelcast.operators.quantiles import join_on_keys, per_group_table
 
 ID, DS, Y = "unique_id", "ds", "y"
-RID = "_rid"
-COPIES_AT_ONCE = 1 << 16
+SERIES_TO_BROADCAST = 5_000_000
 
 
-def with_row_ids(df: DataFrame) -> DataFrame:
-    """Number the exact copies of each row from 0, so that content and number identify a row.
-
-    Copies are counted before the shuffle and written out again in steps of
-    `COPIES_AT_ONCE`, so a row with very many copies never fills a task's memory.
-    """
-    if RID in df.columns:
-        return df
-    last, step = F.col("_n") - 1, F.lit(COPIES_AT_ONCE).cast("long")
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    runs = counted.withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), last, step)))
-    numbered = runs.withColumn(RID, F.explode(F.sequence(F.col("_from"), F.least(F.col("_from") + step - 1, last))))
-    return numbered.select(*df.columns, RID).checkpoint(eager=True)
-
-
-def _pick_among(df: DataFrame, cond, frac: float | None, n: int | None, seed: int) -> DataFrame:
-    """Flag exactly floor(frac x candidates) (or min(n, candidates)) candidate rows in `_picked`."""
-    ids = with_row_ids(df)
-    total = ids.where(cond).count()
-    k = min(int(n), total) if n is not None else int(math.floor(frac * total))
-    return pick_k(ids, k, seed, ids.columns, candidates=cond)
+def _share(frac: float):
+    return lambda total: math.floor(frac * total)
 
 
 def inject_nulls(df: DataFrame, frac: float = 0.15, seed: int = 42) -> DataFrame:
     """Set floor(frac x zero targets) zero targets to NULL."""
-    cols = [c for c in df.columns if c != RID]
     if not frac:
-        return df.select(*cols)
-    m = _pick_among(df, F.col(Y) == 0, frac, None, seed)
+        return df
+    m = pick_rows(df, _share(frac), seed, F.col(Y) == 0)
     return m.select(*[F.when(F.col("_picked"), F.lit(None).cast("double")).otherwise(F.col(Y)).alias(Y)
-                      if c == Y else F.col(c) for c in cols])
+                      if c == Y else F.col(c) for c in df.columns])
 
 
 def inject_duplicates(df: DataFrame, n: int = 150, seed: int = 42) -> DataFrame:
     """Append one exact copy of each of min(n, rows) different rows."""
-    cols = [c for c in df.columns if c != RID]
     if not n:
-        return df.select(*cols)
-    m = _pick_among(df, F.lit(True), None, n, seed)
-    return m.select(*cols).unionByName(m.where("_picked").select(*cols))
+        return df
+    m = pick_rows(df, lambda total: min(int(n), total), seed)
+    times = F.when(F.col("_picked"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    return m.withColumn("_copy", F.explode(times)).select(*df.columns)
 
 
 def _drop(df: DataFrame, cond, frac, seed) -> DataFrame:
-    cols = [c for c in df.columns if c != RID]
     if not frac:
-        return df.select(*cols)
-    m = _pick_among(df, cond, frac, None, seed)
-    return m.where(~F.col("_picked")).select(*cols)
+        return df
+    return pick_rows(df, _share(frac), seed, cond).where(~F.col("_picked")).select(*df.columns)
 
 
 def drop_zero_rows(df: DataFrame, frac: float = 0.02, seed: int = 42) -> DataFrame:
@@ -83,12 +62,11 @@ def drop_null_rows(df: DataFrame, frac: float | None = None, seed: int = 42) ->
 def inject_gaps(df: DataFrame, frac: float | None = None, seed: int = 42) -> DataFrame:
     """Remove floor(frac x candidates) interior zero rows (never on a series' first or last date)."""
     if not frac:
-        return df.select(*[c for c in df.columns if c != RID])
-    w = Window.partitionBy(ID)
-    marked = with_row_ids(df).withColumn("_first", F.min(DS).over(w)).withColumn("_last", F.max(DS).over(w))
-    cond = (F.col(Y) == 0) & F.col(DS).isNotNull() & (F.col(DS) > F.col("_first")) & (F.col(DS) < F.col("_last"))
-    out = _drop(marked, cond, frac, seed)
-    return out.drop("_first", "_last")
+        return df
+    # one small row per series, so that the panel itself stays where it is
+    ends = per_group_table(df.groupBy(ID).agg(F.min(DS).alias("_first"), F.max(DS).alias("_last")), SERIES_TO_BROADCAST)
+    inner = (F.col(Y) == 0) & (F.col(DS) > F.col("_first")) & (F.col(DS) < F.col("_last"))
+    return _drop(join_on_keys(df, ends, [ID]), inner, frac, seed).select(*df.columns)
 
 
 def plain_decimal(y: Column) -> Column:
@@ -101,16 +79,16 @@ def plain_decimal(y: Column) -> Column:
     rest = F.substring(digits, power + 2, F.length(digits))
     large = F.concat(sign, F.rpad(digits, power + 1, F.lit("0")), F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
     small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
-    return F.when(power.isNull(), text).when(power < 0, small).otherwise(large)
+    # hardly any target has an exponent, so the others never meet the patterns
+    return F.when(~text.contains("E"), text).when(power < 0, small).otherwise(large)
 
 
 def stringify_columns(df: DataFrame) -> DataFrame:
     """Date as YYYY-MM-DD text; target as decimal text with a fractional digit, NULL as 'nan'."""
     y = F.col(Y).cast("double")
     text = F.when(y.isNull() | F.isnan(y), F.lit("nan")).otherwise(plain_decimal(y))
-    cols = [c for c in df.columns if c != RID]
     return df.select(*[F.date_format(F.col(DS), "yyyy-MM-dd").alias(DS) if c == DS else text.alias(Y) if c == Y
-                       else F.col(c) for c in cols])
+                       else F.col(c) for c in df.columns])
 
 
 def corrupt_panel(df: DataFrame, seed: int = 42, nulls: float | None = 0.15, duplicates: int | None = 150,

@@ -79,3 +79,19 @@ def test_sample_series_count_and_completeness(spark, data_root):
     assert len(ids) == 7
     assert out.count() == df.where(F.col("unique_id").isin(ids)).count()
     assert FA.sample_series(df, 10_000, 1).count() == df.count()
+
+
+def test_choice_among_copies_is_exact(spark):
+    """Rows made up for the test: almost all of them are copies of one row."""
+    df = spark.range(100_000).selectExpr("'a' as unique_id", "date '2024-01-01' as ds", "0D as y").unionByName(
+        spark.createDataFrame([("a", None, 0.0), ("b", None, 1.0)], "unique_id string, ds date, y double"))
+    assert counts(FA.inject_nulls(df, 0.3)) == (100_002, 100_002 - 1 - 30_000, 30_000)
+    assert FA.inject_duplicates(df, 150).count() == 100_152
+    assert FA.drop_zero_rows(df, 0.5).count() == 100_002 - 50_000
+
+
+def test_faults_never_shuffle_the_panel(spark, data_root):
+    df = raw(spark, data_root)
+    for out in (FA.corrupt_panel(df), FA.inject_gaps(df, 0.1)):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan and "Window" not in plan
