@@ -129,3 +129,8 @@ def test_profile_reads_series_arrays_once(spark, data_root):
     plan = native_profile(series)._jdf.queryExecution().executedPlan().toString()
     # the only exchange carries one array per series
     assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1 and "Window" not in plan
+
+
+def test_tuned_croston_shuffles_once(panel):
+    plan = A.tuned_croston(A.panel_arrays(panel))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
