@@ -4,7 +4,7 @@ import os
 import random
 
 from panelcast.operators.segments import closest_contrast
-from panelcast.plans import evaluation
+from panelcast.plans import evaluation, features, forecasting
 
 
 def test_closest_contrast_matches_brute_force(spark):
@@ -29,3 +29,8 @@ def test_series_evaluation_shuffles_once(spark, data_root):
     df = evaluation.evaluate_backtest(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_fitted_forecasts_come_from_batches_of_series(spark, data_root):
+    plan = forecasting.forecast_models(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan
