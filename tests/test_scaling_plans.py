@@ -34,3 +34,8 @@ def test_series_evaluation_shuffles_once(spark, data_root):
 def test_fitted_forecasts_come_from_batches_of_series(spark, data_root):
     plan = forecasting.forecast_models(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_fitted_states_come_from_batches_of_series(spark, data_root):
+    plan = forecasting.fit_predict(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan
