@@ -39,3 +39,8 @@ def test_fitted_forecasts_come_from_batches_of_series(spark, data_root):
 def test_fitted_states_come_from_batches_of_series(spark, data_root):
     plan = forecasting.fit_predict(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan
+
+
+def test_extended_features_come_from_batches_of_series(spark, data_root):
+    plan = features.extended_features(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "FlatMapGroupsInPandas" not in plan
