@@ -132,5 +132,5 @@ def test_profile_reads_series_arrays_once(spark, data_root):
 
 
 def test_tuned_croston_shuffles_once(panel):
-    plan = A.tuned_croston(A.panel_arrays(panel))._jdf.queryExecution().executedPlan().toString()
+    plan = A.tuned_croston(A.series_arrays(panel).checkpoint())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
