@@ -70,11 +70,12 @@ def attach_prices(panel: DataFrame, calendar: DataFrame, prices: DataFrame) -> D
 
     The daily calendar (one row per day) is broadcast; the price table grows
     with the data and is first reduced to one row per key (largest non-null
-    price) with partial aggregation, then joined on the three keys.
+    price) with partial aggregation, then joined on the three keys. Each task
+    looks its part of the prices up, so the many more sales are never sorted.
     """
     cal = F.broadcast(calendar.select(F.col("date").alias("ds"), "wm_yr_wk"))
     dated = panel.join(cal, "ds", "left")
-    price = prices.groupBy("store_id", "item_id", "wm_yr_wk").agg(F.max("sell_price").alias("sell_price"))
+    price = prices.groupBy("store_id", "item_id", "wm_yr_wk").agg(F.max("sell_price").alias("sell_price")).hint("shuffle_hash")
     return dated.join(price, ["store_id", "item_id", "wm_yr_wk"], "left").select(
         "unique_id", "ds", "y", F.col("wm_yr_wk").cast("int").alias("wm_yr_wk"), "sell_price"
     )
