@@ -31,19 +31,23 @@ CROSTON_GRID = [k / 100 for k in range(10, 31)]
 
 def series_arrays(panel: DataFrame) -> DataFrame:
     """Per series: `weeks`, an array of `ds` and `y` in date order, with `least`, `most` and `last_ds`."""
-    return panel.groupBy(ID).agg(
+    return spread_series(panel.select(ID, DS, Y)).groupBy(ID).agg(
         F.array_sort(F.collect_list(F.struct(DS, F.col(Y).cast("double").alias(Y)))).alias("weeks"),
         F.min(Y).cast("double").alias("least"), F.max(Y).cast("double").alias("most"), F.max(DS).alias("last_ds"))
 
 
-def spread_series(series: DataFrame) -> DataFrame:
-    """Series dealt over all shuffle partitions: few rows, each with much work, would else share a task."""
-    return series.repartition(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col(ID))
+def spread_series(rows: DataFrame, id_col: str = ID) -> DataFrame:
+    """Rows dealt by series over all shuffle partitions, so that later steps on whole series move nothing.
+
+    The number of partitions is fixed: rows of a panel take so little room in a shuffle that partitions
+    sized by it would be merged until a task has to sort many times its memory.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.col(id_col))
 
 
-def panel_arrays(panel: DataFrame) -> DataFrame:
-    """Series arrays of a panel for `map_series`: its rows are dealt by series once, and arrays never move."""
-    return series_arrays(spread_series(panel.select(ID, DS, Y)))
+def series_rows(series: DataFrame) -> DataFrame:
+    """The panel that series arrays were made from. Only arrays are shuffled, and steps on whole series move no rows."""
+    return spread_series(series.select(ID, "weeks")).select(ID, F.inline("weeks"))
 
 
 def _column(values: np.ndarray | list, depth: int) -> pa.Array:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.functions.exprs import id_token
+from panelcast.operators.arrays import spread_series
 
 
 def clean_daily_panel(df: DataFrame, id_col: str = "unique_id", date_col: str = "ds",
@@ -16,13 +17,14 @@ def clean_daily_panel(df: DataFrame, id_col: str = "unique_id", date_col: str =
     """One row per (series, day): undated rows dropped, repeats collapsed.
 
     The target of a repeated key is its smallest non-null value (NULL if all
-    are NULL); item and store are the key's non-null value. Partial
-    aggregation runs before the shuffle, so a key repeated many times costs
-    one row per task, not one task for all copies.
+    are NULL); item and store are the key's non-null value. Rows are dealt by
+    series first: hardly any key repeats, so collapsing rows before the shuffle
+    would sort each task's whole input to save next to nothing. A stored result
+    has every series in one file, which later sums per series gain from.
     """
     extra = [c for c in ("item_id", "store_id") if c in df.columns]
     return (
-        df.where(F.col(date_col).isNotNull())
+        spread_series(df.where(F.col(date_col).isNotNull()), id_col)
         .groupBy(id_col, date_col)
         .agg(F.min(target_col).alias(target_col), *[F.min(c).alias(c) for c in extra])
         .select(id_col, *extra, date_col, target_col)

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from panelcast.operators import joins
+from panelcast.operators import clean, joins, timeline
 
 
 def plan(df):
@@ -17,6 +17,10 @@ def daily(spark):
     return spark.createDataFrame(rows, "unique_id string, item_id string, store_id string, ds date, y double").checkpoint()
 
 
+def test_cleaning_and_weekly_sums_share_one_shuffle(daily):
+    assert plan(timeline.resample_weekly(clean.clean_daily_panel(daily.select("unique_id", "ds", "y")))).count("Exchange") == 1
+
+
 def test_prices_are_looked_up_without_sorting_sales(spark, daily):
     calendar = spark.createDataFrame([(dt.date(2024, 1, 7), 1)], "date date, wm_yr_wk int")
     prices = spark.createDataFrame([("CA_1", "A_1_0", 1, 2.5)], "store_id string, item_id string, wm_yr_wk int, sell_price double")
