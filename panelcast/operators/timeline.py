@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import week_start
+from panelcast.operators.arrays import spread_series
 
 FREQ_LABELS = {1: "daily", 7: "weekly", 14: "biweekly", 28: "four-weekly", 30: "monthly", 31: "monthly"}
 SNAP_STATES = ("CA", "TX", "WI")
@@ -38,28 +39,39 @@ def fill_gaps(df: DataFrame, id_col: str = "unique_id", date_col: str = "ds", ta
     series' own last. New rows get `fill_value` (NULL by default) and
     `is_gap` = 1; existing rows keep their target and `is_gap` = 0.
     """
-    bounds = df.groupBy(id_col).agg(F.min(date_col).alias("_s"), F.max(date_col).alias("_e"))
+    first, last = F.min(date_col), F.max(date_col)
+    series = Window.partitionBy(id_col)
+    ends = {"_s": first.over(series), "_e": last.over(series)}
     if start == "global" or end == "global":
-        g = df.agg(F.min(date_col).alias("_gs"), F.max(date_col).alias("_ge")).collect()[0]
+        g = df.agg(first.alias("_gs"), last.alias("_ge")).collect()[0]
         if g["_gs"] is None:
             return df.withColumn("is_gap", F.lit(0))
         if start == "global":
-            bounds = bounds.withColumn("_s", F.lit(g["_gs"]))
+            ends["_s"] = F.lit(g["_gs"])
         if end == "global":
-            bounds = bounds.withColumn("_e", F.lit(g["_ge"]))
-    grid = bounds.select(
-        id_col,
-        F.explode(F.sequence(F.col("_s"), F.col("_e"), F.expr(f"INTERVAL {int(step_days)} DAYS"))).alias(date_col),
-    )
-    joined = grid.join(df.withColumn("_present", F.lit(1)), [id_col, date_col], "left")
+            ends["_e"] = F.lit(g["_ge"])
+    d, step, order = F.col(date_col), int(step_days), series.orderBy(date_col)
+    # each row also brings the missing dates between itself and the next one; the first row, those before it
+    rows = spread_series(df, id_col).withColumns(ends | {
+        "_next": F.lead(date_col).over(order), "_more": F.lead(F.lit(True), 1, False).over(order), "_at": F.row_number().over(order)})
+    after = F.when(d.isNull(), F.col("_s")).otherwise(F.date_add(d, 1))
+    until = F.when(F.col("_next").isNotNull(), F.date_sub("_next", 1)).when(~F.col("_more"), F.col("_e"))
+
+    def missing(low: Column, high: Column) -> Column:
+        low = F.date_add(low, F.pmod(F.datediff(F.col("_s"), low), F.lit(step)))
+        dates = F.when(low <= high, F.sequence(low, high, F.expr(f"INTERVAL {step} DAYS")))
+        return F.transform(F.coalesce(dates, F.array().cast("array<date>")), lambda x: F.struct(x.alias("d"), F.lit(1).alias("gap")))
+
+    none = F.array().cast("array<struct<d: date, gap: int>>")
+    itself = F.when(F.pmod(F.datediff(d, "_s"), F.lit(step)) == 0, F.array(F.struct(d.alias("d"), F.lit(0).alias("gap")))).otherwise(none)
+    before = F.when((F.col("_at") == 1) & d.isNotNull(), missing(F.col("_s"), F.date_sub(d, 1))).otherwise(none)
+    grid = rows.withColumn("_g", F.explode(F.concat(before, itself, missing(after, until))))
     fill = F.lit(fill_value).cast("double") if fill_value is not None else F.lit(None).cast("double")
+    own = F.col("_g.gap") == 0
     others = [c for c in df.columns if c not in (id_col, date_col, target_col)]
-    return joined.select(
-        id_col, date_col,
-        F.when(F.col("_present").isNull(), fill).otherwise(F.col(target_col)).alias(target_col),
-        F.when(F.col("_present").isNull(), 1).otherwise(0).alias("is_gap"),
-        *others,
-    )
+    return grid.select(
+        id_col, F.col("_g.d").alias(date_col), F.when(own, F.col(target_col)).otherwise(fill).alias(target_col),
+        F.col("_g.gap").alias("is_gap"), *[F.when(own, F.col(c)).alias(c) for c in others])
 
 
 def impute_zero(df: DataFrame, target_col: str = "y") -> DataFrame:

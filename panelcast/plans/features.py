@@ -38,11 +38,11 @@ def filled_weekly(spark: SparkSession, root: str, mode: str = "keep") -> DataFra
 def series_arrays(spark: SparkSession, root: str) -> DataFrame:
     """The gap-filled weekly series as one row each, as a stage table."""
     store, name = StageStore(spark), prepare._stage_name("series_arrays", root)
-    return store.read(name) if store.exists(name) else store.write(AR.series_arrays(_panel(spark, root)), name)
+    return store.read(name) if store.exists(name) else store.write(AR.series_arrays(filled_weekly(spark, root)), name)
 
 
 def _panel(spark, root):
-    return filled_weekly(spark, root).select(ID, "ds", "y")
+    return AR.series_rows(series_arrays(spark, root))
 
 
 def autocorrelation(spark: SparkSession, root: str) -> DataFrame:
@@ -95,7 +95,7 @@ def series_kernel_features(spark: SparkSession, root: str, mode: str = "keep") -
     name = prepare._stage_name("series_kernel_features", root)
     if mode == "keep" and store.exists(name):
         return store.read(name)
-    return store.write(PR.kernel_features(_panel(spark, root), ("stl", "spectral")), name, mode="overwrite")
+    return store.write(PR.kernel_features(filled_weekly(spark, root), ("stl", "spectral")), name, mode="overwrite")
 
 
 def lag_mutual_information(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +115,7 @@ def stl_strength(spark: SparkSession, root: str) -> DataFrame:
 
 def extended_features(spark: SparkSession, root: str) -> DataFrame:
     """About 43 time-series features per series."""
-    return PR.kernel_features(_panel(spark, root), ("extended",))
+    return PR.kernel_features(filled_weekly(spark, root), ("extended",))
 
 
 def profile_series(spark: SparkSession, root: str) -> DataFrame:

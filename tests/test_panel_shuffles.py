@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from panelcast.operators import clean, joins, timeline
+from panelcast.operators import arrays, clean, features, joins, timeline
 
 
 def plan(df):
@@ -21,6 +21,18 @@ def test_cleaning_and_weekly_sums_share_one_shuffle(daily):
     assert plan(timeline.resample_weekly(clean.clean_daily_panel(daily.select("unique_id", "ds", "y")))).count("Exchange") == 1
 
 
+def test_gaps_are_filled_without_a_join(daily):
+    filled = plan(timeline.fill_gaps(daily, step_days=1))
+    assert filled.count("Exchange") == 1 and "Join" not in filled
+
+
+def test_features_of_stored_series_move_only_arrays(daily):
+    series = arrays.series_arrays(daily).checkpoint()
+    assert sorted(arrays.series_rows(series).collect()) == sorted(daily.select("unique_id", "ds", "y").collect())
+    for feature in (features.intermittency, features.autocorrelation):
+        assert plan(feature(arrays.series_rows(series))).count("Exchange") == 1
+
+
 def test_prices_are_looked_up_without_sorting_sales(spark, daily):
     calendar = spark.createDataFrame([(dt.date(2024, 1, 7), 1)], "date date, wm_yr_wk int")
     prices = spark.createDataFrame([("CA_1", "A_1_0", 1, 2.5)], "store_id string, item_id string, wm_yr_wk int, sell_price double")
