@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from panelcast.operators import arrays, clean, features, joins, timeline
+from panelcast.operators import arrays, clean, features, forecast, joins, policies, revenue, timeline
 
 
 def plan(df):
@@ -39,3 +39,12 @@ def test_prices_are_looked_up_without_sorting_sales(spark, daily):
     priced = joins.attach_prices(daily, calendar, prices)
     assert "ShuffledHashJoin" in plan(priced) and "SortMergeJoin" not in plan(priced)
     assert [r.unique_id for r in priced.where("sell_price = 2.5").collect()] == ["A_1_0_CA_1"]
+
+
+def test_partitions_of_series_are_never_merged(spark, daily):
+    """Merged by their size in the shuffle, they would need many times a task's memory."""
+    calendar = spark.createDataFrame([(dt.date(2024, 1, 7), 1)], "date date, wm_yr_wk int")
+    prices = spark.createDataFrame([("CA_1", "A_1_0", 1, 2.5)], "store_id string, item_id string, wm_yr_wk int, sell_price double")
+    backtest = daily.selectExpr("unique_id", "date'2024-01-01' as cutoff", "ds", "'Naive' as model", "y", "y as y_pred")
+    for df in (forecast.native_state(daily.select("unique_id", "ds", "y")), revenue.series_revenue(daily, calendar, prices), policies.comparable_errors(backtest, ["Naive"])):
+        assert "REPARTITION_BY_NUM" in plan(df)
