@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import ratio
+from panelcast.operators.arrays import spread_series
 from panelcast.operators.clean import hierarchy_columns, select_point_forecasts
 from panelcast.operators.features import demand_class
 
@@ -59,7 +60,7 @@ def comparable_errors(backtest: DataFrame, models: list[str]) -> DataFrame:
     `errors` follows `models`; `median_error` is that of each week's median forecast. Of repeated keys the
     smallest value counts.
     """
-    rows = select_point_forecasts(backtest).repartition(ID).groupBy(ID, "cutoff", "ds").agg(
+    rows = spread_series(select_point_forecasts(backtest)).groupBy(ID, "cutoff", "ds").agg(
         F.min("y").alias("y"), F.array(*[F.min(F.when(F.col("model") == m, F.col("y_pred"))) for m in models]).alias("preds"))
     rows = rows.withColumn("y", F.min("y").over(Window.partitionBy(ID, "ds"))).where(F.col("y").isNotNull() & ~F.exists("preds", lambda p: p.isNull()))
     ordered = F.array_sort("preds")
