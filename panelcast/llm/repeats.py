@@ -26,7 +26,8 @@ from pyspark.sql import types as T
 from .words import VISIBLE, Words, inverse_powers, mix, powers, slices
 
 WINDOW_LINES = 3
-FILTER_BITS = 26
+#: tables of anchors hold 2**FILTER_BITS bits, 32 MiB
+FILTER_BITS = 28
 
 
 class Units(NamedTuple):
@@ -109,12 +110,17 @@ class Passages:
 
 
 def _marked(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    cell = hashes >> np.uint64(64 - FILTER_BITS)
-    return (table[(cell >> np.uint64(6)).astype(np.int64)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
+    """Which hashes have both their bits set. The bits lie at the low end of a hash: an anchor is the
+    smallest of many hashes, so its high end is mostly zeros and would crowd a small part of the table."""
+    found = np.ones(len(hashes), bool)
+    for shift in (0, FILTER_BITS):
+        cell = hashes >> np.uint64(shift) & np.uint64((1 << FILTER_BITS) - 1)
+        found &= (table[(cell >> np.uint64(6)).astype(np.int64)] >> (cell & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return found
 
 
 def _anchor_tables(docs: DataFrame, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two tables of 2**FILTER_BITS bits: anchors that occur again, and those whose blocks differ."""
+    """Two tables of 2**FILTER_BITS bits, two for each anchor: anchors that occur again, and those whose blocks differ."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,8 +131,10 @@ def _anchor_tables(docs: DataFrame, min_words: int) -> tuple[np.ndarray, np.ndar
 
     rows = docs.select("text").mapInArrow(run, "anchor long, block long")
     found = rows.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.min("block").alias("low"), F.max("block").alias("high")).where("n > 1")
-    bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(anchor, {64 - FILTER_BITS}) & 63 as int))")
-    cells = found.select(F.shiftrightunsigned("anchor", 70 - FILTER_BITS).alias("at"), bit.alias("bit"), F.when(F.col("low") != F.col("high"), bit).otherwise(F.lit(0)).alias("apart"))
+    places = F.array(*[F.shiftrightunsigned("anchor", shift).bitwiseAND((1 << FILTER_BITS) - 1) for shift in (0, FILTER_BITS)])
+    bit = F.expr("shiftleft(1L, cast(cell & 63 as int))")
+    cells = found.select(F.explode(places).alias("cell"), (F.col("low") != F.col("high")).alias("differ")).select(
+        F.shiftright("cell", 6).alias("at"), bit.alias("bit"), F.when(F.col("differ"), bit).otherwise(F.lit(0)).alias("apart"))
     bits = cells.groupBy("at").agg(F.bit_or("bit").alias("bits"), F.bit_or("apart").alias("apart")).toArrow()
     tables = np.zeros((2, 1 << (FILTER_BITS - 6)), np.int64)
     for table, name in zip(tables, ("bits", "apart"), strict=True):

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -200,6 +201,18 @@ def test_repeats_inside_one_document_go(spark):
     assert got[1].text.count(passage) == 1 and got[1].n_removed >= 50 and got[2].n_removed == 0
 
 
+def test_many_repeats_mark_few_other_texts(spark, monkeypatch):
+    """Tables that hold the anchors of many repeated texts still leave out texts that repeat nothing."""
+    monkeypatch.setattr(repeats, "FILTER_BITS", 16)
+    rnd = np.random.default_rng(5)
+    texts = [" ".join(map(str, rnd.integers(1 << 40, size=100))) for _ in range(1200)]
+    copied, single = texts[:600], pa.array(texts[600:])
+    tables = repeats._anchor_tables(spark.createDataFrame([(t,) for t in copied * 2], "text string"), 25)
+    found = repeats.Passages(single, 25)
+    assert repeats.Passages(pa.array(copied), 25).units(*tables).row.max() == 599
+    assert len(found.units(*tables).row) < 0.05 * len(found.blocks.row)
+
+
 def test_repeats_are_cut_to_their_ends(spark):
     rng = random.Random(8)
     passages = [made_up(rng, n) for n in (24, 25, 26, 40, 51, 51, 60, 200)]
