@@ -30,12 +30,35 @@ CROSTON_GRID = [k / 100 for k in range(10, 31)]
 
 
 def series_arrays(panel: DataFrame) -> DataFrame:
-    """Per series: `weeks`, an array of `ds` and `y` in date order, with `least`, `most` and `last_ds`."""
+    """Per series: `weeks`, an array of `ds` and `y` in date order, with `least`, `most` and `last_ds`.
+
+    Series arrays are returned as they are.
+    """
+    if "weeks" in panel.columns:
+        return panel
     return spread_series(panel.select(ID, DS, Y)).groupBy(ID).agg(
-        F.array_sort(F.collect_list(F.struct(DS, F.col(Y).cast("double").alias(Y)))).alias("weeks"),
+        F.sort_array(F.collect_list(F.struct(DS, F.col(Y).cast("double").alias(Y)))).alias("weeks"),
         F.min(Y).cast("double").alias("least"), F.max(Y).cast("double").alias("most"), F.max(DS).alias("last_ds"))
 
 
+def fill_series(series: DataFrame, first: dt.date | None, last: dt.date, step_days: int = 7, fill_value: float | None = None) -> DataFrame:
+    """Series arrays with every missing date up to `last`, and from `first` on if it is given.
+
+    The dates of each series must be distinct and lie on one grid of `step_days`, as those of weekly sums do.
+    """
+    step, value = f"interval {step_days} days", "cast(null as double)" if fill_value is None else f"{float(fill_value)!r}D"
+    # each entry also brings the missing dates between itself and the next one; the last, those up to the end
+    after = f"coalesce(get(weeks, i + 1).ds, date_add(greatest(w.ds, date'{last}'), {step_days}))"
+    own = f"transform(sequence(w.ds, date_sub({after}, {step_days}), {step}), d -> struct(d as ds, if(d = w.ds, w.y, {value}) as y))"
+    weeks = f"flatten(transform(weeks, (w, i) -> if({after} = date_add(w.ds, {step_days}), array(w), {own})))"
+    if first is not None:
+        before = f"transform(sequence(date'{first}', date_sub(weeks[0].ds, {step_days}), {step}), d -> struct(d as ds, {value} as y))"
+        weeks = f"if(weeks[0].ds > date'{first}', concat({before}, {weeks}), {weeks})"
+    ys = F.transform("weeks", lambda w: w[Y])
+    return series.select(ID, F.expr(weeks).alias("weeks")).select(
+        ID, "weeks", F.array_min(ys).alias("least"), F.array_max(ys).alias("most"), F.element_at("weeks", -1)[DS].alias("last_ds"))
+
+
 def spread_series(rows: DataFrame, id_col: str = ID) -> DataFrame:
     """Rows dealt by series over all shuffle partitions, so that later steps on whole series move nothing.
 
@@ -50,6 +73,16 @@ def series_rows(series: DataFrame) -> DataFrame:
     return spread_series(series.select(ID, "weeks")).select(ID, F.inline("weeks"))
 
 
+def dealt_series(panel: DataFrame) -> DataFrame:
+    """The series arrays of a panel, or stored ones, dealt over all shuffle partitions."""
+    return spread_series(panel) if "weeks" in panel.columns else series_arrays(panel)
+
+
+def dealt_rows(panel: DataFrame) -> DataFrame:
+    """The rows of a panel, or of its series arrays, dealt by series."""
+    return series_rows(panel) if "weeks" in panel.columns else spread_series(panel)
+
+
 def _column(values: np.ndarray | list, depth: int) -> pa.Array:
     """One value per row; NaN is NULL. A further axis than `depth` makes lists."""
     if isinstance(values, list):

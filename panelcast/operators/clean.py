@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelcast.functions.exprs import id_token
+from panelcast.functions.exprs import id_token, week_start
 from panelcast.operators.arrays import spread_series
 
 
 def clean_daily_panel(df: DataFrame, id_col: str = "unique_id", date_col: str = "ds",
-                      target_col: str = "y") -> DataFrame:
+                      target_col: str = "y", by_week: bool = False) -> DataFrame:
     """One row per (series, day): undated rows dropped, repeats collapsed.
 
     The target of a repeated key is its smallest non-null value (NULL if all
@@ -21,7 +21,16 @@ def clean_daily_panel(df: DataFrame, id_col: str = "unique_id", date_col: str =
     series first: hardly any key repeats, so collapsing rows before the shuffle
     would sort each task's whole input to save next to nothing. A stored result
     has every series in one file, which later sums per series gain from.
+
+    With `by_week` the same values come as one row per series and week: the date is the week's Sunday and
+    the target an array of its seven days, NULL where a day has no value. Each task then packs its days
+    before the shuffle, which moves about a seventh of the rows and no text columns.
     """
+    if by_week:
+        d, at = F.col(date_col), "_day"
+        days = df.where(d.isNotNull()).select(id_col, week_start(d).alias(date_col), F.dayofweek(d).alias(at), target_col)
+        least = [F.min(F.when(F.col(at) == k, F.col(target_col))) for k in range(1, 8)]
+        return days.groupBy(id_col, date_col).agg(F.array(*least).alias(target_col))
     extra = [c for c in ("item_id", "store_id") if c in df.columns]
     return (
         spread_series(df.where(F.col(date_col).isNotNull()), id_col)

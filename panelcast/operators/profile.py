@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import ratio, safe_corr
 from panelcast.operators import features as FT
-from panelcast.operators.arrays import map_series, series_arrays, spread_series
+from panelcast.operators.arrays import dealt_series, map_series, spread_series
 from panelcast.operators.kernels import (EXTENDED_FEATURES, extended_features_of, spectral_entropies,
                                          stl_strengths_of)
 
@@ -27,7 +27,7 @@ KERNEL_COLUMNS = {
 
 
 def kernel_features(panel: DataFrame, which=("stl",), period: int = 52) -> DataFrame:
-    """One row per series with the requested kernel feature groups."""
+    """One row per series of a panel, or of its series arrays, with the requested kernel feature groups."""
     which = list(which)
     cols = [c for w in which for c in KERNEL_COLUMNS[w]]
 
@@ -42,7 +42,7 @@ def kernel_features(panel: DataFrame, which=("stl",), period: int = 52) -> DataF
             found |= {c: np.array([r[c] for r in rows], dtype=float) for c in EXTENDED_FEATURES}
         return {c: found[c] for c, _ in cols}
 
-    return map_series(series_arrays(panel), run, ", ".join(f"{c} {t}" for c, t in cols)).drop("last_ds")
+    return map_series(dealt_series(panel), run, ", ".join(f"{c} {t}" for c, t in cols)).drop("last_ds")
 
 
 def _between(values: str, share: float) -> Column:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.functions.exprs import week_start
-from panelcast.operators.arrays import spread_series
+from panelcast.operators.arrays import fill_series, spread_series
 
 FREQ_LABELS = {1: "daily", 7: "weekly", 14: "biweekly", 28: "four-weekly", 30: "monthly", 31: "monthly"}
 SNAP_STATES = ("CA", "TX", "WI")
@@ -16,8 +19,14 @@ def resample_weekly(df: DataFrame, id_col: str = "unique_id", date_col: str = "d
                     target_col: str = "y", week_start_day: str = "SUN") -> DataFrame:
     """Sum the target per series and week, labelled by the week's first day.
 
-    A week whose rows are all NULL sums to 0; weeks without rows are absent.
+    A week whose rows are all NULL sums to 0; weeks without rows are absent. Days that
+    `clean_daily_panel` packed by week are summed where they are.
     """
+    if isinstance(df.schema[target_col].dataType, T.ArrayType):
+        if week_start_day.upper() != "SUN":
+            raise ValueError("packed weeks begin on Sunday")
+        days = [F.coalesce(F.get(target_col, F.lit(k)), F.lit(0.0)) for k in range(7)]
+        return df.select(id_col, date_col, sum(days[1:], days[0]).cast("double").alias(target_col))
     if week_start_day.upper() == "SUN":
         label = week_start(date_col)
     else:
@@ -30,7 +39,7 @@ def resample_weekly(df: DataFrame, id_col: str = "unique_id", date_col: str = "d
 
 
 def fill_gaps(df: DataFrame, id_col: str = "unique_id", date_col: str = "ds", target_col: str = "y",
-              step_days: int = 7, start: str = "series", end: str = "global",
+              step_days: int = 7, start: str | dt.date = "series", end: str | dt.date = "global",
               fill_value: float | None = None) -> DataFrame:
     """Complete each series' grid of dates at a fixed step.
 
@@ -38,10 +47,16 @@ def fill_gaps(df: DataFrame, id_col: str = "unique_id", date_col: str = "ds", ta
     first date; end "global" runs to the panel's last date, "series" to the
     series' own last. New rows get `fill_value` (NULL by default) and
     `is_gap` = 1; existing rows keep their target and `is_gap` = 0.
+
+    Of weekly series arrays the missing weeks are added to each array. Here `end` is a date, and
+    `start` a date or "series".
     """
+    if "weeks" in df.columns:
+        return fill_series(df, None if start == "series" else start, end, step_days, fill_value)
     first, last = F.min(date_col), F.max(date_col)
-    series = Window.partitionBy(id_col)
-    ends = {"_s": first.over(series), "_e": last.over(series)}
+    d, step, order = F.col(date_col), int(step_days), Window.partitionBy(id_col).orderBy(date_col)
+    # in date order, the least date so far is the series' first, and its last row holds its last date
+    ends = {"_s": first.over(order.rowsBetween(Window.unboundedPreceding, 0)), "_e": d}
     if start == "global" or end == "global":
         g = df.agg(first.alias("_gs"), last.alias("_ge")).collect()[0]
         if g["_gs"] is None:
@@ -50,7 +65,6 @@ def fill_gaps(df: DataFrame, id_col: str = "unique_id", date_col: str = "ds", ta
             ends["_s"] = F.lit(g["_gs"])
         if end == "global":
             ends["_e"] = F.lit(g["_ge"])
-    d, step, order = F.col(date_col), int(step_days), series.orderBy(date_col)
     # each row also brings the missing dates between itself and the next one; the first row, those before it
     rows = spread_series(df, id_col).withColumns(ends | {
         "_next": F.lead(date_col).over(order), "_more": F.lead(F.lit(True), 1, False).over(order), "_at": F.row_number().over(order)})
@@ -65,7 +79,9 @@ def fill_gaps(df: DataFrame, id_col: str = "unique_id", date_col: str = "ds", ta
     none = F.array().cast("array<struct<d: date, gap: int>>")
     itself = F.when(F.pmod(F.datediff(d, "_s"), F.lit(step)) == 0, F.array(F.struct(d.alias("d"), F.lit(0).alias("gap")))).otherwise(none)
     before = F.when((F.col("_at") == 1) & d.isNotNull(), missing(F.col("_s"), F.date_sub(d, 1))).otherwise(none)
-    grid = rows.withColumn("_g", F.explode(F.concat(before, itself, missing(after, until))))
+    # most rows stand on the grid with the next date one step ahead, and bring nothing but themselves
+    alone = (F.pmod(F.datediff(d, "_s"), F.lit(step)) == 0) & (F.col("_next") == F.date_add(d, step)) & ((F.col("_at") > 1) | (F.col("_s") == d))
+    grid = rows.withColumn("_g", F.explode(F.when(alone, F.array(F.struct(d.alias("d"), F.lit(0).alias("gap")))).otherwise(F.concat(before, itself, missing(after, until)))))
     fill = F.lit(fill_value).cast("double") if fill_value is not None else F.lit(None).cast("double")
     own = F.col("_g.gap") == 0
     others = [c for c in df.columns if c not in (id_col, date_col, target_col)]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import ratio
-from panelcast.operators.arrays import series_arrays
+from panelcast.operators.arrays import dealt_series
 from panelcast.operators.clean import hierarchy_columns
 
 ID = "unique_id"
@@ -28,7 +28,7 @@ def aggregate_up_backtest(panel: DataFrame, classes: DataFrame, cutoffs: list[dt
     levels = hierarchy_columns(ID)
     # an id of another shape has no item or department; all such ids form one group
     groups = {"item": F.coalesce(levels["item_id"], F.lit("")), "dept": F.coalesce(levels["dept_id"], F.lit("")), "total": F.lit("")}
-    series = series_arrays(panel).select(ID, "last_ds", F.transform("weeks", lambda w: w["y"]).alias("y"), F.explode(F.array(*map(F.lit, cutoffs))).alias("cutoff"))
+    series = dealt_series(panel).select(ID, "last_ds", F.transform("weeks", lambda w: w["y"]).alias("y"), F.explode(F.array(*map(F.lit, cutoffs))).alias("cutoff"))
     placed = series.withColumn("at", (F.size("y") - F.datediff("last_ds", "cutoff") / 7).cast("int")).where("at > 0")
 
     def weeks(shift: int):

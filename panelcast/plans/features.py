@@ -1,9 +1,9 @@
 """Feature jobs over the gap-filled weekly panel.
 
 The input of every job is the prepared weekly series (first week to the
-panel's last week, missing weeks as 0). It is read from the committed
-`filled_weekly` stage, which holds exactly the target values of the prepared
-panel without its dimension columns.
+panel's last week, missing weeks as 0). It is read from a committed stage of
+series arrays, which holds exactly the target values of the prepared panel
+without its dimension columns.
 """
 
 from __future__ import annotations
@@ -23,66 +23,54 @@ from panelcast.sources.stage import StageStore
 ID = "unique_id"
 
 
-def filled_weekly(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
-    """Weekly series from each series' first week to the panel's last week, gaps as 0."""
-    from panelcast.operators.timeline import fill_gaps, impute_zero
-    store = StageStore(spark)
-    name = prepare._stage_name("filled_weekly", root)
-    if mode == "keep" and store.exists(name):
-        return store.read(name)
-    wk = prepare.weekly(spark, root)
-    out = impute_zero(fill_gaps(wk, step_days=7, start="series", end="global")).select(ID, "ds", "y", "is_gap")
-    return store.write(out, name, mode="overwrite")
-
-
 def series_arrays(spark: SparkSession, root: str) -> DataFrame:
     """The gap-filled weekly series as one row each, as a stage table."""
-    store, name = StageStore(spark), prepare._stage_name("series_arrays", root)
-    return store.read(name) if store.exists(name) else store.write(AR.series_arrays(filled_weekly(spark, root)), name)
+    return prepare.filled_series(spark, root, "series")
 
 
-def _panel(spark, root):
+def filled_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly series from each series' first week to the panel's last week, gaps as 0."""
     return AR.series_rows(series_arrays(spark, root))
 
 
 def autocorrelation(spark: SparkSession, root: str) -> DataFrame:
     """Lag-1 and lag-52 autocorrelation of each weekly series."""
-    return FT.autocorrelation(_panel(spark, root), lags=(1, 52))
+    return FT.autocorrelation(filled_weekly(spark, root), lags=(1, 52))
 
 
 def intermittency(spark: SparkSession, root: str) -> DataFrame:
     """Zero share, CV, CV^2, ADI and demand class of each weekly series."""
-    return FT.intermittency(_panel(spark, root))
+    return FT.intermittency(filled_weekly(spark, root))
 
 
 def distribution_shape(spark: SparkSession, root: str) -> DataFrame:
     """Skewness, excess kurtosis and log benefit over positive values."""
-    return FT.distribution_shape(_panel(spark, root))
+    return FT.distribution_shape(filled_weekly(spark, root))
 
 
 def level_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Level-spread correlation across 13-week blocks and the heteroscedasticity flag."""
-    return FT.level_volatility(_panel(spark, root))
+    return FT.level_volatility(filled_weekly(spark, root))
 
 
 def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Positive values outside the 1.5 IQR fences."""
-    return FT.iqr_outliers(_panel(spark, root))
+    return FT.iqr_outliers(filled_weekly(spark, root))
 
 
 def series_statistics(spark: SparkSession, root: str) -> DataFrame:
     """Length, moments and quantiles of each weekly series."""
-    return FT.series_statistics(_panel(spark, root))
+    return FT.series_statistics(filled_weekly(spark, root))
 
 
 def lumpiness(spark: SparkSession, root: str) -> DataFrame:
     """Variance of 52-week block variances and of block means."""
-    return FT.lumpiness(_panel(spark, root), 52)
+    return FT.lumpiness(filled_weekly(spark, root), 52)
 
 
 def permutation_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Normalised order-3 permutation entropy."""
-    return FT.permutation_entropy(_panel(spark, root))
+    return FT.permutation_entropy(filled_weekly(spark, root))
 
 
 def series_kernel_features(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
@@ -95,7 +83,7 @@ def series_kernel_features(spark: SparkSession, root: str, mode: str = "keep") -
     name = prepare._stage_name("series_kernel_features", root)
     if mode == "keep" and store.exists(name):
         return store.read(name)
-    return store.write(PR.kernel_features(filled_weekly(spark, root), ("stl", "spectral")), name, mode="overwrite")
+    return store.write(PR.kernel_features(series_arrays(spark, root), ("stl", "spectral")), name, mode="overwrite")
 
 
 def lag_mutual_information(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +103,7 @@ def stl_strength(spark: SparkSession, root: str) -> DataFrame:
 
 def extended_features(spark: SparkSession, root: str) -> DataFrame:
     """About 43 time-series features per series."""
-    return PR.kernel_features(filled_weekly(spark, root), ("extended",))
+    return PR.kernel_features(series_arrays(spark, root), ("extended",))
 
 
 def profile_series(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +132,7 @@ def diagnostics_table(spark: SparkSession, root: str, mode: str = "keep") -> Dat
     name = prepare._stage_name("diagnostics_table", root)
     if mode == "keep" and store.exists(name):
         return store.read(name)
-    p = _panel(spark, root)
+    p = filled_weekly(spark, root)
     kern = series_kernel_features(spark, root)
     inter = FT.intermittency(p).select(ID, "adi", "cv2", "demand_class")
     acf = FT.autocorrelation(p, lags=(1,), min_extra=0).withColumnRenamed("acf_lag1", "x_acf1")
@@ -165,7 +153,7 @@ def diagnostics_table(spark: SparkSession, root: str, mode: str = "keep") -> Dat
 
 def features_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of native features per category."""
-    p = _panel(spark, root)
+    p = filled_weekly(spark, root)
     feats = FT.intermittency(p).select(ID, "zero_pct", "cv2", "adi").join(FT.permutation_entropy(p), ID, "left")
     names = ["zero_pct", "cv2", "adi", "permutation_entropy"]
     long = feats.select(id_token(ID, 0).alias("cat_id"),
@@ -181,7 +169,7 @@ def features_by_group(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_features(spark: SparkSession, root: str) -> DataFrame:
     """Permutation entropy, ADI and lumpiness capped at p95 and scaled to [0, 1]."""
-    p = _panel(spark, root)
+    p = filled_weekly(spark, root)
     feats = FT.permutation_entropy(p).join(FT.intermittency(p).select(ID, "adi"), ID, "full") \
         .join(FT.lumpiness(p).select(ID, "lumpiness"), ID, "full")
     cols = ["permutation_entropy", "adi", "lumpiness"]

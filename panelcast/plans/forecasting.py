@@ -27,7 +27,8 @@ STOCK_MODELS = ("Naive", "MA4", "SN52")
 
 
 def panel(spark: SparkSession, root: str) -> DataFrame:
-    return prepare.zero_filled_weekly(spark, root).select("unique_id", "ds", "y")
+    """P as series arrays, which every forecast operator takes."""
+    return prepare.filled_series(spark, root, "global")
 
 
 def last_week(spark: SparkSession, root: str) -> dt.date:
@@ -167,7 +168,7 @@ def backtest_folds(spark: SparkSession, root: str) -> DataFrame:
 def backtest_native(spark: SparkSession, root: str, mode: str = "overwrite") -> DataFrame:
     """Naive, MA4 and SN52 over four folds, paired with actuals; written partitioned by model."""
     cuts = BT.fold_cutoffs(last_week(spark, root), H, FOLDS, STEP)
-    bt = BT.native_backtest(panel(spark, root), cuts, H)
+    bt = BT.native_backtest(prepare.zero_filled_weekly(spark, root), cuts, H)
     store = StageStore(spark)
     return store.write(bt, prepare._stage_name("backtest_native", root), mode=mode, partition_by=["model"]) \
         .select("unique_id", "cutoff", "ds", "model", "y", "y_pred")
@@ -197,4 +198,4 @@ def backtest_baselines(spark: SparkSession, root: str, mode: str = "keep") -> Da
 def backtest_intervals(spark: SparkSession, root: str) -> DataFrame:
     """Conformal 80% and 95% bounds for the native models from two inner folds per outer fold."""
     cuts = BT.fold_cutoffs(last_week(spark, root), H, FOLDS, STEP)
-    return BT.conformal_backtest_intervals(panel(spark, root), cuts, H, (80, 95), 2, STEP)
+    return BT.conformal_backtest_intervals(prepare.zero_filled_weekly(spark, root), cuts, H, (80, 95), 2, STEP)

@@ -21,6 +21,39 @@ def test_cleaning_and_weekly_sums_share_one_shuffle(daily):
     assert plan(timeline.resample_weekly(clean.clean_daily_panel(daily.select("unique_id", "ds", "y")))).count("Exchange") == 1
 
 
+def test_days_are_packed_by_week_before_the_shuffle(spark):
+    """The same weekly sums as from cleaned days, with one row per series and week in the shuffle."""
+    day = dt.date(2024, 1, 7)
+    rows = [(f"s{i % 3}", day + dt.timedelta(days=i % 40), float(i % 7 - 1) if i % 5 else None) for i in range(200)]
+    rows += [("s0", None, 5.0), ("empty", day, None), ("empty", day, None), ("one", day + dt.timedelta(days=6), 2.0), ("one", day + dt.timedelta(days=6), 1.0)]
+    raw = spark.createDataFrame(rows, "unique_id string, ds date, y double").repartition(4).checkpoint()
+    packed = timeline.resample_weekly(clean.clean_daily_panel(raw, by_week=True))
+    steps = plan(packed).split("Exchange")
+    assert len(steps) == 2 and "partial_min" in steps[1]
+    assert sorted(packed.collect()) == sorted(timeline.resample_weekly(clean.clean_daily_panel(raw)).collect())
+
+
+@pytest.mark.parametrize("start", ["series", "global"])
+def test_gaps_of_series_arrays_are_filled_in_place(spark, start):
+    first = dt.date(2024, 1, 7)
+    weeks = {"a": (0, 1, 5), "b": (2,), "c": (3, 9), "d": range(10)}
+    panel = spark.createDataFrame([(i, first + dt.timedelta(weeks=k), 1.0 + k) for i, ks in weeks.items() for k in ks], "unique_id string, ds date, y double")
+    want = timeline.impute_zero(timeline.fill_gaps(panel, start=start)).select("unique_id", "ds", "y")
+    series = arrays.series_arrays(panel).checkpoint()
+    filled = timeline.fill_gaps(series, start=first if start == "global" else start, end=first + dt.timedelta(weeks=9), fill_value=0.0)
+    assert "Exchange" not in plan(filled) and "Window" not in plan(filled)
+    assert sorted(filled.selectExpr("unique_id", "inline(weeks)").collect()) == sorted(want.collect())
+    assert {r.unique_id: (r.least, r.most) for r in filled.collect()}["c"] == (0.0, 10.0)
+
+
+def test_gaps_next_to_dates_off_the_grid(spark):
+    """A date between two steps has no place on the grid, and the step after it is missing."""
+    first = dt.date(2024, 1, 7)
+    panel = spark.createDataFrame([("a", first + dt.timedelta(days=k), 1.0) for k in (0, 3, 10, 14)], "unique_id string, ds date, y double")
+    got = sorted((r.ds - first).days for r in timeline.fill_gaps(panel).collect())
+    assert got == [0, 7, 14]
+
+
 def test_gaps_are_filled_without_a_join(daily):
     filled = plan(timeline.fill_gaps(daily, step_days=1))
     assert filled.count("Exchange") == 1 and "Join" not in filled
