@@ -101,10 +101,12 @@ def pick_rows(df: DataFrame, how_many: Callable[[int], int], seed: int, candidat
     scored = df.withColumn("_u", F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols], F.lit(0).cast("long")))
     key = _signed_to_unsigned_order(F.col("_u"))
     some = F.coalesce(candidates, F.lit(False)) if candidates is not None else F.lit(True)
-    near, left = some, None
+    # a plain filter reaches the files and any join in `df`, so that only candidates are read and joined
+    pool = scored if candidates is None else scored.where(candidates)
+    near, left = F.lit(True), None
     for level in range(2):
         # the bucket of hashes in which the last picked row lies
-        sizes = sorted(scored.where(near).groupBy(_bucket(F.col("_u"), level).alias("b")).count().collect())
+        sizes = sorted(pool.where(near).groupBy(_bucket(F.col("_u"), level).alias("b")).count().collect())
         if left is None:
             total = sum(size for _, size in sizes)
             left = how_many(total)
@@ -117,7 +119,7 @@ def pick_rows(df: DataFrame, how_many: Callable[[int], int], seed: int, candidat
         near = near & (_bucket(F.col("_u"), level) == bucket)
         if size <= COPIES_AT_ONCE:
             break
-    for limit, size in sorted(map(tuple, scored.where(near).groupBy(key.alias("k")).count().collect())):
+    for limit, size in sorted(map(tuple, pool.where(near).groupBy(key.alias("k")).count().collect())):
         if size >= left:
             break
         left -= size

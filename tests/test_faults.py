@@ -1,7 +1,9 @@
 """Fault injection changes exactly the documented number of rows."""
 
+import datetime as dt
 import math
 
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from panelcast.operators import faults as FA
@@ -95,3 +97,22 @@ def test_faults_never_shuffle_the_panel(spark, data_root):
     for out in (FA.corrupt_panel(df), FA.inject_gaps(df, 0.1)):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "hashpartitioning" not in plan and "Window" not in plan
+
+
+def test_only_candidates_are_read_to_find_the_limit(spark, tmp_path, monkeypatch):
+    """The passes before the last one read rows with a zero target alone, also behind the join of `inject_gaps`."""
+    day = dt.date(2024, 1, 1)
+    rows = [(f"s{i % 5}", day + dt.timedelta(days=i // 5), float(i % 4 > 0)) for i in range(2000)]
+    spark.createDataFrame(rows, "unique_id string, ds date, y double").write.parquet(str(tmp_path / "panel"))
+    plans, count = [], GroupedData.count
+
+    def counted(self):
+        out = count(self)
+        plans.append(out._jdf.queryExecution().executedPlan().toString())
+        return out
+
+    monkeypatch.setattr(GroupedData, "count", counted)
+    out = FA.inject_gaps(spark.read.parquet(str(tmp_path / "panel")), 0.1)
+    assert len(plans) >= 2 and all("EqualTo(y,0.0)" in p for p in plans)
+    inner = sum(1 for s, ds, y in rows if y == 0 and day < ds < day + dt.timedelta(days=399))
+    assert out.count() == 2000 - int(0.1 * inner)
