@@ -78,6 +78,12 @@ def dealt_series(panel: DataFrame) -> DataFrame:
     return spread_series(panel) if "weeks" in panel.columns else series_arrays(panel)
 
 
+def dealt_by_length(series: DataFrame) -> DataFrame:
+    """Series arrays dealt evenly over all shuffle partitions, with those of similar length together."""
+    parts = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return series.repartitionByRange(parts, F.size("weeks"), F.xxhash64(ID))
+
+
 def dealt_rows(panel: DataFrame) -> DataFrame:
     """The rows of a panel, or of its series arrays, dealt by series."""
     return series_rows(panel) if "weeks" in panel.columns else spread_series(panel)
@@ -99,9 +105,10 @@ def map_series(series: DataFrame, run: Callable[[np.ndarray, np.ndarray], dict |
     `run(days, ys)` gets up to `at_once` series of equal length as the rows of two arrays, their dates as
     days since 1970 and their values, and returns the columns of `schema`. Each has one entry per series or,
     with a second axis, the same number of rows for every series; a third axis makes lists. A result of
-    None leaves these series out.
+    None leaves these series out. Series are dealt by length first: a call takes about as long for one
+    series as for many, and in a large panel series begin in any week.
     """
-    table = series.select(ID, "last_ds", F.transform("weeks", lambda w: F.unix_date(w[DS])).alias("days"), F.transform("weeks", lambda w: w[Y]).alias("ys"))
+    table = dealt_by_length(series).select(ID, "last_ds", F.transform("weeks", lambda w: F.unix_date(w[DS])).alias("days"), F.transform("weeks", lambda w: w[Y]).alias("ys"))
     fields = T.StructType(table.schema.fields[:2] + T.StructType.fromDDL(schema).fields)
 
     def batches(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,7 +143,7 @@ def lag_mutual_information(series: DataFrame, lags: int = 52, bins: int = 8, top
     def run(_, ys):
         return {"mi_top5": lag_information(ys, lags, bins, top)}
 
-    return map_series(spread_series(series), run, "mi_top5 double").drop("last_ds")
+    return map_series(series, run, "mi_top5 double").drop("last_ds")
 
 
 def tuned_croston(series: DataFrame, grid: list[float] = CROSTON_GRID) -> DataFrame:
@@ -149,7 +156,7 @@ def tuned_croston(series: DataFrame, grid: list[float] = CROSTON_GRID) -> DataFr
     def run(_, ys):
         return dict(zip(("forecast", "alpha_size", "alpha_interval"), croston_fits(np.maximum(ys, 0), grid)))
 
-    return map_series(spread_series(series), run, "forecast double, alpha_size double, alpha_interval double")
+    return map_series(series, run, "forecast double, alpha_size double, alpha_interval double")
 
 
 def croston_at_cutoffs(series: DataFrame, cutoffs: list[dt.date], alpha: float = 0.1) -> DataFrame:

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.operators.arrays import dealt_rows, dealt_series, map_series
+from panelcast.operators.arrays import dealt_rows, map_series, series_arrays
 from panelcast.operators.kernels import (croston, croston_fits, ets_forecasts, holt_winters_fits,
                                          holt_winters_forecast, theta_forecasts)
 
@@ -122,7 +122,7 @@ def kernel_forecasts(panel: DataFrame, models=KERNEL_MODELS, h: int = 13, season
         return {DS: dates.astype("datetime64[D]"), "model": np.repeat(models, h).tolist() * len(ys),
                 "y_pred": np.hstack([fc for fc, _ in found]).astype(float), "used_fallback": np.repeat(np.stack([fb for _, fb in found], axis=1), h, axis=1)}
 
-    return map_series(dealt_series(panel), run, "ds date, model string, y_pred double, used_fallback boolean").drop("last_ds")
+    return map_series(series_arrays(panel), run, "ds date, model string, y_pred double, used_fallback boolean").drop("last_ds")
 
 
 def kernel_backtest(panel: DataFrame, cutoffs: list, models=ALL_MODELS, h: int = 13, season: int = 52,
@@ -160,7 +160,7 @@ def kernel_backtest(panel: DataFrame, cutoffs: list, models=ALL_MODELS, h: int =
                 "y_pred": y_pred.reshape(every), "used_fallback": fallback.reshape(every), "trained": trained}
 
     schema = "cutoff date, ds date, model string, y double, y_pred double, used_fallback boolean, trained boolean"
-    return map_series(dealt_series(panel), run, schema).where("trained").drop("last_ds", "trained")
+    return map_series(series_arrays(panel), run, schema).where("trained").drop("last_ds", "trained")
 
 
 def kernel_state(panel: DataFrame, season: int = 52) -> DataFrame:
@@ -171,6 +171,6 @@ def kernel_state(panel: DataFrame, season: int = 52) -> DataFrame:
         fits = holt_winters_fits(ys, season)
         return fits and {c: fits[c][:, None] for c in names} | {"n": np.full((len(ys), 1), float(fits["n"])), "season": fits["season"][:, None]}
 
-    fitted = map_series(dealt_series(panel), run, ", ".join(f"{c} double" for c in (*names, "n")) + ", season array<double>")
+    fitted = map_series(series_arrays(panel), run, ", ".join(f"{c} double" for c in (*names, "n")) + ", season array<double>")
     params = F.create_map(*[x for c in (*names, "n") for x in (F.lit(c), F.col(c))])
     return fitted.select(ID, F.lit("HW52").alias("model"), "last_ds", params.alias("params"), "season")

@@ -209,99 +209,110 @@ def lag_information(ys: np.ndarray, lags: int = 52, bins: int = 8, top: int = 5)
 # ---------------------------------------------------------------- extended features
 
 
+def _nan(v):
+    return None if v is None or not np.isfinite(v) else float(v)
+
+
+def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
+    """part / whole, NaN where the whole is not positive."""
+    return np.where(whole > 0, part / np.where(whole > 0, whole, 1.0), np.nan)
+
+
 def _acf(x: np.ndarray, nlags: int) -> np.ndarray:
-    x = np.asarray(x, dtype=float)
-    n = len(x)
-    out = np.full(nlags + 1, np.nan)
-    if n < 2:
-        return out
-    d = x - x.mean()
-    den = (d * d).sum()
-    if den <= 0:
-        return out
-    known = min(nlags, n - 1) + 1
-    out[:known] = np.correlate(d, d, "full")[n - 1:n - 1 + known] / den
+    """Autocorrelations of each row at lags 0 to `nlags`; NaN for constant rows and lags beyond the row."""
+    n = x.shape[1]
+    out = np.full((len(x), nlags + 1), np.nan)
+    d = x - x.mean(axis=1, keepdims=True)
+    den = (d * d).sum(axis=1)
+    for k in range(min(nlags, n - 1) + 1 if n > 1 else 0):
+        out[:, k] = _share(np.einsum("ij,ij->i", d[:, k:], d[:, :n - k]), den)
     return out
 
 
+def _squares(r: np.ndarray) -> np.ndarray:
+    """The sum of the known squares of each row of correlations; NaN if the first is unknown."""
+    return np.where(np.isnan(r[:, 0]), np.nan, np.nansum(r ** 2, axis=1))
+
+
 def _pacf(x: np.ndarray, nlags: int) -> np.ndarray:
-    """Partial autocorrelations by the Durbin-Levinson recursion."""
+    """Partial autocorrelations of each row at lags 1 to `nlags` by the Durbin-Levinson recursion."""
     r = _acf(x, nlags)
-    out = np.full(nlags + 1, np.nan)
-    if np.isnan(r[1:]).any():
-        return out
-    out[0] = 1.0
-    out[1] = r[1]
-    phi = r[1:2]
+    out = np.full((len(x), nlags), np.nan)
+    going = ~np.isnan(r[:, 1:]).any(axis=1)
+    r = np.where(going[:, None], r, 0.0)
+    phi = r[:, 1:2]
+    out[going, 0] = r[going, 1]
     for k in range(2, nlags + 1):
-        den = 1 - phi @ r[1:k]
-        if abs(den) < 1e-12:
-            break
-        out[k] = (r[k] - phi @ r[k - 1:0:-1]) / den
-        phi = np.append(phi - out[k] * phi[::-1], out[k])
+        den = 1 - np.einsum("ij,ij->i", phi, r[:, 1:k])
+        going = going & (np.abs(den) >= 1e-12)
+        last = np.where(going, (r[:, k] - np.einsum("ij,ij->i", phi, r[:, k - 1:0:-1])) / np.where(going, den, 1.0), 0.0)[:, None]
+        out[going, k - 1] = last[going, 0]
+        phi = np.concatenate([phi - last * phi[:, ::-1], last], axis=1)
     return out
 
 
-def _nan(v):
-    return None if v is None or not np.isfinite(v) else float(v)
+def _unexplained(t: np.ndarray, columns: list[np.ndarray]) -> np.ndarray:
+    """The squared error that the least-squares fit of each row of `t` on a constant and the same row of `columns` leaves."""
+    x = np.stack([np.ones(t.shape), *columns], axis=2)
+    u, size, _ = np.linalg.svd(x, full_matrices=False)
+    u = u * (size > np.finfo(float).eps * max(x.shape[1:]) * size[:, :1])[:, None]
+    rest = t - (u @ (t[:, None] @ u).transpose(0, 2, 1))[:, :, 0]
+    return (rest * rest).sum(axis=1)
+
 
+def _longest_runs(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each row's longest run of equal values, and the value of the first such run."""
+    at = np.arange(x.shape[1])
+    new = np.diff(x, axis=1, prepend=x[:, :1] - 1) != 0
+    run = at - np.maximum.accumulate(np.where(new, at, 0), axis=1) + 1
+    return run.max(axis=1), x[np.arange(len(x)), run.argmax(axis=1)]
 
-def _hurst(x: np.ndarray):
-    """Hurst exponent from rescaled-range slopes over dyadic window sizes."""
-    n = len(x)
+
+def _long_run_variance(e: np.ndarray) -> np.ndarray:
+    """The variance of each row of residuals with Bartlett weights for their autocovariances."""
+    n = e.shape[1]
+    lags = int(4 * (n / 100) ** 0.25)
+    weighted = [2 * (1 - k / (lags + 1)) * (e[:, k:] * e[:, :-k]).sum(axis=1) / n for k in range(1, lags + 1)]
+    return sum(weighted, (e * e).sum(axis=1) / n)
+
+
+def _hurst(x: np.ndarray) -> np.ndarray:
+    """Hurst exponent of each row from rescaled-range slopes over dyadic window sizes."""
+    count, n = x.shape
     sizes = [s for s in (8, 16, 32, 64, 128, 256) if s <= n]
     if len(sizes) < 2:
-        return None
+        return np.full(count, np.nan)
     rs = []
     for s in sizes:
-        k = n // s
-        seg = x[:k * s].reshape(k, s)
-        dev = np.cumsum(seg - seg.mean(1, keepdims=True), axis=1)
-        r = dev.max(1) - dev.min(1)
-        sd = seg.std(1)
-        ok = sd > 0
-        if not ok.any():
-            return None
-        rs.append(np.mean(r[ok] / sd[ok]))
-    slope = np.polyfit(np.log(sizes), np.log(rs), 1)[0]
-    return float(slope)
-
-
-def _kpss(x: np.ndarray):
-    """KPSS level-stationarity statistic with a Bartlett long-run variance."""
-    n = len(x)
+        seg = x[:, :n // s * s].reshape(count, -1, s)
+        dev = np.cumsum(seg - seg.mean(axis=2, keepdims=True), axis=2)
+        each = _share(dev.max(axis=2) - dev.min(axis=2), seg.std(axis=2))
+        known = ~np.isnan(each)
+        rs.append(_share(np.where(known, each, 0.0).sum(axis=1), known.sum(axis=1)))
+    place = np.log(sizes) - np.log(sizes).mean()
+    return place @ np.log(rs) / (place @ place)
+
+
+def _kpss(x: np.ndarray) -> np.ndarray:
+    """KPSS level-stationarity statistic of each row with a Bartlett long-run variance."""
+    n = x.shape[1]
     if n < 4:
-        return None
-    e = x - x.mean()
-    s = np.cumsum(e)
-    lags = int(4 * (n / 100) ** 0.25)
-    lrv = (e * e).sum() / n
-    for k in range(1, lags + 1):
-        lrv += 2 * (1 - k / (lags + 1)) * (e[k:] * e[:-k]).sum() / n
-    if lrv <= 0:
-        return None
-    return float((s * s).sum() / (n * n * lrv))
+        return np.full(len(x), np.nan)
+    e = x - x.mean(axis=1, keepdims=True)
+    s = np.cumsum(e, axis=1)
+    return _share((s * s).sum(axis=1), n * n * _long_run_variance(e))
 
 
-def _pp(x: np.ndarray):
-    """Phillips-Perron Z-alpha statistic for a unit root (regression with constant)."""
-    n = len(x)
-    if n < 4:
-        return None
-    y, ylag = x[1:], x[:-1]
-    X = np.column_stack([np.ones(len(ylag)), ylag])
-    beta, *_ = np.linalg.lstsq(X, y, rcond=None)
-    u = y - X @ beta
-    m = len(u)
-    s2 = (u * u).sum() / m
-    lags = int(4 * (m / 100) ** 0.25)
-    lrv = s2
-    for k in range(1, lags + 1):
-        lrv += 2 * (1 - k / (lags + 1)) * (u[k:] * u[:-k]).sum() / m
-    sxx = ((ylag - ylag.mean()) ** 2).sum()
-    if sxx <= 0:
-        return None
-    return float(m * (beta[1] - 1) - 0.5 * (lrv - s2) * m * m / sxx)
+def _pp(x: np.ndarray) -> np.ndarray:
+    """Phillips-Perron Z-alpha statistic of each row for a unit root (regression with constant)."""
+    m = x.shape[1] - 1
+    if m < 3:
+        return np.full(len(x), np.nan)
+    now, before = (v - v.mean(axis=1, keepdims=True) for v in (x[:, 1:], x[:, :-1]))
+    sxx = (before * before).sum(axis=1)
+    slope = _share((now * before).sum(axis=1), sxx)
+    u = now - np.where(np.isnan(slope), 0.0, slope)[:, None] * before
+    return m * (slope - 1) - 0.5 * _share((_long_run_variance(u) - (u * u).sum(axis=1) / m) * m * m, sxx)
 
 
 EXTENDED_FEATURES = [
@@ -314,125 +325,83 @@ EXTENDED_FEATURES = [
 ]
 
 
-def extended_features_of(ys: np.ndarray, period: int = 52) -> list[dict]:
-    """`extended_features` of each row; the smoothing fits and decompositions run for all rows at once."""
-    holt = _holt_params(ys)
-    hw = holt_winters_fits(ys, period)
-    parts = [None] * len(ys)
-    if ys.shape[1] >= 2 * period:
-        parts = list(zip(*stl(ys, period)))
-    return [_extended(y, period, holt[i], parts[i], hw and [float(hw[c][i]) for c in ("alpha", "beta", "gamma")]) for i, y in enumerate(ys)]
-
-
-def extended_features(y: np.ndarray, period: int = 52) -> dict:
-    """About 43 features in the spirit of the FFORMA feature set; NULL where undefined."""
-    return extended_features_of(np.asarray(y, dtype=float)[None], period)[0]
-
-
-def _extended(y: np.ndarray, period: int, holt: tuple, decomposed: tuple | None, hw: list | None) -> dict:
-    n = len(y)
-    f = dict.fromkeys(EXTENDED_FEATURES)
-    f["series_length"] = float(n)
+def extended_features_of(ys: np.ndarray, period: int = 52) -> dict[str, np.ndarray]:
+    """About 43 features in the spirit of the FFORMA feature set, each with one value per row; NaN where undefined."""
+    count, n = ys.shape
+    f = {c: np.full(count, np.nan) for c in EXTENDED_FEATURES}
+    f["series_length"] = np.full(count, float(n))
     if n < 3:
         return f
-    a = _acf(y, 10)
-    d1 = np.diff(y)
-    d2 = np.diff(y, 2)
-    ad1, ad2 = _acf(d1, 10), _acf(d2, 10)
-    f["x_acf1"], f["x_acf10"] = _nan(a[1]), _nan(np.nansum(a[1:11] ** 2) if not np.isnan(a[1]) else np.nan)
-    f["diff1_acf1"], f["diff1_acf10"] = _nan(ad1[1]), _nan(np.nansum(ad1[1:11] ** 2) if not np.isnan(ad1[1]) else np.nan)
-    f["diff2_acf1"], f["diff2_acf10"] = _nan(ad2[1]), _nan(np.nansum(ad2[1:11] ** 2) if not np.isnan(ad2[1]) else np.nan)
+    d1, d2 = np.diff(ys), np.diff(ys, 2)
+    low, high, sd = ys.min(axis=1, keepdims=True), ys.max(axis=1, keepdims=True), ys.std(axis=1)
+    moved = (high > low)[:, 0]  # the deviation of equal numbers may differ from 0 by rounding
+    for name, x in (("x", ys), ("diff1", d1), ("diff2", d2)):
+        a = _acf(x, 10)
+        f[f"{name}_acf1"], f[f"{name}_acf10"] = a[:, 1], _squares(a[:, 1:])
     if n > period:
-        f["seas_acf1"] = _nan(_acf(y, period)[period])
-    p = _pacf(y, 5)
-    f["x_pacf5"] = _nan(np.nansum(p[1:6] ** 2) if not np.isnan(p[1]) else np.nan)
-    if len(d1) > 6:
-        pd1 = _pacf(d1, 5)
-        f["diff1x_pacf5"] = _nan(np.nansum(pd1[1:6] ** 2) if not np.isnan(pd1[1]) else np.nan)
-    if len(d2) > 6:
-        pd2 = _pacf(d2, 5)
-        f["diff2x_pacf5"] = _nan(np.nansum(pd2[1:6] ** 2) if not np.isnan(pd2[1]) else np.nan)
+        f["seas_acf1"] = _acf(ys, period)[:, period]
+    for name, x, least in (("x_pacf5", ys, 0), ("diff1x_pacf5", d1, 7), ("diff2x_pacf5", d2, 7)):
+        if x.shape[1] >= least:
+            f[name] = _squares(_pacf(x, 5))
     if n > period + 1:
-        f["seas_pacf"] = _nan(_pacf(y, period)[period])
-    med = np.median(y)
-    ab = y > med
-    f["crossing_points"] = float((ab[1:] != ab[:-1]).sum())
-    lo, hi = y.min(), y.max()
-    if hi > lo:
-        cut = np.minimum(np.floor((y - lo) / (hi - lo) * 10).astype(int), 9)
-        edges = np.flatnonzero(np.diff(cut, prepend=-1, append=-1))
-        f["flat_spots"] = float(np.diff(edges).max())
-    else:
-        f["flat_spots"] = float(n)
-    f["hurst"] = _hurst(y)
-    f["unitroot_kpss"] = _kpss(y)
-    f["unitroot_pp"] = _pp(y) if np.std(y) > 0 else None
-    sd = np.std(y)
-    if sd > 0 and n > 13:
-        z = (y - y.mean()) / sd
-        az = _acf(z * z, 12)
-        f["arch_acf"] = _nan(np.nansum(az[1:13] ** 2))
-        X = np.column_stack([np.ones(n - 12)] + [(z * z)[12 - k:n - k] for k in range(1, 13)])
-        t = (z * z)[12:]
-        beta, *_ = np.linalg.lstsq(X, t, rcond=None)
-        res = t - X @ beta
-        tss = ((t - t.mean()) ** 2).sum()
-        f["arch_r2"] = _nan(1 - (res * res).sum() / tss) if tss > 0 else None
+        f["seas_pacf"] = _pacf(ys, period)[:, -1]
+    above = ys > np.median(ys, axis=1, keepdims=True)
+    f["crossing_points"] = (above[:, 1:] != above[:, :-1]).sum(axis=1).astype(float)
+    tenth = np.minimum(np.floor((ys - low) / np.where(high > low, high - low, 1.0) * 10), 9)
+    f["flat_spots"] = _longest_runs(tenth)[0].astype(float)
+    f["hurst"], f["unitroot_kpss"], f["unitroot_pp"] = _hurst(ys), _kpss(ys), np.where(moved, _pp(ys), np.nan)
+    z = (ys - ys.mean(axis=1, keepdims=True)) / np.where(moved, sd, 1.0)[:, None]
+    if n > 13:
+        square = z * z
+        f["arch_acf"] = np.where(moved, np.nansum(_acf(square, 12)[:, 1:] ** 2, axis=1), np.nan)
+        t = square[:, 12:]
+        spread = np.where((t != t[:, :1]).any(axis=1), ((t - t.mean(axis=1, keepdims=True)) ** 2).sum(axis=1), 0.0)
+        f["arch_r2"] = np.where(moved, 1 - _share(_unexplained(t, [square[:, 12 - k:n - k] for k in range(1, 13)]), spread), np.nan)
         # nonlinearity: gain from quadratic and cubic lag terms over a linear AR(1)
-        if n > 4:
-            xl, xt = z[:-1], z[1:]
-            X1 = np.column_stack([np.ones(n - 1), xl])
-            X2 = np.column_stack([X1, xl ** 2, xl ** 3])
-            r1 = xt - X1 @ np.linalg.lstsq(X1, xt, rcond=None)[0]
-            r2 = xt - X2 @ np.linalg.lstsq(X2, xt, rcond=None)[0]
-            s1, s2 = (r1 * r1).sum(), (r2 * r2).sum()
-            f["nonlinearity"] = _nan(10 * (s1 - s2) / s1) if s1 > 0 else None
-    f["alpha"], f["beta"] = holt
-    if n >= 2 * period and sd > 0:
-        try:
-            tr, se, re = decomposed
-            vr = np.var(re)
-            f["trend"] = _nan(max(0.0, 1 - vr / np.var(tr + re))) if np.var(tr + re) > 0 else 0.0
-            f["seasonal_strength"] = _nan(max(0.0, 1 - vr / np.var(se + re))) if np.var(se + re) > 0 else 0.0
-            dev = re - re.mean()  # variances without one value each, from the sums of all
-            loo = ((dev * dev).sum() - dev * dev) / (n - 1) - ((dev.sum() - dev) / (n - 1)) ** 2
-            f["spike"] = _nan(np.var(loo))
-            tt = np.arange(n, dtype=float)
-            c = np.polyfit((tt - tt.mean()) / max(tt.std(), 1e-12), tr, 2)
-            f["linearity"], f["curvature"] = _nan(c[1]), _nan(c[0])
-            season_idx = np.arange(n) % period
-            prof = np.bincount(season_idx, se) / np.bincount(season_idx)
-            f["peak"], f["trough"] = float(np.argmax(prof) + 1), float(np.argmin(prof) + 1)
-            ae = _acf(re, 10)
-            f["e_acf1"], f["e_acf10"] = _nan(ae[1]), _nan(np.nansum(ae[1:11] ** 2))
-        except (ValueError, np.linalg.LinAlgError):
-            pass
-    f["entropy"] = spectral_entropy(y)
-    nb = n // period if n >= 2 * period else n // 10
+        before, now = z[:, :-1], z[:, 1:]
+        linear = _unexplained(now, [before])
+        linear = np.where(linear > 1e-12, linear, 0.0)  # of a perfect fit only rounding errors are left
+        f["nonlinearity"] = np.where(moved, 10 * _share(linear - _unexplained(now, [before, before ** 2, before ** 3]), linear), np.nan)
+    f["alpha"], f["beta"] = (np.array(v, dtype=float) for v in zip(*_holt_params(ys)))
+    if n >= 2 * period:
+        trend, season, rest = stl(ys, period)
+        dev = rest - rest.mean(axis=1, keepdims=True)  # variances without one value each, from the sums of all
+        total = dev.sum(axis=1, keepdims=True)
+        without = ((dev * dev).sum(axis=1, keepdims=True) - dev * dev) / (n - 1) - ((total - dev) / (n - 1)) ** 2
+        place = np.arange(n) - (n - 1) / 2
+        curve = np.polyfit(place / place.std(), trend.T, 2)
+        profile = np.stack([season[:, j::period].mean(axis=1) for j in range(period)], axis=1)
+        a = _acf(rest, 10)
+        decomposed = {"trend": _strength(rest, trend), "seasonal_strength": _strength(rest, season), "spike": without.var(axis=1),
+                      "linearity": curve[1], "curvature": curve[0], "peak": profile.argmax(axis=1) + 1.0, "trough": profile.argmin(axis=1) + 1.0,
+                      "e_acf1": a[:, 1], "e_acf10": _squares(a[:, 1:])}
+        f |= {c: np.where(moved, v, np.nan) for c, v in decomposed.items()}
+    f["entropy"] = spectral_entropies(ys)
     size = period if n >= 2 * period else 10
-    if nb >= 2:
-        blocks = y[: nb * size].reshape(nb, size)
-        f["lumpiness"] = _nan(np.var(blocks.var(1, ddof=1), ddof=1))
-        f["stability"] = _nan(np.var(blocks.mean(1), ddof=1))
+    if n >= 2 * size:
+        blocks = ys[:, :n // size * size].reshape(count, -1, size)
+        f["lumpiness"] = blocks.var(axis=2, ddof=1).var(axis=1, ddof=1)
+        f["stability"] = blocks.mean(axis=2).var(axis=1, ddof=1)
     w = 10
     if n > 2 * w:
-        roll_m = _moving_average(y, w)
-        cs2 = np.cumsum(np.insert(y * y, 0, 0.0))
-        roll_v = np.maximum((cs2[w:] - cs2[:-w]) / w - roll_m ** 2, 0)
-        f["max_level_shift"] = _nan(np.abs(roll_m[w:] - roll_m[:-w]).max())
-        f["max_var_shift"] = _nan(np.abs(roll_v[w:] - roll_v[:-w]).max())
+        m = _moving_average(ys, w)
+        v = np.maximum(_moving_average(ys * ys, w) - m ** 2, 0)
+        f["max_level_shift"] = np.abs(m[:, w:] - m[:, :-w]).max(axis=1)
+        f["max_var_shift"] = np.abs(v[:, w:] - v[:, :-w]).max(axis=1)
         eps = 1e-9
-        kl = 0.5 * (np.log((roll_v[w:] + eps) / (roll_v[:-w] + eps)) + (roll_v[:-w] + (roll_m[:-w] - roll_m[w:]) ** 2)
-                    / (roll_v[w:] + eps) - 1)
-        f["max_kl_shift"] = _nan(np.abs(kl).max())
-    if sd > 0:
-        zs = (y - y.mean()) / sd
-        f["std1st_der"] = _nan(np.std(np.diff(zs), ddof=1))
-        vals, counts = np.unique(np.round(y, 6), return_counts=True)
-        f["histogram_mode"] = float(vals[np.argmax(counts)])
+        kl = 0.5 * (np.log((v[:, w:] + eps) / (v[:, :-w] + eps)) + (v[:, :-w] + (m[:, :-w] - m[:, w:]) ** 2) / (v[:, w:] + eps) - 1)
+        f["max_kl_shift"] = np.abs(kl).max(axis=1)
+    f["std1st_der"] = np.where(moved, np.diff(z).std(axis=1, ddof=1), np.nan)
+    f["histogram_mode"] = np.where(moved, _longest_runs(np.sort(np.round(ys, 6), axis=1))[1], np.nan)
+    hw = holt_winters_fits(ys, period)
     if hw:
-        f["hw_alpha"], f["hw_beta"], f["hw_gamma"] = hw
-    return f
+        f |= {f"hw_{c}": hw[c] for c in ("alpha", "beta", "gamma")}
+    return {c: np.where(np.isfinite(v), v, np.nan) for c, v in f.items()}
+
+
+def extended_features(y: np.ndarray, period: int = 52) -> dict:
+    """`extended_features_of` one series; None where it has NaN."""
+    return {c: _nan(v[0]) for c, v in extended_features_of(np.asarray(y, dtype=float)[None], period).items()}
 
 
 # ---------------------------------------------------------------- models

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.exprs import ratio, safe_corr
 from panelcast.operators import features as FT
-from panelcast.operators.arrays import dealt_series, map_series, spread_series
+from panelcast.operators.arrays import map_series, series_arrays, spread_series
 from panelcast.operators.kernels import (EXTENDED_FEATURES, extended_features_of, spectral_entropies,
                                          stl_strengths_of)
 
@@ -38,11 +38,10 @@ def kernel_features(panel: DataFrame, which=("stl",), period: int = 52) -> DataF
         if "spectral" in which:
             found["entropy"] = spectral_entropies(ys)
         if "extended" in which:
-            rows = extended_features_of(ys, period)
-            found |= {c: np.array([r[c] for r in rows], dtype=float) for c in EXTENDED_FEATURES}
+            found |= extended_features_of(ys, period)
         return {c: found[c] for c, _ in cols}
 
-    return map_series(dealt_series(panel), run, ", ".join(f"{c} {t}" for c, t in cols)).drop("last_ds")
+    return map_series(series_arrays(panel), run, ", ".join(f"{c} {t}" for c, t in cols)).drop("last_ds")
 
 
 def _between(values: str, share: float) -> Column:

@@ -134,3 +134,11 @@ def test_profile_reads_series_arrays_once(spark, data_root):
 def test_tuned_croston_shuffles_once(panel):
     plan = A.tuned_croston(A.series_arrays(panel).checkpoint())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_series_of_one_length_run_together(spark):
+    """Series of a panel begin in any week, and a kernel call takes as long for one series as for many."""
+    rows = [(f"s{i}", week(t), float(t)) for i in range(200) for t in range(1 + i % 10)]
+    series = A.series_arrays(spark.createDataFrame(rows, "unique_id string, ds date, y double"))
+    got = A.map_series(series, lambda _, ys: {"together": np.full(len(ys), float(len(ys)))}, "together double").collect()
+    assert len(got) == 200 and np.mean([r.together for r in got]) > 8

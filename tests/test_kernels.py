@@ -66,3 +66,16 @@ def test_extended_features_are_finite_or_missing():
     assert all(v is None or np.isfinite(v) for v in f.values())
     short = K.extended_features(np.array([1.0, 2.0]))
     assert short["series_length"] == 2.0
+
+
+def test_extended_features_of_many_series_at_once():
+    """Each row has the features that it has alone, and a constant row none that need movement."""
+    rng = np.random.default_rng(5)
+    ys = np.vstack([PLANTED[:130] + rng.random(130), rng.poisson(0.3, 130), np.full(130, 0.1), np.arange(130.0)])
+    got = K.extended_features_of(ys)
+    for i, y in enumerate(ys[:3]):
+        alone = [np.nan if v is None else v for v in K.extended_features(y).values()]
+        assert np.allclose([got[c][i] for c in K.EXTENDED_FEATURES], alone, rtol=1e-6, atol=1e-8, equal_nan=True)
+    assert abs(got["x_acf1"][1] - np.corrcoef(ys[1, 1:], ys[1, :-1])[0, 1]) < 0.05
+    assert got["crossing_points"][3] == 1 and got["flat_spots"][3] == 13
+    assert np.isnan([got[c][2] for c in ("unitroot_pp", "arch_r2", "nonlinearity", "std1st_der")]).all()
