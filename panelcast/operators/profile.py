@@ -65,10 +65,11 @@ def native_profile(series: DataFrame, period: int = 52, block: int = 13, few: in
     mean = f"aggregate({part}, 0D, (a, b) -> a + b) / {block}"
     sd = f"sqrt(aggregate({part}, 0D, (a, b) -> a + pow(b - {mean}, 2)) / {block})"
     week = f"struct(y, i + 1 as t, get(ys, i - 1) as back1, get(ys, i - {period}) as back2, if({last}, {mean}, null) as bm, if({last}, {sd}, null) as bs)"
+    # as a column of its own the transformed array would be built twice, first to see whether it is empty
     weeks = known.select(
-        ID, F.size("ys").alias("n"), F.expr("aggregate(ys, 0D, (a, b) -> a + b) / size(ys)").alias("m"),
-        _between("sorted", 0.25).alias("q1"), _between("sorted", 0.75).alias("q3"), F.expr(f"transform(ys, (y, i) -> {week})").alias("w"),
-    ).select(ID, "n", "m", "q1", "q3", F.inline("w"))
+        ID, "ys", F.size("ys").alias("n"), F.expr("aggregate(ys, 0D, (a, b) -> a + b) / size(ys)").alias("m"),
+        _between("sorted", 0.25).alias("q1"), _between("sorted", 0.75).alias("q3"),
+    ).select(ID, "n", "m", "q1", "q3", F.expr(f"inline(transform(ys, (y, i) -> {week}))"))
     y, m = F.col("y"), F.col("m")
     pos, place, fence = F.when(y > 0, y), F.when(y > 0, F.col("t")), 1.5 * (F.col("q3") - F.col("q1"))
     per = weeks.groupBy(ID).agg(

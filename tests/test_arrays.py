@@ -131,6 +131,13 @@ def test_profile_reads_series_arrays_once(spark, data_root):
     assert plan.count("Scan parquet") == 1 and plan.count("Exchange") == 1 and "Window" not in plan
 
 
+def test_profile_builds_its_weeks_once(spark, data_root):
+    """A filter on the weeks that a profile sums would compute all of them a second time."""
+    series = features.series_arrays(spark, os.path.join(data_root, "sf0.001"))
+    plan = native_profile(series)._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Filter" in line and "transform" in line for line in plan.splitlines())
+
+
 def test_tuned_croston_shuffles_once(panel):
     plan = A.tuned_croston(A.series_arrays(panel).checkpoint())._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
