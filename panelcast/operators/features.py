@@ -3,13 +3,15 @@
 All features here are window or group-by expressions partitioned by series,
 so the panel is shuffled by series once per feature family and each task sees
 whole series. A series is bounded by the length of the calendar, never by
-the data volume.
+the data volume. Features that need the order of weeks also take series arrays,
+which are not sorted again: each task sums its series and shuffles the sums.
 
 Positions (`_pos`, 1-based) follow the date order of each series.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,11 +27,20 @@ def _w():
     return Window.partitionBy(ID).orderBy(DS)
 
 
-def with_positions(panel: DataFrame) -> DataFrame:
-    """Series rows with their 1-based position and the series length and mean."""
+def with_positions(panel: DataFrame, back: tuple[int, ...] = ()) -> DataFrame:
+    """Series rows with their 1-based position, the series length and mean, and as `_y<k>` the value k rows
+    before for every k of `back` (after, if negative). `panel` may also be series arrays."""
+    if "weeks" in panel.columns:
+        near = [f"get(ys, i - {k}) as `_y{k}`" for k in back]
+        week = ", ".join(["w.ds as ds", "w.y as y", "i + 1 as _pos", *near])
+        known = panel.select(ID, "weeks", F.transform("weeks", lambda w: w[Y]).alias("ys"))
+        mean = "try_divide(aggregate(array_compact(ys), 0D, (a, y) -> a + y), size(array_compact(ys)))"
+        # what holds for a whole series comes first; beside `inline` it would be found anew for every week
+        known = known.select("*", F.size("weeks").alias("_n"), F.expr(mean).alias("_mean"))
+        return known.select(ID, "_n", "_mean", F.expr(f"inline(transform(weeks, (w, i) -> struct({week})))"))
     whole = Window.partitionBy(ID)
-    return panel.select(ID, DS, Y).withColumn("_pos", F.row_number().over(_w())).withColumn(
-        "_n", F.count(F.lit(1)).over(whole)).withColumn("_mean", F.avg(Y).over(whole))
+    return panel.select(ID, DS, Y, *[F.lag(Y, k).over(_w()).alias(f"_y{k}") for k in back]).withColumn(
+        "_pos", F.row_number().over(_w())).withColumn("_n", F.count(F.lit(1)).over(whole)).withColumn("_mean", F.avg(Y).over(whole))
 
 
 def demand_class(adi: Column, cv2: Column) -> Column:
@@ -44,10 +55,9 @@ def autocorrelation(panel: DataFrame, lags=(1, 52), min_extra: int = 10) -> Data
 
     NULL when the series has fewer than max(lags) + min_extra values or is constant.
     """
-    p = with_positions(panel)
+    p = with_positions(panel, tuple(lags))
     d = F.col(Y) - F.col("_mean")
-    cols = [F.col(ID), (d * d).alias("_d2")] + [
-        (d * (F.lag(Y, k).over(_w()) - F.col("_mean"))).alias(f"_c{k}") for k in lags]
+    cols = [F.col(ID), (d * d).alias("_d2")] + [(d * (F.col(f"_y{k}") - F.col("_mean"))).alias(f"_c{k}") for k in lags]
     t = p.select(*cols, "_n")
     need = max(lags) + min_extra
     per = t.groupBy(ID).agg(F.sum("_d2").alias("_den"), F.first("_n").alias("_n"),
@@ -157,21 +167,17 @@ def lumpiness(panel: DataFrame, block: int = 52) -> DataFrame:
 
 def permutation_entropy(panel: DataFrame) -> DataFrame:
     """Normalised Shannon entropy of order-3 ordinal patterns (stable sort, ties by position)."""
-    w = _w()
-    a, b, c = F.col(Y), F.lead(Y, 1).over(w), F.lead(Y, 2).over(w)
-    t = panel.select(ID, a.alias("_a"), b.alias("_b"), c.alias("_c"))
-    A, B, C = F.col("_a"), F.col("_b"), F.col("_c")
+    t = with_positions(panel, (-1, -2))
+    A, B, C = F.col(Y), F.col("_y-1"), F.col("_y-2")
     # rank of each position after a stable sort
     ra = (B < A).cast("int") + (C < A).cast("int")
     rb = (A <= B).cast("int") + (C < B).cast("int")
     rc = (A <= C).cast("int") + (B <= C).cast("int")
-    pat = t.where(B.isNotNull() & C.isNotNull()).select(ID, (ra * 9 + rb * 3 + rc).alias("_p"))
-    counts = pat.groupBy(ID, "_p").agg(F.count(F.lit(1)).alias("_c"))
-    tot = F.sum("_c").over(Window.partitionBy(ID))
-    pr = counts.withColumn("_pr", F.col("_c") / tot)
-    per = pr.groupBy(ID).agg((-F.sum(F.col("_pr") * F.log("_pr")) / F.lit(math.log(6))).alias("permutation_entropy"))
-    ids = panel.select(ID).distinct()
-    return ids.join(per, ID, "left")
+    pat = t.select(ID, F.when(B.isNotNull() & C.isNotNull(), ra * 9 + rb * 3 + rc).alias("_p"))
+    orders = [a * 9 + b * 3 + c for a, b, c in itertools.permutations(range(3))]
+    counts = pat.groupBy(ID).agg(F.count("_p").alias("_n"), *[F.count_if(F.col("_p") == k).alias(f"_c{k}") for k in orders])
+    shares = [F.try_divide(F.col(f"_c{k}"), F.col("_n")) for k in orders]
+    return counts.select(ID, (-sum((F.when(p > 0, p * F.log(p)).when(p == 0, 0.0) for p in shares), F.lit(0.0)) / math.log(6)).alias("permutation_entropy"))
 
 
 def profile_flags_summary(profile: DataFrame) -> DataFrame:

@@ -35,12 +35,12 @@ def filled_weekly(spark: SparkSession, root: str) -> DataFrame:
 
 def autocorrelation(spark: SparkSession, root: str) -> DataFrame:
     """Lag-1 and lag-52 autocorrelation of each weekly series."""
-    return FT.autocorrelation(filled_weekly(spark, root), lags=(1, 52))
+    return FT.autocorrelation(series_arrays(spark, root), lags=(1, 52))
 
 
 def intermittency(spark: SparkSession, root: str) -> DataFrame:
     """Zero share, CV, CV^2, ADI and demand class of each weekly series."""
-    return FT.intermittency(filled_weekly(spark, root))
+    return FT.intermittency(series_arrays(spark, root))
 
 
 def distribution_shape(spark: SparkSession, root: str) -> DataFrame:
@@ -50,7 +50,7 @@ def distribution_shape(spark: SparkSession, root: str) -> DataFrame:
 
 def level_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Level-spread correlation across 13-week blocks and the heteroscedasticity flag."""
-    return FT.level_volatility(filled_weekly(spark, root))
+    return FT.level_volatility(series_arrays(spark, root))
 
 
 def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
@@ -65,12 +65,12 @@ def series_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 def lumpiness(spark: SparkSession, root: str) -> DataFrame:
     """Variance of 52-week block variances and of block means."""
-    return FT.lumpiness(filled_weekly(spark, root), 52)
+    return FT.lumpiness(series_arrays(spark, root), 52)
 
 
 def permutation_entropy(spark: SparkSession, root: str) -> DataFrame:
     """Normalised order-3 permutation entropy."""
-    return FT.permutation_entropy(filled_weekly(spark, root))
+    return FT.permutation_entropy(series_arrays(spark, root))
 
 
 def series_kernel_features(spark: SparkSession, root: str, mode: str = "keep") -> DataFrame:
@@ -132,18 +132,18 @@ def diagnostics_table(spark: SparkSession, root: str, mode: str = "keep") -> Dat
     name = prepare._stage_name("diagnostics_table", root)
     if mode == "keep" and store.exists(name):
         return store.read(name)
-    p = filled_weekly(spark, root)
+    p = series_arrays(spark, root)
     kern = series_kernel_features(spark, root)
     inter = FT.intermittency(p).select(ID, "adi", "cv2", "demand_class")
     acf = FT.autocorrelation(p, lags=(1,), min_extra=0).withColumnRenamed("acf_lag1", "x_acf1")
     pe = FT.permutation_entropy(p)
     lump = FT.lumpiness(p).select(ID, "lumpiness")
-    length = p.groupBy(ID).agg(F.count(F.lit(1)).alias("series_length"))
+    length = p.select(ID, F.size("weeks").cast("bigint").alias("series_length"))
     out = length
     for t in (kern, lag_mutual_information(spark, root), inter, acf, pe, lump):
         out = out.join(t, ID, "left")
     from panelcast.operators.clean import parse_hierarchy
-    hier = parse_hierarchy(out.select(ID))
+    hier = parse_hierarchy(p.select(ID))
     table = out.join(hier, ID, "left").select(
         ID, "item_id", "dept_id", "cat_id", "store_id", "state_id", "series_length",
         F.col("trend_strength").alias("trend"), "seasonal_strength", "x_acf1", "mi_top5", "entropy",
@@ -153,7 +153,7 @@ def diagnostics_table(spark: SparkSession, root: str, mode: str = "keep") -> Dat
 
 def features_by_group(spark: SparkSession, root: str) -> DataFrame:
     """Summary statistics of native features per category."""
-    p = filled_weekly(spark, root)
+    p = series_arrays(spark, root)
     feats = FT.intermittency(p).select(ID, "zero_pct", "cv2", "adi").join(FT.permutation_entropy(p), ID, "left")
     names = ["zero_pct", "cv2", "adi", "permutation_entropy"]
     long = feats.select(id_token(ID, 0).alias("cat_id"),
@@ -169,7 +169,7 @@ def features_by_group(spark: SparkSession, root: str) -> DataFrame:
 
 def normalize_features(spark: SparkSession, root: str) -> DataFrame:
     """Permutation entropy, ADI and lumpiness capped at p95 and scaled to [0, 1]."""
-    p = filled_weekly(spark, root)
+    p = series_arrays(spark, root)
     feats = FT.permutation_entropy(p).join(FT.intermittency(p).select(ID, "adi"), ID, "full") \
         .join(FT.lumpiness(p).select(ID, "lumpiness"), ID, "full")
     cols = ["permutation_entropy", "adi", "lumpiness"]

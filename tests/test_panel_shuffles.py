@@ -81,3 +81,14 @@ def test_partitions_of_series_are_never_merged(spark, daily):
     backtest = daily.selectExpr("unique_id", "date'2024-01-01' as cutoff", "ds", "'Naive' as model", "y", "y as y_pred")
     for df in (forecast.native_state(daily.select("unique_id", "ds", "y")), revenue.series_revenue(daily, calendar, prices), policies.comparable_errors(backtest, ["Naive"])):
         assert "REPARTITION_BY_NUM" in plan(df)
+
+
+def test_features_of_series_arrays_sort_no_weeks(daily):
+    """The same features as from rows, without a window over the weeks."""
+    series = arrays.series_arrays(daily).checkpoint()
+    for feature in (lambda p: features.autocorrelation(p, (1, 5)), features.intermittency, lambda p: features.level_volatility(p, 5), lambda p: features.lumpiness(p, 8), features.permutation_entropy):
+        assert "Window" not in plan(feature(series))
+        got, want = ({r[0]: r[1:] for r in feature(p).collect()} for p in (series, daily))
+        assert got.keys() == want.keys() and len(got) == 3
+        for i, values in want.items():
+            assert all(g == pytest.approx(w) if isinstance(w, float) else g == w for g, w in zip(got[i], values))
