@@ -46,17 +46,17 @@ def fill_series(series: DataFrame, first: dt.date | None, last: dt.date, step_da
 
     The dates of each series must be distinct and lie on one grid of `step_days`, as those of weekly sums do.
     """
-    step, value = f"interval {step_days} days", "cast(null as double)" if fill_value is None else f"{float(fill_value)!r}D"
-    # each entry also brings the missing dates between itself and the next one; the last, those up to the end
-    after = f"coalesce(get(weeks, i + 1).ds, date_add(greatest(w.ds, date'{last}'), {step_days}))"
-    own = f"transform(sequence(w.ds, date_sub({after}, {step_days}), {step}), d -> struct(d as ds, if(d = w.ds, w.y, {value}) as y))"
-    weeks = f"flatten(transform(weeks, (w, i) -> if({after} = date_add(w.ds, {step_days}), array(w), {own})))"
-    if first is not None:
-        before = f"transform(sequence(date'{first}', date_sub(weeks[0].ds, {step_days}), {step}), d -> struct(d as ds, {value} as y))"
-        weeks = f"if(weeks[0].ds > date'{first}', concat({before}, {weeks}), {weeks})"
-    ys = F.transform("weeks", lambda w: w[Y])
-    return series.select(ID, F.expr(weeks).alias("weeks")).select(
-        ID, "weeks", F.array_min(ys).alias("least"), F.array_max(ys).alias("most"), F.element_at("weeks", -1)[DS].alias("last_ds"))
+    value = F.lit(fill_value).cast("double")
+    begin = F.col("weeks")[0][DS] if first is None else F.least(F.lit(first), F.col("weeks")[0][DS])
+    dates = F.sequence(begin, F.greatest(F.lit(last), "last_ds"), F.expr(f"interval {step_days} days"))
+    # few series lack a date, so only their arrays are built anew
+    some = F.size("missing") > 0
+    added = F.transform("missing", lambda d: F.struct(d.alias(DS), value.alias(Y)))
+    return series.withColumn("missing", F.array_except(dates, F.col("weeks")[DS])).select(
+        ID, F.when(some, F.array_sort(F.concat("weeks", added))).otherwise(F.col("weeks")).alias("weeks"),
+        F.when(some, F.least("least", value)).otherwise(F.col("least")).alias("least"),
+        F.when(some, F.greatest("most", value)).otherwise(F.col("most")).alias("most"),
+        F.greatest(F.lit(last), "last_ds").alias("last_ds"))
 
 
 def spread_series(rows: DataFrame, id_col: str = ID) -> DataFrame:

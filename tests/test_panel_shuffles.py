@@ -92,3 +92,9 @@ def test_features_of_series_arrays_sort_no_weeks(daily):
         assert got.keys() == want.keys() and len(got) == 3
         for i, values in want.items():
             assert all(g == pytest.approx(w) if isinstance(w, float) else g == w for g, w in zip(got[i], values))
+
+
+def test_series_without_gaps_are_not_built_anew(daily):
+    """Filling gaps looks for missing dates and goes through no week of a series that has them all."""
+    series = arrays.series_arrays(daily).checkpoint()
+    assert "transform(weeks" not in plan(timeline.fill_gaps(series, step_days=1, end=dt.date(2024, 3, 6), fill_value=0.0))
